@@ -26,7 +26,14 @@ WHITESPACE_CLASS = (
     r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for ``trim``, which is much cheaper than a regex.
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in (
+        *range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
+)
 
 # Optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -53,7 +60,7 @@ def is_missing(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove Unicode whitespace (tabs, no-break spaces, ...) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -62,11 +69,9 @@ def parse_number(c: Column | str) -> Column:
     ``'1,5'``, ``'12 people'``, ``'inf'`` and ``'#REF!'`` are null, as are the
     missing tokens. Surrounding whitespace is ignored.
     """
-    c = _col(c)
+    # The pattern rejects every missing token, so no separate missing test is needed.
     trimmed = strip_whitespace(c)
-    return F.when(
-        ~is_missing(c) & trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double")
-    )
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def is_unparseable_number(c: Column | str) -> Column:

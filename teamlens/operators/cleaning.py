@@ -22,6 +22,41 @@ from teamlens.functions import (
 )
 
 
+def _bounded(parsed: DataFrame, bounds: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Apply bounds in a projection of its own.
+
+    Parsing and bounding are separate projections so that each cell is parsed
+    once: a bound refers to its input several times, and inlining the parse
+    into every branch would repeat the regular-expression work.
+    """
+    return parsed.select(
+        *(
+            clamp(F.col(c), *bounds[c]).alias(c) if c in bounds else F.col(c)
+            for c in parsed.columns
+        )
+    )
+
+
+HEADCOUNT_BOUNDS = {
+    "headcount_actual": (0.0, None),
+    "headcount_planned": (0.0, None),
+    "voluntary_leavers": (0.0, None),
+    "engagement_score_avg": (0.0, 100.0),
+    "training_hours_avg": (0.0, None),
+    "absenteeism_rate": (0.0, 1.0),
+    "critical_skill_coverage_rate": (0.0, 1.0),
+}
+SKILL_BOUNDS = {
+    "required_people_count": (0.0, None),
+    "available_people_count": (0.0, None),
+}
+RECRUITMENT_BOUNDS = {
+    "open_positions": (0.0, None),
+    "time_to_fill_days": (0.0, 365.0),
+    "offer_acceptance_rate": (0.0, 1.0),
+}
+
+
 def clean_headcount_reports(raw: DataFrame) -> DataFrame:
     """Typed headcount rows with normalised labels and bounded measures.
 
@@ -36,25 +71,18 @@ def clean_headcount_reports(raw: DataFrame) -> DataFrame:
         normalize_label("site").alias("site"),
         normalize_label("job_family").alias("job_family"),
         parse_team_id("team_id").alias("team_id"),
-        clamp(parse_number("headcount_actual"), 0).alias("headcount_actual"),
-        clamp(parse_number("headcount_planned"), 0).alias("headcount_planned"),
-        clamp(parse_number("voluntary_leavers"), 0).alias("voluntary_leavers"),
-        clamp(parse_number("engagement_score_avg"), 0, 100).alias("engagement_score_avg"),
-        clamp(parse_number("training_hours_avg"), 0).alias("training_hours_avg"),
-        clamp(parse_number("absenteeism_rate"), 0, 1).alias("absenteeism_rate"),
-        clamp(parse_number("critical_skill_coverage_rate"), 0, 1).alias(
-            "critical_skill_coverage_rate"
-        ),
+        *(parse_number(c).alias(c) for c in HEADCOUNT_BOUNDS),
         F.col("received_at"),
-    )
-    capped = parsed.withColumn(
+    ).filter(F.col("month").isNotNull() & F.col("team_id").isNotNull())
+    bounded = _bounded(parsed, HEADCOUNT_BOUNDS)
+    leavers = F.col("voluntary_leavers")
+    return bounded.withColumn(
         "voluntary_leavers",
         F.when(
-            F.col("voluntary_leavers").isNotNull(),
-            F.least(F.col("voluntary_leavers"), F.coalesce(F.col("headcount_actual"), F.lit(0.0))),
+            leavers.isNotNull(),
+            F.least(leavers, F.coalesce(F.col("headcount_actual"), F.lit(0.0))),
         ),
     )
-    return capped.filter(F.col("month").isNotNull() & F.col("team_id").isNotNull())
 
 
 def clean_skill_reports(raw: DataFrame) -> DataFrame:
@@ -63,11 +91,10 @@ def clean_skill_reports(raw: DataFrame) -> DataFrame:
         parse_month("month").alias("month"),
         parse_team_id("team_id").alias("team_id"),
         normalize_label("skill_name", missing=MISSING_SKILL_LABEL).alias("skill_name"),
-        clamp(parse_number("required_people_count"), 0).alias("required_people_count"),
-        clamp(parse_number("available_people_count"), 0).alias("available_people_count"),
+        *(parse_number(c).alias(c) for c in SKILL_BOUNDS),
         F.col("received_at"),
-    )
-    return parsed.filter(F.col("month").isNotNull() & F.col("team_id").isNotNull())
+    ).filter(F.col("month").isNotNull() & F.col("team_id").isNotNull())
+    return _bounded(parsed, SKILL_BOUNDS)
 
 
 def clean_recruitment_reports(raw: DataFrame) -> DataFrame:
@@ -76,12 +103,10 @@ def clean_recruitment_reports(raw: DataFrame) -> DataFrame:
         parse_month("month").alias("month"),
         normalize_label("site").alias("site"),
         normalize_label("job_family").alias("job_family"),
-        clamp(parse_number("open_positions"), 0).alias("open_positions"),
-        clamp(parse_number("time_to_fill_days"), 0, 365).alias("time_to_fill_days"),
-        clamp(parse_number("offer_acceptance_rate"), 0, 1).alias("offer_acceptance_rate"),
+        *(parse_number(c).alias(c) for c in RECRUITMENT_BOUNDS),
         F.col("received_at"),
-    )
-    return parsed.filter(F.col("month").isNotNull())
+    ).filter(F.col("month").isNotNull())
+    return _bounded(parsed, RECRUITMENT_BOUNDS)
 
 
 def clean_job_roles(raw: DataFrame) -> DataFrame:

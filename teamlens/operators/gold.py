@@ -199,10 +199,12 @@ def build_gold(
         F.struct("median_time_to_fill_days", "median_offer_acceptance_rate")
     ).scalar()
 
+    # One scalar subquery, projected once: both medians come from a single job.
     joined = (
         team_month.join(skills, list(SKILL_GRAIN), "left")
         .join(recruitment, list(RECRUITMENT_GRAIN), "left")
         .join(roles, "job_family", "left")
+        .withColumn("_medians", med)
     )
     filled = joined.select(
         "month",
@@ -221,10 +223,10 @@ def build_gold(
         "engagement_score_avg",
         "training_hours_avg",
         "absenteeism_rate",
-        F.coalesce("time_to_fill_days", med.getField("median_time_to_fill_days")).alias(
+        F.coalesce("time_to_fill_days", F.col("_medians.median_time_to_fill_days")).alias(
             "time_to_fill_days"
         ),
-        F.coalesce("offer_acceptance_rate", med.getField("median_offer_acceptance_rate")).alias(
+        F.coalesce("offer_acceptance_rate", F.col("_medians.median_offer_acceptance_rate")).alias(
             "offer_acceptance_rate"
         ),
         F.coalesce("critical_role_flag", F.lit(0)).alias("critical_role_flag"),
@@ -289,6 +291,9 @@ class GoldBuild:
 
     @cached_property
     def team_month(self) -> DataFrame:
+        # Not persisted: queries on one month rely on the month filter being
+        # pushed below this aggregation, and the median weights only read its
+        # key columns, which column pruning parses without the measures.
         return team_month_headcount(self.clean_headcount)
 
     @cached_property

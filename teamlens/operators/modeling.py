@@ -12,14 +12,21 @@ rows" (metrics, hold-out predictions, per-month totals) selects the same rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamlens.session import shared_root
+
 FEATURE_KEY = ("month", "site", "job_family", "team_id")
 CATEGORIES = ("site", "job_family")
 NUMERIC_FEATURES = (
@@ -54,6 +61,9 @@ SEED = 42
 TEST_SHARE = 0.25
 FOREST_TREES = 160
 FOREST_DEPTH = 8
+# Memory per task for split statistics; small enough for eight concurrent
+# tasks on a modest executor heap, at the cost of more passes per tree level.
+FOREST_STATS_MB = 64
 
 
 def feature_table(gold: DataFrame) -> DataFrame:
@@ -78,10 +88,17 @@ def with_split(features: DataFrame, seed: int = SEED, share: float = TEST_SHARE)
     return features.withColumn("in_test", in_test_expr(seed, share))
 
 
+def _category_columns(df: DataFrame) -> DataFrame:
+    """Category values prefixed with their column name, so a blank label still names a feature."""
+    return df.withColumns(
+        {f"{c}_category": F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(""))) for c in CATEGORIES}
+    )
+
+
 def feature_pipeline() -> Pipeline:
     """One-hot categories over training values (unseen gives zeros), standardised numerics."""
     indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep",
+        StringIndexer(inputCol=f"{c}_category", outputCol=f"{c}_index", handleInvalid="keep",
                       stringOrderType="alphabetAsc")
         for c in CATEGORIES
     ]
@@ -113,10 +130,10 @@ def regression_metrics(scored: DataFrame, label: str = "label") -> DataFrame:
     are kept for model selection.
     """
     y = F.col(label)
-    mean_y = scored.select(F.avg(y)).scalar()
-    stats = scored.agg(
+    centred = scored.withColumn("_dev", y - scored.select(F.avg(y)).scalar())
+    stats = centred.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum((y - mean_y) * (y - mean_y)).alias("_sst"),
+        F.sum(F.col("_dev") * F.col("_dev")).alias("_sst"),
         *(
             F.avg(F.abs(y - F.col(col))).alias(f"{name}__mae")
             for name, col in PREDICTION_COLUMNS.items()
@@ -153,6 +170,65 @@ def regression_metrics(scored: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class LeastSquaresModel:
+    """Ordinary least squares with intercept, solved exactly even for a singular design.
+
+    The fit makes two distributed passes in the JVM: ``Summarizer`` for the
+    column means and variances and ``Correlation`` (a tree-aggregated,
+    mean-centred covariance) for the joint second moments of features and
+    label. Only a ``(p + 1) x (p + 1)`` matrix reaches the driver, whatever the
+    number of rows. The centred normal equations are solved with a
+    pseudo-inverse: when features are collinear (the gap is actual minus
+    planned; one-hot blocks repeat the intercept) the coefficients are the
+    minimum-norm solution and the fitted values are the unique least-squares
+    fit. Predictions are a built-in column expression evaluated in the JVM.
+    """
+
+    intercept: float
+    coefficients: tuple[float, ...]
+    features_col: str = "features"
+    output_col: str = "prediction"
+
+    @staticmethod
+    def fit(
+        train: DataFrame,
+        features_col: str = "features",
+        label_col: str = "label",
+        output_col: str = "prediction",
+        rcond: float = 1e-10,
+    ) -> LeastSquaresModel:
+        joint = VectorAssembler(
+            inputCols=[features_col, label_col], outputCol="_joint", handleInvalid="error"
+        ).transform(train.select(features_col, label_col))
+        stats = joint.select(
+            Summarizer.metrics("mean", "variance", "count").summary(F.col("_joint")).alias("s")
+        ).head()["s"]
+        if stats is None or stats["count"] < 2:
+            mean_y = float(stats["mean"][-1]) if stats is not None and stats["count"] else 0.0
+            p = len(stats["mean"]) - 1 if stats is not None else 0
+            return LeastSquaresModel(mean_y, (0.0,) * p, features_col, output_col)
+        mean = stats["mean"].toArray()
+        sd = np.sqrt(np.maximum(stats["variance"].toArray(), 0.0))
+        corr = Correlation.corr(joint, "_joint", "pearson").head()[0].toArray()
+        # A constant column has no correlation (NaN); its covariance is 0.
+        cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
+        sxx, sxy = cov[:-1, :-1], cov[:-1, -1]
+        beta = np.linalg.pinv(sxx, rcond=rcond, hermitian=True) @ sxy
+        intercept = float(mean[-1] - mean[:-1] @ beta)
+        return LeastSquaresModel(intercept, tuple(float(b) for b in beta), features_col, output_col)
+
+    def prediction(self) -> Column:
+        x = vector_to_array(self.features_col)
+        out = F.lit(self.intercept)
+        for i, c in enumerate(self.coefficients):
+            out = out + F.lit(c) * x[i]
+        return out
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.output_col, self.prediction())
+
+
 class LeaversModels:
     """The split, fitted candidates and their predictions for one gold table.
 
@@ -167,33 +243,44 @@ class LeaversModels:
 
     @cached_property
     def features(self) -> DataFrame:
-        return with_split(feature_table(self.gold), self.seed, self.test_share)
+        """Feature rows with their split side, checkpointed once.
 
-    @cached_property
-    def training(self) -> DataFrame:
-        """Training rows in a deterministic layout, so seeded fits are reproducible."""
+        Rows are hash-partitioned on the key and sorted within partitions
+        before the checkpoint, so the training input (and with it the seeded
+        forest) is the same on every run; the checkpoint cuts the gold lineage
+        so fits, scoring and metrics do not rebuild gold.
+        """
         spark = self.gold.sparkSession
+        shared_root(spark)
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        train = self.features.filter(~F.col("in_test"))
         order = [*FEATURE_KEY, "label", *NUMERIC_FEATURES]
-        return train.repartition(parts, *FEATURE_KEY).sortWithinPartitions(*order)
+        rows = with_split(feature_table(self.gold), self.seed, self.test_share)
+        laid_out = rows.repartition(parts, *FEATURE_KEY).sortWithinPartitions(*order)
+        # Persist first so the checkpoint writes the computed rows instead of
+        # recomputing gold a second time.
+        return _category_columns(laid_out).persist().checkpoint()
+
+    @cached_property
+    def training(self) -> DataFrame:
+        return self.features.filter(~F.col("in_test"))
 
     @cached_property
     def prep(self) -> PipelineModel:
         return feature_pipeline().fit(self.training)
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return self.prep.transform(self.features).select(
+            *FEATURE_KEY, "in_test", "label", "features"
+        )
+
     @cached_property
     def _training_vectors(self) -> DataFrame:
-        return self.prep.transform(self.training).select("features", "label").persist()
+        return self.vectors.filter(~F.col("in_test")).select("features", "label").persist()
 
     @cached_property
-    def linear(self):
-        model = LinearRegression(
-            featuresCol="features", labelCol="label", predictionCol="linear_raw",
-            regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=False,
-            solver="normal",
-        ).fit(self._training_vectors)
-        return model
+    def linear(self) -> LeastSquaresModel:
+        return LeastSquaresModel.fit(self._training_vectors, output_col="linear_raw")
 
     @cached_property
     def forest(self):
@@ -201,21 +288,29 @@ class LeaversModels:
             featuresCol="features", labelCol="label", predictionCol="forest_raw",
             numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all",
             subsamplingRate=1.0, bootstrap=True, seed=self.seed,
+            maxMemoryInMB=FOREST_STATS_MB,
         ).fit(self._training_vectors)
 
     @cached_property
     def train_mean(self) -> Column:
-        return self.features.filter(~F.col("in_test")).select(F.avg("label")).scalar()
+        return self.training.select(F.avg("label")).scalar()
 
     @cached_property
     def all_mean(self) -> Column:
         return self.features.select(F.avg("label")).scalar()
 
+    def _predictions(self, model: str) -> DataFrame:
+        base = self.vectors
+        if model == "mean_baseline":
+            return base.withColumn("prediction", _floor0(self.train_mean))
+        fitted, raw = (self.linear, "linear_raw") if model == "linear_regression" else (
+            self.forest, "forest_raw")
+        return fitted.transform(base).withColumn("prediction", _floor0(F.col(raw)))
+
     @cached_property
     def scored(self) -> DataFrame:
         """Every feature row with the three floored predictions."""
-        vectors = self.prep.transform(self.features)
-        with_linear = self.linear.transform(vectors)
+        with_linear = self.linear.transform(self.vectors)
         with_forest = self.forest.transform(with_linear)
         return with_forest.select(
             *FEATURE_KEY,
@@ -273,11 +368,11 @@ class LeaversModels:
         ).orderBy("month", "site", "job_family")
 
     def model_predictions(self, model: str) -> DataFrame:
-        """Every feature row with its split side and one model's floored prediction."""
-        return self.scored.select(
-            *FEATURE_KEY, "in_test", "label",
-            F.col(PREDICTION_COLUMNS[model]).alias("prediction"),
-        )
+        """Every feature row with its split side and one model's floored prediction.
+
+        Only the requested model is fitted.
+        """
+        return self._predictions(model).select(*FEATURE_KEY, "in_test", "label", "prediction")
 
     def score_all(self) -> DataFrame:
         """Every feature row scored by the retained model.
