@@ -478,3 +478,45 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
             "best_model", "best_mae",
         )
     )
+
+
+# Streams ----------------------------------------------------------------------
+
+
+def gold_stream_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
+    """Run the gold maintenance stream over every report file available, then read gold.
+
+    ``source_dir`` is the landing folder of the report feeds. A new
+    ``checkpoint_dir`` (the default) processes the feeds from the start; passing
+    the folder of an earlier run resumes it.
+    """
+    from teamlens.operators.gold import GOLD_COLUMNS
+    from teamlens.streaming import gold_refresh
+
+    run = new_run_id()
+    root = f"{output_root(spark, output_dir)}/gold_stream"
+    checkpoint = checkpoint_dir or f"{root}/checkpoints/{run}"
+    gold_dir = f"{root}/gold/{run}"
+    query = gold_refresh.start_gold_stream(spark, source_dir, source_dir, gold_dir, checkpoint)
+    query.awaitTermination()
+    schema = _gold(spark, source_dir).schema
+    return gold_refresh.read_stream_gold(spark, gold_dir, schema).select(*GOLD_COLUMNS)
+
+
+def quality_stream_monitor(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
+    """Run the quality monitor streams over every report file available, then read the report."""
+    from teamlens.streaming import quality_monitor
+
+    run = new_run_id()
+    root = f"{output_root(spark, output_dir)}/quality_stream"
+    checkpoint = checkpoint_dir or f"{root}/checkpoints/{run}"
+    out = f"{root}/outputs/{run}"
+    for query in quality_monitor.start_quality_streams(spark, source_dir, out, checkpoint):
+        query.awaitTermination()
+    return quality_monitor.monitored_report(spark, out, source_dir)
