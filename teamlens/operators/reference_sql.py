@@ -74,7 +74,7 @@ hc_parsed AS (
          {_num('headcount_actual')} AS a, {_num('headcount_planned')} AS p,
          {_num('voluntary_leavers')} AS l, {_num('engagement_score_avg')} AS e,
          {_num('training_hours_avg')} AS t, {_num('absenteeism_rate')} AS ab,
-         {_num('critical_skill_coverage_rate')} AS cv, received_at
+         {_num('critical_skill_coverage_rate')} AS cv, timezone('UTC', received_at) AS received_at
   FROM headcount_reports
 ),
 hc_bounded AS (
@@ -96,7 +96,7 @@ clean_skills AS (
          {_clamp('rq', 0.0)} AS required_people_count, {_clamp('av', 0.0)} AS available_people_count, received_at
   FROM (
     SELECT {_month('month')} AS month, {_team('team_id')} AS team_id, {_label('skill_name', 'Nan')} AS skill_name,
-           {_num('required_people_count')} AS rq, {_num('available_people_count')} AS av, received_at
+           {_num('required_people_count')} AS rq, {_num('available_people_count')} AS av, timezone('UTC', received_at) AS received_at
     FROM skill_reports
   ) WHERE month IS NOT NULL AND team_id IS NOT NULL
 ),
@@ -106,7 +106,7 @@ clean_recruitment AS (
   FROM (
     SELECT {_month('month')} AS month, {_label('site')} AS site, {_label('job_family')} AS job_family,
            {_num('open_positions')} AS op, {_num('time_to_fill_days')} AS d,
-           {_num('offer_acceptance_rate')} AS ac, received_at
+           {_num('offer_acceptance_rate')} AS ac, timezone('UTC', received_at) AS received_at
     FROM recruitment_reports
   ) WHERE month IS NOT NULL
 ),
@@ -373,7 +373,7 @@ QUERIES: dict[str, str] = {
         "coalesce(sum(voluntary_leavers) FILTER (WHERE received_at < close), 0.0) AS leavers_at_close, "
         "coalesce(sum(voluntary_leavers), 0.0) AS leavers_final, "
         "count(*) FILTER (WHERE received_at >= close) AS rows_after_close "
-        "FROM (SELECT *, make_timestamptz(year(c), month(c), 1, 0, 0, 0.0, 'UTC') AS close "
+        "FROM (SELECT *, make_timestamp(year(c), month(c), 1, 0, 0, 0.0) AS close "
         "FROM (SELECT *, date_trunc('month', month) + INTERVAL 2 MONTH AS c FROM clean_headcount)) GROUP BY month"
     ),
 }
@@ -414,8 +414,9 @@ STANDALONE: dict[str, str] = {
     "report_arrival_lag": " UNION ALL ".join(
         f"SELECT '{t}' AS source_table, CAST(m AS DATE) AS month, count(*) AS row_count, min(received_at) AS first_received_at, "
         f"max(received_at) AS last_received_at, count(*) FILTER (WHERE received_at >= "
-        f"make_timestamptz(year(m + INTERVAL 2 MONTH), month(m + INTERVAL 2 MONTH), 1, 0, 0, 0.0, 'UTC')) AS late_rows "
-        f"FROM (SELECT {_month('month')} AS m, received_at FROM {t}) WHERE m IS NOT NULL GROUP BY m"
+        f"make_timestamp(year(m + INTERVAL 2 MONTH), month(m + INTERVAL 2 MONTH), 1, 0, 0, 0.0)) AS late_rows "
+        f"FROM (SELECT {_month('month')} AS m, timezone('UTC', received_at) AS received_at FROM {t}) "
+        f"WHERE m IS NOT NULL GROUP BY m"
         for t in ("headcount_reports", "skill_reports", "recruitment_reports")
     ),
 }
