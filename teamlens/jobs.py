@@ -101,8 +101,11 @@ def build_gold_table(spark: SparkSession, source_dir: str, output_dir: str | Non
     """
     gold = _gold(spark, source_dir)
     base = f"{output_root(spark, output_dir)}/gold_table"
-    published.publish(dictionary.document_gold(gold), base, new_run_id(), partition_by=("month",))
-    return published.read_published(spark, base, gold.schema).select(*gold_ops.GOLD_COLUMNS)
+    run = new_run_id()
+    published.publish(dictionary.document_gold(gold), base, run, partition_by=("month",))
+    return published.read_published(spark, base, gold.schema, run_id=run).select(
+        *gold_ops.GOLD_COLUMNS
+    )
 
 
 def gold_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,8 +121,9 @@ def risk_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_gold_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish gold under its export names as a sorted CSV folder; return what was written."""
     base = f"{output_root(spark, output_dir)}/gold_export"
-    published.write_export(_gold(spark, source_dir), base, new_run_id())
-    return published.read_published_gold(spark, base).orderBy(*published.EXPORT_ORDER)
+    run = new_run_id()
+    published.write_export(_gold(spark, source_dir), base, run)
+    return published.read_published_gold(spark, base, run_id=run).orderBy(*published.EXPORT_ORDER)
 
 
 def reload_published_gold(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -399,16 +403,20 @@ def leavers_model_comparison(spark: SparkSession, source_dir: str, output_dir: s
     """Hold-out comparison of the three leavers models; stores the results table."""
     results = _models(spark, source_dir).comparison()
     base = f"{output_root(spark, output_dir)}/model_results"
-    published.publish(results, base, new_run_id())
-    return published.read_published(spark, base, results.schema)
+    run = new_run_id()
+    published.publish(results, base, run)
+    return published.read_published(spark, base, results.schema, run_id=run)
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per hold-out row, actual leavers and every model's prediction; stores the table."""
     preds = _models(spark, source_dir).holdout_predictions()
     base = f"{output_root(spark, output_dir)}/holdout_predictions"
-    published.publish(preds, base, new_run_id())
-    return published.read_published(spark, base, preds.schema).orderBy("month", "site", "job_family")
+    run = new_run_id()
+    published.publish(preds, base, run)
+    return published.read_published(spark, base, preds.schema, run_id=run).orderBy(
+        "month", "site", "job_family"
+    )
 
 
 def mean_baseline_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,7 +66,19 @@ EXPORT_SCHEMA = StructType(
     ]
 )
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""'}
+# Nulls are written as empty fields and empty strings as a quoted "", so the two
+# stay distinct after a round trip; embedded quotes are doubled.
+CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""'}
+# On read, an unquoted empty field is null and a quoted "" arrives as this
+# private-use marker, which is mapped back to the empty string.
+EMPTY_MARK = "\ue000"
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": EMPTY_MARK,
+    "multiLine": "true",
+}
 
 
 def export_gold(gold: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def _writer(df: DataFrame, fmt: str, partition_by: tuple[str, ...] = ()):
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w = w.options(**CSV_OPTIONS)
+        w = w.options(**CSV_WRITE_OPTIONS)
     return w
 
 
@@ -115,21 +127,27 @@ def latest_committed_run(spark: SparkSession, base: str):
 
 
 def read_published(
-    spark: SparkSession, base: str, schema: StructType, fmt: str = "parquet"
+    spark: SparkSession,
+    base: str,
+    schema: StructType,
+    fmt: str = "parquet",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """The newest committed run of an output, bound to ``schema`` by column name.
+    """One committed run of an output, bound to ``schema`` by column name.
 
-    A missing or unreadable output gives an empty table with ``schema`` and a
-    warning.
+    Without ``run_id`` this is the newest committed run at the time the
+    DataFrame is evaluated; pass the id returned by ``publish`` to pin a
+    version. A missing or unreadable output gives an empty table with
+    ``schema`` and a warning.
     """
     full = StructType(list(schema.fields) + [StructField(RUN_COLUMN, StringType(), True)])
     try:
         reader = spark.read.schema(full)
         if fmt == "csv":
-            reader = reader.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+            reader = reader.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE")
         data = reader.format(fmt).load(base)
-        latest = latest_committed_run(spark, base)
-        out = data.filter(F.col(RUN_COLUMN) == latest).drop(RUN_COLUMN)
+        wanted = F.lit(run_id) if run_id else latest_committed_run(spark, base)
+        out = data.filter(F.col(RUN_COLUMN) == wanted).drop(RUN_COLUMN)
         out.schema  # resolve now so that a missing folder is reported here
         return out
     except Exception as err:
@@ -145,7 +163,7 @@ def write_export(gold: DataFrame, base: str, run_id: str) -> str:
     return publish(export_gold(gold), base, run_id, fmt="csv")
 
 
-def read_published_gold(spark: SparkSession, base: str) -> DataFrame:
+def read_published_gold(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Read the exported gold back, binding columns by header name to declared types.
 
     Fields are read as text and converted by name (never inferred or bound by
@@ -154,10 +172,10 @@ def read_published_gold(spark: SparkSession, base: str) -> DataFrame:
     columns and a warning.
     """
     try:
-        data = spark.read.options(**CSV_OPTIONS).csv(base)
+        data = spark.read.options(**CSV_READ_OPTIONS).csv(base)
         present = set(data.columns)
-        latest = latest_committed_run(spark, base)
-        raw = data.filter(F.col(RUN_COLUMN) == latest)
+        wanted = F.lit(run_id) if run_id else latest_committed_run(spark, base)
+        raw = data.filter(F.col(RUN_COLUMN) == wanted)
         raw.schema
     except Exception as err:
         reason = "no published output" if "PATH_NOT_FOUND" in str(err) else "unreadable output"
@@ -172,7 +190,7 @@ def read_published_gold(spark: SparkSession, base: str) -> DataFrame:
         if isinstance(f.dataType, DateType):
             typed.append(F.try_to_date(c, "yyyy-MM-dd").alias(f.name))
         elif isinstance(f.dataType, StringType):
-            typed.append(c)
+            typed.append(F.when(c == EMPTY_MARK, F.lit("")).otherwise(c).alias(f.name))
         else:
             typed.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*typed)

@@ -22,7 +22,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from teamlens.operators.quality import (
     RULES_APPLIED,
@@ -36,10 +36,17 @@ from teamlens.sources.published import publish, read_published
 from teamlens.sources.raw import RAW_SCHEMAS, REPORT_TABLES, ROLES, read_raw
 from teamlens.streaming.gold_refresh import read_report_stream
 
-COUNTS_SCHEMA = StructType.fromDDL(
-    "source_table string, row_count bigint, missing_values bigint, anomalies bigint"
+COUNTS_SCHEMA = StructType(
+    [
+        StructField("source_table", StringType()),
+        StructField("row_count", LongType()),
+        StructField("missing_values", LongType()),
+        StructField("anomalies", LongType()),
+    ]
+)
+DISTINCT_SCHEMA = StructType(
+    [StructField("source_table", StringType()), StructField("distinct_rows", LongType())]
 )
-DISTINCT_SCHEMA = StructType.fromDDL("source_table string, distinct_rows bigint")
 
 
 def _per_row(spark: SparkSession, landing_dir: str, max_files_per_trigger=None) -> DataFrame:
