@@ -67,9 +67,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw source with its declared all-text schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+def read_raw(
+    spark: SparkSession, source_dir: str, name: str, min_partitions: int | None = None
+) -> DataFrame:
+    """Read one raw source with its declared all-text schema.
+
+    Parsing report text is CPU-bound, and a Parquet scan cannot be split finer
+    than its row groups. When the scan yields fewer partitions than
+    ``min_partitions`` (default: the session's parallelism), rows are spread
+    by hash first so every core parses. On a large table the scan already
+    has more partitions than cores and the data is read as is.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if name != ROLES and df.rdd.getNumPartitions() < wanted:
+        # Hash on the arrival time: deterministic on task retry (unlike a
+        # round-robin spread, which needs a sort to be), and spread evenly.
+        df = df.repartition(wanted, "received_at")
+    return df
 
 
 @dataclass(frozen=True)
