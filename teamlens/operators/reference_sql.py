@@ -203,6 +203,7 @@ QUERIES: dict[str, str] = {
     "recruitment_summary": "SELECT * FROM r",
     "imputation_medians": "SELECT * FROM medians",
     "build_gold_table": "SELECT * FROM gold",
+    "gold_table": "SELECT * FROM gold",
     "gap_by_site": (
         "SELECT site, coalesce(sum(headcount_gap), 0.0) AS headcount_gap FROM latest "
         "GROUP BY site ORDER BY headcount_gap, site"
