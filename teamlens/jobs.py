@@ -14,14 +14,17 @@ them; the consolidation logic lives once in ``GoldBuild``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from teamlens.operators import cleaning, dictionary, gold as gold_ops, kpis, modeling, quality
-from teamlens.operators.gold import GoldBuild
+from teamlens.operators import cleaning, dictionary, kpis, modeling, periods, quality
+from teamlens.operators import gold as gold_ops
+from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
 from teamlens.operators.periods import ALL_SITES
 from teamlens.plans import refresh
 from teamlens.session import new_run_id, output_root
 from teamlens.sources import published
-from teamlens.sources.raw import RawSources, load_sources
+from teamlens.sources.raw import load_sources
+from teamlens.streaming import gold_refresh, quality_monitor
 
 
 def _build(spark: SparkSession, source_dir: str, exact_medians: bool = True) -> GoldBuild:
@@ -173,28 +176,24 @@ def refresh_all_outputs(spark: SparkSession, source_dir: str, output_dir: str |
 # Data quality -----------------------------------------------------------------
 
 
-def _sources(spark: SparkSession, source_dir: str) -> RawSources:
-    return load_sources(spark, source_dir)
-
-
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, missing cells, repeats, violations and quality score per raw source."""
-    return quality.data_quality_report(_sources(spark, source_dir).by_name())
+    return quality.data_quality_report(load_sources(spark, source_dir).by_name())
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, missing, unparseable and distinct counts of every raw column."""
-    return quality.column_profile(_sources(spark, source_dir).by_name())
+    return quality.column_profile(load_sources(spark, source_dir).by_name())
 
 
 def duplicate_rows_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeats and re-sent rows per raw table."""
-    return quality.duplicate_rows_summary(_sources(spark, source_dir).by_name())
+    return quality.duplicate_rows_summary(load_sources(spark, source_dir).by_name())
 
 
 def violations_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five named rule violations in the raw sources, largest first."""
-    s = _sources(spark, source_dir)
+    s = load_sources(spark, source_dir)
     return quality.violations_by_rule(s.headcount, s.skills, s.recruitment)
 
 
@@ -211,8 +210,7 @@ def quality_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and late rows per report table and month."""
-    s = _sources(spark, source_dir).by_name()
-    return quality.report_arrival_lag(s)
+    return quality.report_arrival_lag(load_sources(spark, source_dir).by_name())
 
 
 def first_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,16 +240,12 @@ def latest_period_rows(
     spark: SparkSession, source_dir: str, site: str = ALL_SITES, anchor: str = "view"
 ) -> DataFrame:
     """Gold rows of the latest month, optionally for one site."""
-    from teamlens.operators.periods import latest_period_rows as rows
-
-    return rows(_gold(spark, source_dir), site, anchor)
+    return periods.latest_period_rows(_gold(spark, source_dir), site, anchor)
 
 
 def previous_period_rows(spark: SparkSession, source_dir: str, site: str = ALL_SITES) -> DataFrame:
     """Gold rows of the month before the latest present one."""
-    from teamlens.operators.periods import previous_period_rows as rows
-
-    return rows(_gold(spark, source_dir), site)
+    return periods.previous_period_rows(_gold(spark, source_dir), site)
 
 
 def headline_kpis(
@@ -459,8 +453,6 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row summarising a run: gold size and latest figures, quality and best model."""
-    from pyspark.sql import functions as F
-
     b = _build(spark, source_dir)
     gold = b.gold
     execu = kpis.executive_snapshot(gold)
@@ -501,9 +493,6 @@ def gold_stream_refresh(
     ``checkpoint_dir`` (the default) processes the feeds from the start; passing
     the folder of an earlier run resumes it.
     """
-    from teamlens.operators.gold import GOLD_COLUMNS
-    from teamlens.streaming import gold_refresh
-
     run = new_run_id()
     root = f"{output_root(spark, output_dir)}/gold_stream"
     checkpoint = checkpoint_dir or f"{root}/checkpoints/{run}"
@@ -519,8 +508,6 @@ def quality_stream_monitor(
     checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Run the quality monitor streams over every report file available, then read the report."""
-    from teamlens.streaming import quality_monitor
-
     run = new_run_id()
     root = f"{output_root(spark, output_dir)}/quality_stream"
     checkpoint = checkpoint_dir or f"{root}/checkpoints/{run}"
@@ -528,3 +515,16 @@ def quality_stream_monitor(
     for query in quality_monitor.start_quality_streams(spark, source_dir, out, checkpoint):
         query.awaitTermination()
     return quality_monitor.monitored_report(spark, out, source_dir)
+
+
+# Added analyses ---------------------------------------------------------------
+
+
+def site_understaffing_trend(spark: SparkSession, source_dir: str, window: int = 3) -> DataFrame:
+    """Per site and month, the gap as a share of plan and its rolling mean over present months."""
+    return kpis.site_understaffing_trend(_gold(spark, source_dir), window)
+
+
+def team_attrition_streaks(spark: SparkSession, source_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Longest run of consecutive high-attrition calendar months per site and team."""
+    return kpis.team_attrition_streaks(_gold(spark, source_dir), threshold)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamlens.operators.consolidation import skill_coverage_expr
 from teamlens.operators.periods import (
     ALL_SITES,
     filter_site,
@@ -117,7 +118,7 @@ def top_site_jobs_latest(gold: DataFrame, k: int = 15) -> DataFrame:
     return site_job_snapshot(gold).limit(k)
 
 
-def _headline_agg(rows: DataFrame, nulls: str) -> list[Column]:
+def _headline_agg(nulls: str) -> list[Column]:
     return [
         _sum("headcount_actual"),
         _sum("headcount_planned"),
@@ -133,10 +134,18 @@ def headline_kpis(gold: DataFrame, site: str | None = ALL_SITES, nulls: str = "z
     latest = latest_period_rows(gold, site, "view")
     agg = latest.agg(
         F.max("month").alias("month"),
-        *_headline_agg(latest, nulls),
+        *_headline_agg(nulls),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return _non_empty(agg).select("month", *HEADLINE_KPIS[:3], "voluntary_leavers", "attrition", "recruitment_tension")
+    return _non_empty(agg).select(
+        "month",
+        "headcount_actual",
+        "headcount_planned",
+        "headcount_gap",
+        "voluntary_leavers",
+        "attrition",
+        "recruitment_tension",
+    )
 
 
 def _status(current: Column, previous: Column, kpi: Column) -> tuple[Column, Column]:
@@ -185,7 +194,7 @@ def kpi_period_deltas(gold: DataFrame, site: str | None = ALL_SITES) -> DataFram
     latest = latest_month(view)
     previous = previous_month(view)
     two = view.filter((F.col("month") == latest) | (F.col("month") == previous))
-    monthly = two.groupBy("month").agg(*_headline_agg(two, "zero")).withColumn(
+    monthly = two.groupBy("month").agg(*_headline_agg("zero")).withColumn(
         "period", F.when(F.col("month") == latest, F.lit(1)).otherwise(F.lit(2))
     )
     return _deltas(_kpi_long(monthly, []), [])
@@ -197,7 +206,7 @@ def site_kpi_deltas(gold: DataFrame) -> DataFrame:
     Gold is aggregated once per (site, month); a window over each site's
     monthly rows (at most one per month) ranks its latest and previous months.
     """
-    monthly = gold.groupBy("site", "month").agg(*_headline_agg(gold, "zero"))
+    monthly = gold.groupBy("site", "month").agg(*_headline_agg("zero"))
     ranked = monthly.withColumn(
         "period", F.row_number().over(Window.partitionBy("site").orderBy(F.col("month").desc()))
     ).filter(F.col("period") <= 2)
@@ -418,7 +427,7 @@ def top_risk_rows(gold: DataFrame, site: str | None = ALL_SITES, k: int = 12) ->
 
 def site_values(gold: DataFrame) -> DataFrame:
     """Distinct non-null sites of gold in code-point order, as offered by a site filter."""
-    return gold.select("site").filter(F.col("site").isNotNull()).distinct().orderBy("site")
+    return dimension_values(gold, "site")
 
 
 def skill_deficit_by_skill(clean_skills: DataFrame, gold: DataFrame) -> DataFrame:
@@ -432,8 +441,91 @@ def skill_deficit_by_skill(clean_skills: DataFrame, gold: DataFrame) -> DataFram
         F.count_if(avail < req).alias("under_covered_rows"),
         F.count_distinct("team_id").alias("teams"),
     )
-    from teamlens.operators.consolidation import skill_coverage_expr
-
     return agg.withColumn(
         "coverage", skill_coverage_expr(F.col("available"), F.col("required"))
     )
+
+
+def site_understaffing_trend(gold: DataFrame, window: int = 3) -> DataFrame:
+    """Per site and month, the headcount gap as a share of plan and its rolling mean.
+
+    ``gap_share`` is (actual - planned) / planned over the site's teams, null
+    when nothing is planned; ``rolling_gap_share`` averages it over the site's
+    last ``window`` months present. The window runs over one row per site and
+    month, never over report rows.
+    """
+    monthly = gold.groupBy("site", "month").agg(
+        _sum("headcount_actual"), _sum("headcount_planned")
+    )
+    share = F.try_divide(
+        F.col("headcount_actual") - F.col("headcount_planned"),
+        F.nullif(F.col("headcount_planned"), F.lit(0.0)),
+    )
+    recent = Window.partitionBy("site").orderBy("month").rowsBetween(-(window - 1), 0)
+    return monthly.select(
+        "site",
+        "month",
+        "headcount_actual",
+        "headcount_planned",
+        (F.col("headcount_actual") - F.col("headcount_planned")).alias("headcount_gap"),
+        share.alias("gap_share"),
+    ).withColumn("rolling_gap_share", F.avg("gap_share").over(recent))
+
+
+def team_attrition_streaks(gold: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Longest run of consecutive calendar months with high attrition, per site and team.
+
+    A team-month is high when the team's mean attrition rate in that site and
+    calendar month exceeds ``threshold``. Consecutive high months form a run
+    (gaps-and-islands: calendar month index minus row number is constant
+    within a run). The longest run is reported, the latest one on ties, with
+    the number of high and reported months. Windows run per (site, team) over
+    at most one row per calendar month.
+    """
+    index = (F.year("month") * 12 + F.month("month")).alias("month_index")
+    per_month = gold.groupBy("site", "team_id", index).agg(
+        F.avg("attrition_rate").alias("attrition_rate")
+    )
+    high = per_month.filter(F.col("attrition_rate") > threshold)
+    order = Window.partitionBy("site", "team_id").orderBy("month_index")
+    islands = high.withColumn(
+        "_island", F.col("month_index") - F.row_number().over(order)
+    ).groupBy("site", "team_id", "_island").agg(
+        F.min("month_index").alias("_start"),
+        F.max("month_index").alias("_end"),
+        F.count(F.lit(1)).alias("_length"),
+    )
+    longest = islands.groupBy("site", "team_id").agg(
+        F.max_by(
+            F.struct("_length", "_start", "_end"), F.struct("_length", "_start")
+        ).alias("_run"),
+        F.sum("_length").alias("months_above"),
+    )
+    reported = per_month.groupBy("site", "team_id").agg(
+        F.count(F.lit(1)).alias("months_reported")
+    )
+
+    def _as_month(c: Column) -> Column:
+        return F.make_date(F.floor((c - 1) / 12).cast("int"), ((c - 1) % 12 + 1).cast("int"), F.lit(1))
+
+    return longest.join(reported, ["site", "team_id"], "inner").select(
+        "site",
+        "team_id",
+        F.col("_run._length").cast("bigint").alias("longest_streak_months"),
+        _as_month(F.col("_run._start")).alias("streak_start"),
+        _as_month(F.col("_run._end")).alias("streak_end"),
+        F.col("months_above").cast("bigint"),
+        F.col("months_reported").cast("bigint"),
+    )
+
+
+def dimension_values(gold: DataFrame, column: str = "site") -> DataFrame:
+    """Distinct non-null values of one dimension column, in code-point order."""
+    return gold.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column)
+
+
+def preview(df: DataFrame, rows: int = 5, columns: int | None = None, order: list[str] | None = None) -> DataFrame:
+    """The first ``rows`` rows (in ``order`` when given), optionally only the first ``columns`` columns."""
+    picked = df.columns[:columns] if columns else df.columns
+    ordered = df.orderBy(*order) if order else df
+    return ordered.select(*picked).limit(rows)

@@ -367,6 +367,31 @@ QUERIES: dict[str, str] = {
         "LEFT JOIN (SELECT month, sum(open_positions) AS o FROM r SEMI JOIN gold USING (month, site, job_family) "
         "GROUP BY month) m USING (month)"
     ),
+    "site_understaffing_trend": (
+        "SELECT site, month, headcount_actual, headcount_planned, headcount_actual - headcount_planned AS headcount_gap, "
+        "(headcount_actual - headcount_planned) / nullif(headcount_planned, 0) AS gap_share, "
+        "avg((headcount_actual - headcount_planned) / nullif(headcount_planned, 0)) OVER "
+        "(PARTITION BY site ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_gap_share "
+        "FROM (SELECT site, month, coalesce(sum(headcount_actual), 0.0) AS headcount_actual, "
+        "coalesce(sum(headcount_planned), 0.0) AS headcount_planned FROM gold GROUP BY site, month)"
+    ),
+    "team_attrition_streaks": (
+        "SELECT b.site, b.team_id, CAST(b.n AS BIGINT) AS longest_streak_months, "
+        "make_date(CAST(floor((b.s - 1) / 12) AS INTEGER), CAST((b.s - 1) % 12 + 1 AS INTEGER), 1) AS streak_start, "
+        "make_date(CAST(floor((b.e - 1) / 12) AS INTEGER), CAST((b.e - 1) % 12 + 1 AS INTEGER), 1) AS streak_end, "
+        "CAST(b.months_above AS BIGINT) AS months_above, CAST(r.months_reported AS BIGINT) AS months_reported FROM "
+        "(SELECT site, team_id, arg_max(n, (n, s)) AS n, arg_max(s, (n, s)) AS s, arg_max(e, (n, s)) AS e, "
+        " sum(n) AS months_above FROM "
+        " (SELECT site, team_id, isl, min(mi) AS s, max(mi) AS e, count(*) AS n FROM "
+        "  (SELECT *, mi - row_number() OVER (PARTITION BY site, team_id ORDER BY mi) AS isl FROM "
+        "   (SELECT site, team_id, year(month) * 12 + month(month) AS mi, avg(attrition_rate) AS a "
+        "    FROM gold GROUP BY site, team_id, mi) WHERE a > 0.1) "
+        "  GROUP BY site, team_id, isl) "
+        " GROUP BY site, team_id) b "
+        "JOIN (SELECT site, team_id, count(*) AS months_reported FROM "
+        " (SELECT DISTINCT site, team_id, year(month) * 12 + month(month) AS mi FROM gold) "
+        " GROUP BY site, team_id) r USING (site, team_id)"
+    ),
     "first_close_restatement": (
         "SELECT month, "
         "coalesce(sum(headcount_actual) FILTER (WHERE received_at < close), 0.0) AS actual_at_close, "

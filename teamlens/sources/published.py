@@ -194,3 +194,26 @@ def read_published_gold(spark: SparkSession, base: str, run_id: str | None = Non
         else:
             typed.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*typed)
+
+
+def conform_columns(
+    df: DataFrame, columns: list[str], numeric_defaults: dict[str, float] | None = None
+) -> DataFrame:
+    """Project ``columns`` from a published table that may lack some of them.
+
+    Absent columns come back null; for the measures in ``numeric_defaults``, an
+    absent, null or non-numeric value becomes that default. Lets a reader of an
+    older or partial output keep working without failing on its schema.
+    """
+    defaults = numeric_defaults or {}
+    present = set(df.columns)
+    out = []
+    for name in columns:
+        if name in defaults:
+            value = F.col(name).cast("string").try_cast("double") if name in present else F.lit(None)
+            out.append(F.coalesce(value, F.lit(float(defaults[name]))).alias(name))
+        elif name in present:
+            out.append(F.col(name))
+        else:
+            out.append(F.lit(None).cast("string").alias(name))
+    return df.select(*out)

@@ -9,8 +9,10 @@ dates happens later, as column expressions (see ``teamlens.functions``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 HEADCOUNT = "headcount_reports"
@@ -87,6 +89,14 @@ def read_raw(
     return df
 
 
+def as_utc_instant(value: str | datetime) -> datetime:
+    """An aware datetime for ``value``; text or naive values are taken as UTC."""
+    moment = datetime.fromisoformat(value) if isinstance(value, str) else value
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return moment
+
+
 @dataclass(frozen=True)
 class RawSources:
     """The four raw tables of one load, read once and shared by every job."""
@@ -104,14 +114,14 @@ class RawSources:
             ROLES: self.roles,
         }
 
-    def where_received_by(self, cutoff) -> RawSources:
+    def where_received_by(self, cutoff: str | datetime) -> RawSources:
         """The report rows that had arrived by ``cutoff`` (inclusive).
 
-        The role lookup has no arrival time and is kept whole.
+        A cut-off without a time zone (ISO text or a naive datetime) is read as
+        UTC, whatever the session time zone. The role lookup has no arrival
+        time and is kept whole.
         """
-        from pyspark.sql import functions as F
-
-        ts = F.lit(cutoff).cast("timestamp")
+        ts = F.lit(as_utc_instant(cutoff))
         return RawSources(
             headcount=self.headcount.filter(F.col("received_at") <= ts),
             skills=self.skills.filter(F.col("received_at") <= ts),

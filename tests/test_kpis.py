@@ -142,3 +142,29 @@ def test_latest_view_anchor(spark):
     assert latest_period_rows(g, "A", "global").count() == 0
     with pytest.raises(ValueError):
         latest_period_rows(g, "A", "other")
+
+
+def test_dimension_values_and_preview(spark):
+    g = gold_rows(spark, [
+        dict(month=M1, site=s, team_id=i, job_family="X") for i, s in enumerate(["b", "", "a", "b", "Inconnu"])
+    ])
+    assert [r.site for r in kpis.dimension_values(g).collect()] == ["", "Inconnu", "a", "b"]
+    p = kpis.preview(g, rows=2, columns=3, order=["team_id"])
+    assert p.columns == ["month", "site", "team_id"] and [r.team_id for r in p.collect()] == [0, 1]
+
+
+def test_conform_columns_fills_absent_and_bad_measures(spark):
+    from teamlens.sources.published import conform_columns
+
+    df = spark.createDataFrame([("A", "3"), ("B", "abc"), ("C", None)], "site string, headcount_gap string")
+    out = conform_columns(df, ["site", "headcount_gap", "collective_risk", "job_family"],
+                          {"headcount_gap": 0.0, "collective_risk": 0.0})
+    rows = [tuple(r) for r in out.orderBy("site").collect()]
+    assert rows == [("A", 3.0, 0.0, None), ("B", 0.0, 0.0, None), ("C", 0.0, 0.0, None)]
+
+
+def test_distinct_rules(spark):
+    from teamlens.operators.quality import distinct_rules
+
+    report = spark.createDataFrame([("a", "r1"), ("a", "r1"), ("b", "r2")], "source_table string, rules_applied string")
+    assert sorted(tuple(r) for r in distinct_rules(report).collect()) == [("a", "r1"), ("b", "r2")]
