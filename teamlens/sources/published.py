@@ -158,6 +158,14 @@ def read_published(
         return spark.createDataFrame([], schema)
 
 
+def read_committed_runs(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """Every committed run of an output, with its ``run_id`` column."""
+    full = StructType(list(schema.fields) + [StructField(RUN_COLUMN, StringType(), True)])
+    commits = spark.read.schema("format string, run_id string").parquet(f"{base}/{COMMITS}")
+    data = spark.read.schema(full).parquet(base)
+    return data.join(commits.select(RUN_COLUMN), RUN_COLUMN, "left_semi")
+
+
 def write_export(gold: DataFrame, base: str, run_id: str) -> str:
     """Publish gold as a sorted, headed, delimited-text folder (nulls as empty fields)."""
     return publish(export_gold(gold), base, run_id, fmt="csv")

@@ -5,14 +5,17 @@ Two small streaming queries feed the report:
 - ``counts``: per source, rows, missing cells and rule violations. These are
   additive, so the state is one running total per source.
 - ``distinct``: per source, rows never seen before in the whole history
-  (missing forms unified). A streaming de-duplication keeps the set of rows
-  seen so far in the state store; a true repeat in the source is dropped here
-  and so counts as a duplicate, while a batch replayed after a restart is not
-  counted twice, because offsets and state are committed together.
-
-Each query publishes its small result as a committed version; the report is
-assembled from the latest versions (repeats = rows - distinct rows). The role
-lookup is static and audited in batch.
+  (missing forms unified). A streaming aggregation keyed by the row keeps the
+  time each distinct row was first seen; each micro-batch publishes how many
+  rows it saw for the first time. The aggregation combines identical rows
+  inside each task before the shuffle, so even a group of copies holding a
+  third of a batch arrives as one row per task. A true repeat in the source is
+  not new and so counts as a duplicate; a batch replayed after a restart
+  republishes the same count under the same batch number and is counted once.
+
+The report is assembled from the latest counts and the per-batch new-row
+counts (repeats = rows - distinct rows). The role lookup is static and
+audited in batch.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from teamlens.operators.quality import (
     row_missing,
     source_quality,
 )
-from teamlens.sources.published import publish, read_published
+from teamlens.sources.published import RUN_COLUMN, publish, read_committed_runs, read_published
 from teamlens.sources.raw import RAW_SCHEMAS, REPORT_TABLES, ROLES, read_raw
 from teamlens.streaming.gold_refresh import read_report_stream
 
@@ -44,9 +47,10 @@ COUNTS_SCHEMA = StructType(
         StructField("anomalies", LongType()),
     ]
 )
-DISTINCT_SCHEMA = StructType(
-    [StructField("source_table", StringType()), StructField("distinct_rows", LongType())]
+NEW_ROWS_SCHEMA = StructType(
+    [StructField("source_table", StringType()), StructField("new_rows", LongType())]
 )
+_BATCH_DIGITS = 12
 
 
 def _per_row(spark: SparkSession, landing_dir: str, max_files_per_trigger=None) -> DataFrame:
@@ -67,10 +71,24 @@ def _per_row(spark: SparkSession, landing_dir: str, max_files_per_trigger=None)
     return out
 
 
-def _publisher(base: str):
+def _run_id(batch_id: int) -> str:
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{batch_id:0{_BATCH_DIGITS}d}-{stamp}"
+
+
+def _publish_counts(base: str):
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, base, _run_id(batch_id))
+
+    return publish_batch
+
+
+def _publish_new_rows(base: str):
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"{batch_id:012d}-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%fZ')}"
-        publish(batch, base, run)
+        fresh = batch.groupBy("source_table").agg(
+            F.count_if(F.col("first_seen") == F.col("batch_time")).alias("new_rows")
+        )
+        publish(fresh, base, _run_id(batch_id))
 
     return publish_batch
 
@@ -91,17 +109,22 @@ def start_quality_streams(
         F.sum("missing").cast("bigint").alias("missing_values"),
         F.sum("anomalies").cast("bigint").alias("anomalies"),
     )
-    distinct = (
-        rows.select("source_table", "row")
-        .dropDuplicates(["source_table", "row"])
-        .groupBy("source_table")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    # current_timestamp() is the micro-batch's own time, fixed in the offset
+    # log, so a replayed batch sees the same value.
+    first_seen = (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy("source_table", "row")
+        .agg(F.min("seen_at").alias("first_seen"))
+        .withColumn("batch_time", F.current_timestamp())
     )
     queries = []
-    for name, frame in (("counts", counts), ("distinct", distinct)):
+    for name, frame, mode, sink in (
+        ("counts", counts, "complete", _publish_counts),
+        ("distinct", first_seen, "update", _publish_new_rows),
+    ):
         writer = (
-            frame.writeStream.outputMode("complete")
-            .foreachBatch(_publisher(f"{output_dir}/{name}"))
+            frame.writeStream.outputMode(mode)
+            .foreachBatch(sink(f"{output_dir}/{name}"))
             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
         )
         if available_now:
@@ -115,7 +138,16 @@ def start_quality_streams(
 def monitored_report(spark: SparkSession, output_dir: str, roles_dir: str) -> DataFrame:
     """The quality report assembled from the streams' latest outputs and the static role lookup."""
     counts = read_published(spark, f"{output_dir}/counts", COUNTS_SCHEMA)
-    distinct = read_published(spark, f"{output_dir}/distinct", DISTINCT_SCHEMA)
+    per_batch = read_committed_runs(spark, f"{output_dir}/distinct", NEW_ROWS_SCHEMA).withColumn(
+        "batch", F.substring(RUN_COLUMN, 1, _BATCH_DIGITS)
+    )
+    # A batch published twice (replayed after a stop) counts once: its latest run.
+    latest = per_batch.groupBy("batch").agg(F.max(RUN_COLUMN).alias(RUN_COLUMN))
+    distinct = (
+        per_batch.join(latest, ["batch", RUN_COLUMN], "left_semi")
+        .groupBy("source_table")
+        .agg(F.sum("new_rows").alias("distinct_rows"))
+    )
     tables = spark.createDataFrame(
         [(t, len(RAW_SCHEMAS[t].fields)) for t in REPORT_TABLES],
         "source_table string, column_count bigint",
