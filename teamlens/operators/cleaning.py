@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from teamlens.functions import (
     MISSING_SKILL_LABEL,
+    MISSING_TOKENS,
     UNKNOWN_LABEL,
     clamp,
     normalize_label,
@@ -129,28 +130,39 @@ def label_normalization_map(
 
     Covers the site and job family of headcount and recruitment reports, the
     skill name of skill reports and the job family of the role lookup, over all
-    rows (including rows that cleaning later drops). Each source is counted
-    per distinct raw value with a partial (map-side) aggregation before the
-    shuffle, so a hot label does not concentrate raw rows in one task.
+    rows (including rows that cleaning later drops). Each table is scanned
+    once: its label columns are unpivoted to (column, value) pairs and counted
+    with a partial (map-side) aggregation, so a hot label does not concentrate
+    raw rows in one task. Labels are normalised once per distinct spelling.
     """
     parts = []
-    for table, frame, column, missing in (
-        ("headcount_reports", headcount, "site", UNKNOWN_LABEL),
-        ("headcount_reports", headcount, "job_family", UNKNOWN_LABEL),
-        ("recruitment_reports", recruitment, "site", UNKNOWN_LABEL),
-        ("recruitment_reports", recruitment, "job_family", UNKNOWN_LABEL),
-        ("skill_reports", skills, "skill_name", MISSING_SKILL_LABEL),
-        ("job_roles", roles, "job_family", UNKNOWN_LABEL),
+    for table, frame, columns in (
+        ("headcount_reports", headcount, ("site", "job_family")),
+        ("recruitment_reports", recruitment, ("site", "job_family")),
+        ("skill_reports", skills, ("skill_name",)),
+        ("job_roles", roles, ("job_family",)),
     ):
-        counted = frame.groupBy(F.col(column).alias("raw_value")).agg(
-            F.count(F.lit(1)).alias("row_count")
+        pairs = F.array(
+            *(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns)
+        )
+        counted = (
+            frame.select(F.inline(pairs))
+            .groupBy("column_name", "raw_value")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+        )
+        missing = F.when(F.col("column_name") == "skill_name", F.lit(MISSING_SKILL_LABEL)).otherwise(
+            F.lit(UNKNOWN_LABEL)
         )
         parts.append(
             counted.select(
                 F.lit(table).alias("source_table"),
-                F.lit(column).alias("column_name"),
+                "column_name",
                 "raw_value",
-                normalize_label("raw_value", missing=missing).alias("normalized_value"),
+                F.when(
+                    F.col("raw_value").isNull() | F.col("raw_value").isin(*MISSING_TOKENS), missing
+                )
+                .otherwise(normalize_label("raw_value"))
+                .alias("normalized_value"),
                 "row_count",
             )
         )
