@@ -61,9 +61,10 @@ SEED = 42
 TEST_SHARE = 0.25
 FOREST_TREES = 160
 FOREST_DEPTH = 8
-# Memory per task for split statistics; small enough for eight concurrent
-# tasks on a modest executor heap, at the cost of more passes per tree level.
-FOREST_STATS_MB = 64
+# Bounds of the memory per task for the forest's split statistics. More
+# memory lets one pass over the data grow more nodes; the budget is sized from
+# the heap so that every concurrent task fits (see ``forest_stats_mb``).
+FOREST_STATS_MB = (16, 512)
 
 
 def feature_table(gold: DataFrame) -> DataFrame:
@@ -118,6 +119,32 @@ def feature_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, numeric, scaler, assemble])
 
 
+def _size_mb(text: str | None, default_mb: int) -> int:
+    if not text:
+        return default_mb
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text[-1] == "b":
+        text = text[:-1]
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def forest_stats_mb(spark) -> int:
+    """Split-statistics memory per task: a quarter of the heap share of one task.
+
+    Uses the executor heap and cores on a cluster, the driver heap and local
+    cores in local mode; bounded to ``FOREST_STATS_MB``.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _size_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", None), 1024)
+    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    low, high = FOREST_STATS_MB
+    return max(low, min(high, heap // (4 * max(cores, 1))))
+
+
 def _floor0(c: Column) -> Column:
     return F.greatest(c, F.lit(0.0))
 
@@ -232,8 +259,9 @@ class LeastSquaresModel:
 class LeaversModels:
     """The split, fitted candidates and their predictions for one gold table.
 
-    Properties are computed on first use; the training rows are persisted
-    while the models fit, as both fits make several passes over them.
+    Properties are computed on first use. The feature rows are checkpointed
+    once to the shared checkpoint folder; every fit and report reads them from
+    there.
     """
 
     def __init__(self, gold: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE):
@@ -252,13 +280,18 @@ class LeaversModels:
         """
         spark = self.gold.sparkSession
         shared_root(spark)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # One partition per core: the fits aggregate per partition, so more
+        # partitions only add per-task buffers.
+        parts = spark.sparkContext.defaultParallelism
         order = [*FEATURE_KEY, "label", *NUMERIC_FEATURES]
         rows = with_split(feature_table(self.gold), self.seed, self.test_share)
         laid_out = rows.repartition(parts, *FEATURE_KEY).sortWithinPartitions(*order)
-        # Persist first so the checkpoint writes the computed rows instead of
-        # recomputing gold a second time.
-        return _category_columns(laid_out).persist().checkpoint()
+        # Persisted only while the checkpoint is written, so gold is computed
+        # once; later reads come from the checkpoint files.
+        staged = _category_columns(laid_out).persist()
+        checkpointed = staged.checkpoint()
+        staged.unpersist()
+        return checkpointed
 
     @cached_property
     def training(self) -> DataFrame:
@@ -276,7 +309,9 @@ class LeaversModels:
 
     @cached_property
     def _training_vectors(self) -> DataFrame:
-        return self.vectors.filter(~F.col("in_test")).select("features", "label").persist()
+        # Not persisted: it is a cheap projection of the checkpointed rows, and
+        # the forest caches its own binned copy while it trains.
+        return self.vectors.filter(~F.col("in_test")).select("features", "label")
 
     @cached_property
     def linear(self) -> LeastSquaresModel:
@@ -288,7 +323,7 @@ class LeaversModels:
             featuresCol="features", labelCol="label", predictionCol="forest_raw",
             numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all",
             subsamplingRate=1.0, bootstrap=True, seed=self.seed,
-            maxMemoryInMB=FOREST_STATS_MB,
+            maxMemoryInMB=forest_stats_mb(self.gold.sparkSession),
         ).fit(self._training_vectors)
 
     @cached_property
@@ -323,7 +358,9 @@ class LeaversModels:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return regression_metrics(self.scored.filter(F.col("in_test")))
+        # Three rows, read by the selection and every report: cached so the
+        # test rows are scored once.
+        return regression_metrics(self.scored.filter(F.col("in_test"))).persist()
 
     @cached_property
     def selected(self) -> Column:

@@ -66,3 +66,21 @@ def new_run_id() -> str:
     """A sortable, unique identifier for one run's output version."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def start_with_state_partitions(spark: SparkSession, partitions: int | None, start):
+    """Call ``start()`` (which starts a streaming query) with ``partitions`` state partitions.
+
+    A streaming query copies the session when it starts and records its
+    shuffle partition count in its checkpoint, so the count is set only around
+    ``start()`` and the caller's setting is restored at once. On a restart the
+    count recorded in the checkpoint wins.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)

@@ -112,6 +112,10 @@ def publish(
     filter on those columns prune whole folders.
     """
     folder = f"{base}/{RUN_COLUMN}={run_id}"
+    if partition_by:
+        # Rebalance on the folder columns so each task writes few folders;
+        # adaptive execution splits large folders and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     _writer(df, fmt, partition_by).save(folder)
     spark = df.sparkSession
     spark.createDataFrame([(run_id, fmt)], "run_id string, format string").write.mode(

@@ -39,6 +39,7 @@ from teamlens.operators.consolidation import (
     workforce_aggregates,
 )
 from teamlens.operators.gold import GOLD_COLUMNS, build_gold
+from teamlens.session import start_with_state_partitions
 from teamlens.sources.published import publish, read_published
 from teamlens.sources.raw import (
     HEADCOUNT,
@@ -141,12 +142,15 @@ def start_gold_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the gold maintenance stream; returns the running query.
 
     ``checkpoint_dir`` holds the stream offsets and consolidation state; a
     restart with the same folder resumes without losing or double-counting
     rows. The role lookup is read as a static table from ``roles_dir``.
+    ``state_partitions`` (default: the cluster's cores) sets how the
+    consolidation state is split; it is fixed when the checkpoint is created.
     """
     roles = clean_job_roles(read_raw(spark, roles_dir, ROLES))
 
@@ -168,7 +172,7 @@ def start_gold_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
 def read_stream_gold(spark: SparkSession, gold_dir: str, schema) -> DataFrame:

@@ -35,6 +35,7 @@ from teamlens.operators.quality import (
     row_missing,
     source_quality,
 )
+from teamlens.session import start_with_state_partitions
 from teamlens.sources.published import RUN_COLUMN, publish, read_committed_runs, read_published
 from teamlens.sources.raw import RAW_SCHEMAS, REPORT_TABLES, ROLES, read_raw
 from teamlens.streaming.gold_refresh import read_report_stream
@@ -101,8 +102,13 @@ def start_quality_streams(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the two monitor streams; returns the running queries."""
+    """Start the two monitor streams; returns the running queries.
+
+    ``state_partitions`` (default: the cluster's cores) sets how the state of
+    seen rows is split; it is fixed when the checkpoint is created.
+    """
     rows = _per_row(spark, landing_dir, max_files_per_trigger)
     counts = rows.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -131,7 +137,7 @@ def start_quality_streams(
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        queries.append(writer.start())
+        queries.append(start_with_state_partitions(spark, state_partitions, writer.start))
     return queries
 
 
