@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamlens.functions import clamp01, normalize_label
+from teamlens.functions import clamp01
 from teamlens.operators.cleaning import (
     clean_headcount_reports,
     clean_job_roles,
@@ -33,7 +33,6 @@ from teamlens.operators.cleaning import (
 from teamlens.operators.consolidation import (
     RECRUITMENT_GRAIN,
     SKILL_GRAIN,
-    WORKFORCE_GRAIN,
     recruitment_summary,
     team_month_headcount,
     team_skill_summary,
@@ -376,7 +375,7 @@ def openings_double_count_check(gold: DataFrame, recruitment: DataFrame) -> Data
         F.sum("open_positions").alias("gold_open_positions")
     )
     matched_groups = recruitment.join(
-        gold.select(*RECRUITMENT_GRAIN).distinct(), list(RECRUITMENT_GRAIN), "left_semi"
+        gold.select(*RECRUITMENT_GRAIN), list(RECRUITMENT_GRAIN), "left_semi"
     )
     matched = matched_groups.groupBy("month").agg(
         F.sum("open_positions").alias("matched_open_positions")
@@ -391,8 +390,3 @@ def openings_double_count_check(gold: DataFrame, recruitment: DataFrame) -> Data
         F.coalesce("true_open_positions", F.lit(0.0)).alias("true_open_positions"),
         F.coalesce("matched_open_positions", F.lit(0.0)).alias("matched_open_positions"),
     )
-
-
-def label_rule_violations(c: Column) -> Column:
-    """True when a label differs from its own normalised form."""
-    return c != normalize_label(c)

@@ -26,7 +26,7 @@ from teamlens.operators.periods import (
     filter_site,
     latest_month,
     latest_period_rows,
-    previous_month,
+    recent_months,
 )
 
 NULL_MODES = ("zero", "skip")
@@ -191,9 +191,9 @@ def kpi_period_deltas(gold: DataFrame, site: str | None = ALL_SITES) -> DataFram
     leavers, tension), so an unchanged attrition is ``negative``.
     """
     view = filter_site(gold, site)
-    latest = latest_month(view)
-    previous = previous_month(view)
-    two = view.filter((F.col("month") == latest) | (F.col("month") == previous))
+    months = recent_months(view)
+    latest = F.try_element_at(months, F.lit(1))
+    two = view.filter(F.array_contains(months, F.col("month")))
     monthly = two.groupBy("month").agg(*_headline_agg("zero")).withColumn(
         "period", F.when(F.col("month") == latest, F.lit(1)).otherwise(F.lit(2))
     )

@@ -46,9 +46,19 @@ def latest_period_rows(
     return filter_site(gold.filter(F.col("month") == latest_month(gold)), site)
 
 
+def recent_months(view: DataFrame, n: int = 2) -> Column:
+    """The ``n`` greatest distinct months of ``view``, newest first, as one scalar subquery.
+
+    One pass yields both the latest and the previous month. The set of
+    distinct months is bounded by the calendar, and each task contributes its
+    own distinct months only (partial aggregation).
+    """
+    return view.select(F.slice(F.sort_array(F.collect_set("month"), asc=False), 1, n)).scalar()
+
+
 def previous_month(view: DataFrame) -> Column:
     """Greatest month strictly before the latest present one (null if none)."""
-    return view.filter(F.col("month") < latest_month(view)).select(F.max("month")).scalar()
+    return F.try_element_at(recent_months(view), F.lit(2))
 
 
 def previous_period_rows(gold: DataFrame, site: str | None = ALL_SITES) -> DataFrame:
