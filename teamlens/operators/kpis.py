@@ -354,24 +354,61 @@ def team_profiles(gold: DataFrame, site: str | None = ALL_SITES) -> DataFrame:
     ).orderBy("site", "job_family", "team_id")
 
 
+def rank_within_groups(
+    df: DataFrame, group: str, value: str, rank_name: str, partitions: int | None = None
+) -> DataFrame:
+    """Competition rank of ``value`` (descending, nulls last) within each ``group``.
+
+    Distributed even when one group holds most rows: rows are range-partitioned
+    on (group, value), so a large group spans many partitions and equal
+    (group, value) keys never straddle two. Each row is ranked inside its own
+    range partition, and the rows of the same group in earlier partitions are
+    added as an offset taken from a small table of per-partition counts (one
+    row per group and partition). The result equals ``rank()`` over the whole
+    group. Adds ``rank_name`` and ``<group>_size`` (rows in the group).
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(value).desc_nulls_last()
+    ranged = df.repartitionByRange(parts, F.col(group), order).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "_local_rank", F.rank().over(Window.partitionBy("_part", group).orderBy(order))
+    )
+    counts = ranged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(
+        group,
+        "_part",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(group)).alias(f"{group}_size"),
+    )
+    return local.join(offsets, [group, "_part"], "inner").select(
+        *df.columns,
+        (F.col("_local_rank") + F.col("_offset")).cast("int").alias(rank_name),
+        F.col(f"{group}_size"),
+    )
+
+
 def team_risk_rank_within_site(gold: DataFrame) -> DataFrame:
     """Teams ranked within their site by mean latest-month risk (nulls rank last, tied).
 
-    The window runs over (site, team) aggregates, one row per team, never over
-    report rows.
+    Ranks are computed over one row per (site, team) with a distributed rank
+    (``rank_within_groups``), so a site holding most teams is still ranked by
+    many tasks.
     """
     latest = latest_period_rows(gold, ALL_SITES, "global")
     per_team = latest.groupBy("site", "team_id").agg(_mean("collective_risk"))
-    by_site = Window.partitionBy("site")
-    return per_team.select(
+    ranked = rank_within_groups(per_team, "site", "collective_risk", "risk_rank")
+    return ranked.select(
         "site",
         "team_id",
         "collective_risk",
-        F.rank()
-        .over(by_site.orderBy(F.col("collective_risk").desc_nulls_last()))
-        .cast("int")
-        .alias("risk_rank"),
-        F.count(F.lit(1)).over(by_site).alias("teams_in_site"),
+        "risk_rank",
+        F.col("site_size").alias("teams_in_site"),
     )
 
 

@@ -168,3 +168,26 @@ def test_distinct_rules(spark):
 
     report = spark.createDataFrame([("a", "r1"), ("a", "r1"), ("b", "r2")], "source_table string, rules_applied string")
     assert sorted(tuple(r) for r in distinct_rules(report).collect()) == [("a", "r1"), ("b", "r2")]
+
+
+def test_distributed_rank_matches_window_rank_with_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        # Most rows sit in one group, with ties and nulls spread across it.
+        group = "hot" if i % 10 else f"g{i % 7}"
+        value = None if i % 97 == 0 else float(rnd.randint(0, 400)) / 4
+        rows.append((group, i, value))
+    df = spark.createDataFrame(rows, "grp string, id int, v double")
+    got = kpis.rank_within_groups(df, "grp", "v", "r", partitions=16)
+    expected = df.select(
+        "grp", "id", "v",
+        F.rank().over(Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_last())).cast("int").alias("r"),
+        F.count(F.lit(1)).over(Window.partitionBy("grp")).alias("grp_size"),
+    )
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
