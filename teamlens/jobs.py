@@ -528,3 +528,8 @@ def site_understaffing_trend(spark: SparkSession, source_dir: str, window: int =
 def team_attrition_streaks(spark: SparkSession, source_dir: str, threshold: float = 0.1) -> DataFrame:
     """Longest run of consecutive high-attrition calendar months per site and team."""
     return kpis.team_attrition_streaks(_gold(spark, source_dir), threshold)
+
+
+def recruitment_lead_time_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """True openings, days to fill and acceptance per site and job family over all months."""
+    return kpis.recruitment_lead_time(_build(spark, source_dir).recruitment)

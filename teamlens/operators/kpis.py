@@ -566,3 +566,19 @@ def preview(df: DataFrame, rows: int = 5, columns: int | None = None, order: lis
     picked = df.columns[:columns] if columns else df.columns
     ordered = df.orderBy(*order) if order else df
     return ordered.select(*picked).limit(rows)
+
+
+def recruitment_lead_time(recruitment: DataFrame) -> DataFrame:
+    """Per site and job family over all months: true openings, days to fill and acceptance.
+
+    Reads the recruitment consolidation (one row per month, site and job
+    family), so openings are true totals rather than repeated per team. Days
+    and acceptance are means of the monthly means, skipping months without a
+    value; ``months_reported`` counts the months present.
+    """
+    return recruitment.groupBy("site", "job_family").agg(
+        _sum("open_positions"),
+        F.avg("time_to_fill_days").alias("time_to_fill_days"),
+        F.avg("offer_acceptance_rate").alias("offer_acceptance_rate"),
+        F.count(F.lit(1)).alias("months_reported"),
+    )

@@ -392,6 +392,11 @@ QUERIES: dict[str, str] = {
         " (SELECT DISTINCT site, team_id, year(month) * 12 + month(month) AS mi FROM gold) "
         " GROUP BY site, team_id) r USING (site, team_id)"
     ),
+    "recruitment_lead_time_by_site": (
+        "SELECT site, job_family, coalesce(sum(open_positions), 0.0) AS open_positions, "
+        "avg(time_to_fill_days) AS time_to_fill_days, avg(offer_acceptance_rate) AS offer_acceptance_rate, "
+        "count(*) AS months_reported FROM r GROUP BY site, job_family"
+    ),
     "first_close_restatement": (
         "SELECT month, "
         "coalesce(sum(headcount_actual) FILTER (WHERE received_at < close), 0.0) AS actual_at_close, "
