@@ -28,6 +28,7 @@ from teamlens.operators.periods import (
     latest_period_rows,
     recent_months,
 )
+from teamlens.session import shared_root
 
 NULL_MODES = ("zero", "skip")
 
@@ -365,13 +366,20 @@ def rank_within_groups(
     range partition, and the rows of the same group in earlier partitions are
     added as an offset taken from a small table of per-partition counts (one
     row per group and partition). The result equals ``rank()`` over the whole
-    group. Adds ``rank_name`` and ``<group>_size`` (rows in the group).
+    group. Adds ``rank_name`` and ``<group>_size`` (rows in the group). The
+    range-partitioned rows are checkpointed (eagerly) to the shared checkpoint
+    folder, which is small here: one row per group member.
     """
     spark = df.sparkSession
+    shared_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last()
-    ranged = df.repartitionByRange(parts, F.col(group), order).withColumn(
-        "_part", F.spark_partition_id()
+    # Checkpointed so both branches below read the very same partitions: range
+    # bounds come from a sample, and a recomputation must not move rows.
+    ranged = (
+        df.repartitionByRange(parts, F.col(group), order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     local = ranged.withColumn(
         "_local_rank", F.rank().over(Window.partitionBy("_part", group).orderBy(order))

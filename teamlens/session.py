@@ -37,9 +37,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for durable job outputs.
 
     Uses the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-    (or one set with ``setCheckpointDir``). When neither is set, as in a local
-    test session, a fresh folder is created and registered as the checkpoint
-    folder.
+    (or one set with ``setCheckpointDir``). When neither is set, a local
+    session (as in tests) gets a fresh folder registered as the checkpoint
+    folder; a cluster session raises instead.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -50,6 +50,11 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_SETTING} to a shared folder (or pass an output folder): "
+                "outputs must not go to a machine-local folder on a cluster"
+            )
         root = tempfile.mkdtemp(prefix="teamlens-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
