@@ -367,6 +367,12 @@ QUERIES: dict[str, str] = {
         "LEFT JOIN (SELECT month, sum(open_positions) AS o FROM r SEMI JOIN gold USING (month, site, job_family) "
         "GROUP BY month) m USING (month)"
     ),
+    "export_gold_table": (
+        "SELECT month AS mois, site, team_id AS equipe, job_family AS metier, headcount_actual AS effectif_reel, headcount_planned AS effectif_planifie, headcount_gap AS ecart_effectif, attrition_rate AS taux_attrition, voluntary_leavers AS departs_volontaires, open_positions AS recrutements_ouverts, recruitment_tension AS tension_recrutement, skills_available AS competences_critiques_disponibles, skills_required AS competences_critiques_requises, skill_coverage AS couverture_competences_critiques, collective_risk AS indicateur_risque_collectif, engagement_score_avg, training_hours_avg, absenteeism_rate, time_to_fill_days, offer_acceptance_rate, critical_role_flag AS role_critique, skills_under_covered, critical_skill_names FROM gold ORDER BY mois, site, metier, equipe"
+    ),
+    "reload_published_gold": (
+        "SELECT month AS mois, site, team_id AS equipe, job_family AS metier, headcount_actual AS effectif_reel, headcount_planned AS effectif_planifie, headcount_gap AS ecart_effectif, attrition_rate AS taux_attrition, voluntary_leavers AS departs_volontaires, open_positions AS recrutements_ouverts, recruitment_tension AS tension_recrutement, skills_available AS competences_critiques_disponibles, skills_required AS competences_critiques_requises, skill_coverage AS couverture_competences_critiques, collective_risk AS indicateur_risque_collectif, engagement_score_avg, training_hours_avg, absenteeism_rate, time_to_fill_days, offer_acceptance_rate, critical_role_flag AS role_critique, skills_under_covered, critical_skill_names FROM gold"
+    ),
     "site_understaffing_trend": (
         "SELECT site, month, headcount_actual, headcount_planned, headcount_actual - headcount_planned AS headcount_gap, "
         "(headcount_actual - headcount_planned) / nullif(headcount_planned, 0) AS gap_share, "
@@ -453,10 +459,89 @@ STANDALONE: dict[str, str] = {
 }
 
 
+_RAW_COLUMNS = {
+    "headcount_reports": (
+        "month", "site", "job_family", "team_id", "headcount_actual", "headcount_planned",
+        "voluntary_leavers", "engagement_score_avg", "training_hours_avg", "absenteeism_rate",
+        "critical_skill_coverage_rate", "received_at",
+    ),
+    "skill_reports": (
+        "month", "team_id", "skill_name", "required_people_count", "available_people_count", "received_at",
+    ),
+    "recruitment_reports": (
+        "month", "site", "job_family", "open_positions", "time_to_fill_days", "offer_acceptance_rate",
+        "received_at",
+    ),
+    "job_roles": ("job_family", "critical_role_flag"),
+}
+
+
+def _anomaly_sql(table: str) -> str:
+    def lt0(c):
+        return f"CAST(coalesce({_num(c)} < 0, false) AS INTEGER)"
+
+    def outside(c, lo, hi):
+        return f"CAST(NOT coalesce({_num(c)} BETWEEN {lo} AND {hi}, false) AS INTEGER)"
+
+    terms = {
+        "headcount_reports": [lt0("headcount_actual"), lt0("headcount_planned"), lt0("voluntary_leavers"),
+                              outside("engagement_score_avg", 0, 100), outside("absenteeism_rate", 0, 1),
+                              outside("critical_skill_coverage_rate", 0, 1)],
+        "skill_reports": [lt0("required_people_count"), lt0("available_people_count")],
+        "recruitment_reports": [lt0("open_positions"), lt0("time_to_fill_days"),
+                                outside("offer_acceptance_rate", 0, 1)],
+    }.get(table, ["0"])
+    return " + ".join(terms)
+
+
+def _quality_row_sql(table: str) -> str:
+    from teamlens.operators.quality import RULES_APPLIED
+
+    cols = _RAW_COLUMNS[table]
+    missing = " + ".join(
+        f"CAST({c} IS NULL AS INTEGER)" if c == "received_at" else f"CAST({_missing(c)} AS INTEGER)"
+        for c in cols
+    )
+    canon = ", ".join(
+        f"'{c}': {c}" if c == "received_at" else f"'{c}': CASE WHEN {_missing(c)} THEN NULL ELSE {c} END"
+        for c in cols
+    )
+    n = len(cols)
+    return (
+        f"SELECT '{table}' AS source_table, rows AS row_count, CAST({n} AS BIGINT) AS column_count, "
+        f"missing AS missing_values, rows - distinct_rows AS duplicate_rows, anomalies, "
+        f"round_even(greatest(0.0, 100.0 - missing / greatest(rows * {n}, 1) * 50.0 - (rows - distinct_rows) * 0.2 "
+        f"- anomalies * 0.05), 2) AS quality_score, '{RULES_APPLIED}' AS rules_applied FROM ("
+        f"SELECT count(*) AS rows, CAST(coalesce(sum({missing}), 0) AS BIGINT) AS missing, "
+        f"CAST(count(DISTINCT {{{canon}}}) AS BIGINT) AS distinct_rows, "
+        f"CAST(coalesce(sum({_anomaly_sql(table)}), 0) AS BIGINT) AS anomalies FROM {table})"
+    )
+
+
+QUALITY_REPORT = " UNION ALL ".join(_quality_row_sql(t) for t in _RAW_COLUMNS)
+
+STANDALONE_QUALITY: dict[str, str] = {
+    "data_quality_report": QUALITY_REPORT,
+    "quality_by_source": (
+        "SELECT source_table, CAST(sum(missing_values) AS BIGINT) AS missing_values, "
+        "CAST(sum(duplicate_rows) AS BIGINT) AS duplicate_rows, avg(quality_score) AS quality_score "
+        f"FROM ({QUALITY_REPORT}) GROUP BY source_table"
+    ),
+}
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL of one query, or None when SQL cannot state its result."""
     if name in STANDALONE:
         return STANDALONE[name]
+    if name in STANDALONE_QUALITY:
+        return STANDALONE_QUALITY[name]
+    if name == "quality_summary":
+        return GOLD_VIEWS + (
+            "SELECT avg(quality_score) AS mean_quality_score, CAST(sum(missing_values) AS BIGINT) AS total_missing, "
+            "CAST(sum(duplicate_rows) AS BIGINT) AS total_duplicates, CAST(sum(anomalies) AS BIGINT) AS total_anomalies, "
+            f"(SELECT count(*) FROM gold) AS gold_rows FROM ({QUALITY_REPORT})"
+        )
     if name in QUERIES:
         return GOLD_VIEWS + QUERIES[name]
     return None
@@ -464,5 +549,5 @@ def reference_sql(name: str) -> str | None:
 
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL for every query that has one."""
-    names = list(QUERIES) + list(STANDALONE)
+    names = list(QUERIES) + list(STANDALONE) + list(STANDALONE_QUALITY) + ["quality_summary"]
     return {n: reference_sql(n) for n in names}
