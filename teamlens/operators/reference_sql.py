@@ -373,6 +373,43 @@ QUERIES: dict[str, str] = {
     "reload_published_gold": (
         "SELECT month AS mois, site, team_id AS equipe, job_family AS metier, headcount_actual AS effectif_reel, headcount_planned AS effectif_planifie, headcount_gap AS ecart_effectif, attrition_rate AS taux_attrition, voluntary_leavers AS departs_volontaires, open_positions AS recrutements_ouverts, recruitment_tension AS tension_recrutement, skills_available AS competences_critiques_disponibles, skills_required AS competences_critiques_requises, skill_coverage AS couverture_competences_critiques, collective_risk AS indicateur_risque_collectif, engagement_score_avg, training_hours_avg, absenteeism_rate, time_to_fill_days, offer_acceptance_rate, critical_role_flag AS role_critique, skills_under_covered, critical_skill_names FROM gold"
     ),
+    "feature_table": (
+        "SELECT month, site, job_family, team_id, voluntary_leavers AS label, headcount_actual, headcount_planned, "
+        "headcount_gap, open_positions, recruitment_tension, skill_coverage, engagement_score_avg, training_hours_avg, "
+        "absenteeism_rate, time_to_fill_days, offer_acceptance_rate, CAST(critical_role_flag AS DOUBLE) AS critical_role_flag, "
+        "CAST(year(month) * 12 + month(month) AS INTEGER) AS month_index FROM gold "
+        "WHERE voluntary_leavers IS NOT NULL AND headcount_actual IS NOT NULL AND headcount_planned IS NOT NULL "
+        "AND headcount_gap IS NOT NULL AND open_positions IS NOT NULL AND recruitment_tension IS NOT NULL "
+        "AND skill_coverage IS NOT NULL AND engagement_score_avg IS NOT NULL AND training_hours_avg IS NOT NULL "
+        "AND absenteeism_rate IS NOT NULL AND time_to_fill_days IS NOT NULL AND offer_acceptance_rate IS NOT NULL"
+    ),
+    "gold_as_of_cutoff": "SELECT * FROM gold",
+    "last_twelve_months_trend": (
+        "SELECT * FROM (SELECT month, coalesce(sum(headcount_actual), 0.0) AS headcount_actual, "
+        "coalesce(sum(headcount_planned), 0.0) AS headcount_planned, coalesce(sum(voluntary_leavers), 0.0) AS voluntary_leavers, "
+        "coalesce(sum(open_positions), 0.0) AS open_positions, "
+        "coalesce(sum(headcount_actual), 0.0) - coalesce(sum(headcount_planned), 0.0) AS headcount_gap "
+        "FROM gold GROUP BY month ORDER BY month DESC LIMIT 12) ORDER BY month"
+    ),
+    "kpi_period_deltas": (
+        "SELECT kpi, month, current, previous, CASE WHEN current IS NULL OR previous IS NULL OR previous = 0 THEN NULL ELSE current - previous END AS delta, CASE WHEN current IS NULL OR previous IS NULL OR previous = 0 THEN 'neutral' WHEN (CASE WHEN kpi IN ('attrition', 'voluntary_leavers', 'recruitment_tension') THEN current - previous < 0 ELSE current - previous >= 0 END) THEN 'positive' ELSE 'negative' END AS status FROM ("
+        "SELECT kpi, max(CASE WHEN period = 1 THEN month END) AS month, "
+        "max(CASE WHEN period = 1 THEN value END) AS current, "
+        "coalesce(max(CASE WHEN period = 2 THEN value END), 0.0) AS previous FROM ("
+        "UNPIVOT (SELECT month, CASE WHEN month = (SELECT max(month) FROM gold) THEN 1 ELSE 2 END AS period, coalesce(sum(headcount_actual), 0.0) AS headcount_actual, coalesce(sum(headcount_planned), 0.0) AS headcount_planned, coalesce(sum(headcount_gap), 0.0) AS headcount_gap, coalesce(sum(voluntary_leavers), 0.0) AS voluntary_leavers, sum(voluntary_leavers) / greatest(coalesce(sum(headcount_actual), 0.0), 1.0) AS attrition, avg(coalesce(recruitment_tension, 0.0)) AS recruitment_tension "
+        "FROM gold WHERE month = (SELECT max(month) FROM gold) "
+        "OR month = (SELECT max(month) FROM gold WHERE month < (SELECT max(month) FROM gold)) GROUP BY month) "
+        "ON headcount_actual, headcount_planned, headcount_gap, attrition, voluntary_leavers, recruitment_tension INTO NAME kpi VALUE value) GROUP BY kpi)"
+    ),
+    "site_kpi_deltas": (
+        "SELECT site, kpi, month, current, previous, CASE WHEN current IS NULL OR previous IS NULL OR previous = 0 THEN NULL ELSE current - previous END AS delta, CASE WHEN current IS NULL OR previous IS NULL OR previous = 0 THEN 'neutral' WHEN (CASE WHEN kpi IN ('attrition', 'voluntary_leavers', 'recruitment_tension') THEN current - previous < 0 ELSE current - previous >= 0 END) THEN 'positive' ELSE 'negative' END AS status FROM ("
+        "SELECT site, kpi, max(CASE WHEN period = 1 THEN month END) AS month, "
+        "max(CASE WHEN period = 1 THEN value END) AS current, "
+        "coalesce(max(CASE WHEN period = 2 THEN value END), 0.0) AS previous FROM ("
+        "UNPIVOT (SELECT * FROM (SELECT site, month, row_number() OVER (PARTITION BY site ORDER BY month DESC) AS period, "
+        "coalesce(sum(headcount_actual), 0.0) AS headcount_actual, coalesce(sum(headcount_planned), 0.0) AS headcount_planned, coalesce(sum(headcount_gap), 0.0) AS headcount_gap, coalesce(sum(voluntary_leavers), 0.0) AS voluntary_leavers, sum(voluntary_leavers) / greatest(coalesce(sum(headcount_actual), 0.0), 1.0) AS attrition, avg(coalesce(recruitment_tension, 0.0)) AS recruitment_tension FROM gold GROUP BY site, month) WHERE period <= 2) "
+        "ON headcount_actual, headcount_planned, headcount_gap, attrition, voluntary_leavers, recruitment_tension INTO NAME kpi VALUE value) GROUP BY site, kpi)"
+    ),
     "site_understaffing_trend": (
         "SELECT site, month, headcount_actual, headcount_planned, headcount_actual - headcount_planned AS headcount_gap, "
         "(headcount_actual - headcount_planned) / nullif(headcount_planned, 0) AS gap_share, "
