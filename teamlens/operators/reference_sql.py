@@ -557,8 +557,58 @@ def _quality_row_sql(table: str) -> str:
 
 QUALITY_REPORT = " UNION ALL ".join(_quality_row_sql(t) for t in _RAW_COLUMNS)
 
+
+def _repeats_row_sql(table: str) -> str:
+    cols = ", ".join(_RAW_COLUMNS[table])
+    if "received_at" in _RAW_COLUMNS[table]:
+        others = ", ".join(c for c in _RAW_COLUMNS[table] if c != "received_at")
+        resent = (
+            f"(SELECT count(*) FROM (SELECT {others} FROM (SELECT DISTINCT {cols} FROM {table}) "
+            f"GROUP BY ALL HAVING count(received_at) >= 2))"
+        )
+    else:
+        resent = "0"
+    return (
+        f"SELECT '{table}' AS source_table, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows, "
+        f"count(*) FILTER (WHERE n >= 2) AS repeated_groups, CAST(sum(n) - count(*) AS BIGINT) AS extra_copies, "
+        f"CAST(coalesce(max(n), 1) AS BIGINT) AS max_copies, CAST({resent} AS BIGINT) AS resent_groups "
+        f"FROM (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL)"
+    )
+
+
+_NUMERIC_RAW = (
+    "headcount_actual", "headcount_planned", "voluntary_leavers", "engagement_score_avg", "training_hours_avg",
+    "absenteeism_rate", "critical_skill_coverage_rate", "required_people_count", "available_people_count",
+    "open_positions", "time_to_fill_days", "offer_acceptance_rate", "critical_role_flag",
+)
+
+
+def _profile_row_sql(table: str, column: str) -> str:
+    if column == "received_at":
+        dtype, miss, bad, text = "timestamp", f"{column} IS NULL", "false", f"CAST({column} AS VARCHAR)"
+    else:
+        dtype, miss, text = "string", _missing(column), column
+        if column == "month":
+            bad = f"NOT {miss} AND {_month(column)} IS NULL"
+        elif column == "team_id":
+            bad = f"NOT {miss} AND {_team(column)} IS NULL"
+        elif column in _NUMERIC_RAW:
+            bad = f"NOT {miss} AND {_num(column)} IS NULL"
+        else:
+            bad = "false"
+    return (
+        f"SELECT '{table}' AS source_table, '{column}' AS column_name, '{dtype}' AS data_type, "
+        f"count(*) AS row_count, count(*) FILTER (WHERE {miss}) AS missing_count, "
+        f"count(*) FILTER (WHERE {bad}) AS unparseable_count, "
+        f"count(DISTINCT CASE WHEN {miss} THEN NULL ELSE {text} END) AS distinct_count FROM {table}"
+    )
+
 STANDALONE_QUALITY: dict[str, str] = {
     "data_quality_report": QUALITY_REPORT,
+    "duplicate_rows_summary": " UNION ALL ".join(_repeats_row_sql(t) for t in _RAW_COLUMNS),
+    "column_profile": " UNION ALL ".join(
+        _profile_row_sql(t, c) for t, cols in _RAW_COLUMNS.items() for c in cols
+    ),
     "quality_by_source": (
         "SELECT source_table, CAST(sum(missing_values) AS BIGINT) AS missing_values, "
         "CAST(sum(duplicate_rows) AS BIGINT) AS duplicate_rows, avg(quality_score) AS quality_score "
