@@ -617,12 +617,46 @@ STANDALONE_QUALITY: dict[str, str] = {
 }
 
 
+def _dictionary_sql() -> str:
+    from teamlens.operators.dictionary import DICTIONARY, OWNER
+
+    rules = {
+        "mois": "month IS NULL",
+        "equipe": "team_id IS NULL",
+        "site": f"site <> {_label('site')}",
+        "metier": f"job_family <> {_label('job_family')}",
+        "effectif_reel": "headcount_actual < 0",
+        "effectif_planifie": "headcount_planned < 0",
+        "recrutements_ouverts": "open_positions < 0",
+        "competences_critiques_disponibles": "skills_available < 0",
+        "ecart_effectif": "headcount_gap <> headcount_actual - headcount_planned",
+        "departs_volontaires": "voluntary_leavers > headcount_actual",
+        "taux_attrition": "attrition_rate < 0 OR attrition_rate > 1",
+        "tension_recrutement": "recruitment_tension < 0 OR recruitment_tension > 1",
+        "couverture_competences_critiques": "skill_coverage < 0 OR skill_coverage > 1",
+        "indicateur_risque_collectif": "collective_risk < 0 OR collective_risk > 1",
+        "role_critique": "critical_role_flag NOT IN (0, 1)",
+    }
+
+    def text(v: str) -> str:
+        return "'" + v.replace("'", "''") + "'"
+
+    return " UNION ALL ".join(
+        f"SELECT {text(d.export_name)} AS column_name, {text(d.rule)} AS rule, {text(d.definition)} AS definition, "
+        f"{text(d.unit)} AS unit, {text(OWNER)} AS owner, {text(d.caveat)} AS caveat, "
+        f"count(*) FILTER (WHERE {rules[d.export_name]}) AS violations FROM gold"
+        for d in DICTIONARY
+    )
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL of one query, or None when SQL cannot state its result."""
     if name in STANDALONE:
         return STANDALONE[name]
     if name in STANDALONE_QUALITY:
         return STANDALONE_QUALITY[name]
+    if name == "data_dictionary_check":
+        return GOLD_VIEWS + _dictionary_sql()
     if name == "quality_summary":
         return GOLD_VIEWS + (
             "SELECT avg(quality_score) AS mean_quality_score, CAST(sum(missing_values) AS BIGINT) AS total_missing, "
@@ -636,5 +670,8 @@ def reference_sql(name: str) -> str | None:
 
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL for every query that has one."""
-    names = list(QUERIES) + list(STANDALONE) + list(STANDALONE_QUALITY) + ["quality_summary"]
+    names = (
+        list(QUERIES) + list(STANDALONE) + list(STANDALONE_QUALITY)
+        + ["quality_summary", "data_dictionary_check"]
+    )
     return {n: reference_sql(n) for n in names}
