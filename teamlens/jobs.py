@@ -533,3 +533,8 @@ def team_attrition_streaks(spark: SparkSession, source_dir: str, threshold: floa
 def recruitment_lead_time_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """True openings, days to fill and acceptance per site and job family over all months."""
     return kpis.recruitment_lead_time(_build(spark, source_dir).recruitment)
+
+
+def team_skill_coverage_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and reported month, skill coverage and its change since the previous report."""
+    return kpis.team_skill_coverage_change(_build(spark, source_dir).skill_summary)

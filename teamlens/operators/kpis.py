@@ -590,3 +590,22 @@ def recruitment_lead_time(recruitment: DataFrame) -> DataFrame:
         F.avg("offer_acceptance_rate").alias("offer_acceptance_rate"),
         F.count(F.lit(1)).alias("months_reported"),
     )
+
+
+def team_skill_coverage_change(skill_summary: DataFrame) -> DataFrame:
+    """Per team and month with a skill report: coverage, the previous report's coverage and the change.
+
+    The previous report is the team's latest earlier month present (not
+    necessarily the calendar month before). The window runs per team over
+    one row per reported month.
+    """
+    by_team = Window.partitionBy("team_id").orderBy("month")
+    return skill_summary.select(
+        "team_id",
+        "month",
+        "skills_required",
+        "skills_available",
+        "skill_coverage",
+        F.lag("month").over(by_team).alias("previous_month"),
+        F.lag("skill_coverage").over(by_team).alias("previous_coverage"),
+    ).withColumn("coverage_change", F.col("skill_coverage") - F.col("previous_coverage"))

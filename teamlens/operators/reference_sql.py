@@ -410,6 +410,12 @@ QUERIES: dict[str, str] = {
         "coalesce(sum(headcount_actual), 0.0) AS headcount_actual, coalesce(sum(headcount_planned), 0.0) AS headcount_planned, coalesce(sum(headcount_gap), 0.0) AS headcount_gap, coalesce(sum(voluntary_leavers), 0.0) AS voluntary_leavers, sum(voluntary_leavers) / greatest(coalesce(sum(headcount_actual), 0.0), 1.0) AS attrition, avg(coalesce(recruitment_tension, 0.0)) AS recruitment_tension FROM gold GROUP BY site, month) WHERE period <= 2) "
         "ON headcount_actual, headcount_planned, headcount_gap, attrition, voluntary_leavers, recruitment_tension INTO NAME kpi VALUE value) GROUP BY site, kpi)"
     ),
+    "team_skill_coverage_change": (
+        "SELECT team_id, month, skills_required, skills_available, skill_coverage, "
+        "lag(month) OVER (PARTITION BY team_id ORDER BY month) AS previous_month, "
+        "lag(skill_coverage) OVER (PARTITION BY team_id ORDER BY month) AS previous_coverage, "
+        "skill_coverage - lag(skill_coverage) OVER (PARTITION BY team_id ORDER BY month) AS coverage_change FROM s"
+    ),
     "site_understaffing_trend": (
         "SELECT site, month, headcount_actual, headcount_planned, headcount_actual - headcount_planned AS headcount_gap, "
         "(headcount_actual - headcount_planned) / nullif(headcount_planned, 0) AS gap_share, "
