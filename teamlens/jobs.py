@@ -485,19 +485,20 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_stream_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None,
-    checkpoint_dir: str | None = None,
+    stream_dir: str | None = None,
 ) -> DataFrame:
     """Run the gold maintenance stream over every report file available, then read gold.
 
-    ``source_dir`` is the landing folder of the report feeds. A new
-    ``checkpoint_dir`` (the default) processes the feeds from the start; passing
-    the folder of an earlier run resumes it.
+    ``source_dir`` is the landing folder of the report feeds. ``stream_dir``
+    holds the stream's checkpoint and its published gold; a new folder (the
+    default) processes the feeds from the start, and passing the folder of an
+    earlier run resumes it.
     """
-    run = new_run_id()
-    root = f"{output_root(spark, output_dir)}/gold_stream"
-    checkpoint = checkpoint_dir or f"{root}/checkpoints/{run}"
-    gold_dir = f"{root}/gold/{run}"
-    query = gold_refresh.start_gold_stream(spark, source_dir, source_dir, gold_dir, checkpoint)
+    folder = stream_dir or f"{output_root(spark, output_dir)}/gold_stream/{new_run_id()}"
+    gold_dir = f"{folder}/gold"
+    query = gold_refresh.start_gold_stream(
+        spark, source_dir, source_dir, gold_dir, f"{folder}/checkpoint"
+    )
     query.awaitTermination()
     schema = _gold(spark, source_dir).schema
     return gold_refresh.read_stream_gold(spark, gold_dir, schema).select(*GOLD_COLUMNS)
@@ -505,14 +506,16 @@ def gold_stream_refresh(
 
 def quality_stream_monitor(
     spark: SparkSession, source_dir: str, output_dir: str | None = None,
-    checkpoint_dir: str | None = None,
+    stream_dir: str | None = None,
 ) -> DataFrame:
-    """Run the quality monitor streams over every report file available, then read the report."""
-    run = new_run_id()
-    root = f"{output_root(spark, output_dir)}/quality_stream"
-    checkpoint = checkpoint_dir or f"{root}/checkpoints/{run}"
-    out = f"{root}/outputs/{run}"
-    for query in quality_monitor.start_quality_streams(spark, source_dir, out, checkpoint):
+    """Run the quality monitor streams over every report file available, then read the report.
+
+    ``stream_dir`` holds the checkpoints and outputs; pass an earlier run's
+    folder to resume it.
+    """
+    folder = stream_dir or f"{output_root(spark, output_dir)}/quality_stream/{new_run_id()}"
+    out = f"{folder}/outputs"
+    for query in quality_monitor.start_quality_streams(spark, source_dir, out, f"{folder}/checkpoints"):
         query.awaitTermination()
     return quality_monitor.monitored_report(spark, out, source_dir)
 

@@ -76,3 +76,11 @@ def test_stream_jobs_on_a_source_folder(spark, data_dir, scratch):
     assert _rounded(got).exceptAll(_rounded(expected)).count() == 0
     report = jobs.quality_stream_monitor(spark, folder, scratch)
     assert report.exceptAll(jobs.data_quality_report(spark, folder)).count() == 0
+
+
+def test_stream_job_resumes_from_its_folder(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    stream_dir = f"{scratch}/stream"
+    first = jobs.gold_stream_refresh(spark, folder, stream_dir=stream_dir).count()
+    again = jobs.gold_stream_refresh(spark, folder, stream_dir=stream_dir)
+    assert again.count() == first == jobs.gold_table(spark, folder).count()
