@@ -28,9 +28,14 @@ def number(v):
     return float(t) if NUMBER.fullmatch(t) else None
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def raw(data_dir):
-    return {t: pd.read_parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in TABLES}
+def raw(folder):
+    return {t: pd.read_parquet(f"{folder}/{t}.parquet") for t in TABLES}
 
 
 def _anomalies(table: str, df: pd.DataFrame) -> int:
@@ -51,8 +56,8 @@ def _anomalies(table: str, df: pd.DataFrame) -> int:
     return 0
 
 
-def test_quality_report_matches_brute_force(spark, data_dir, raw):
-    got = {r.source_table: r for r in jobs.data_quality_report(spark, f"{data_dir}/sf0.001").collect()}
+def test_quality_report_matches_brute_force(spark, folder, raw):
+    got = {r.source_table: r for r in jobs.data_quality_report(spark, folder).collect()}
     for table, df in raw.items():
         cells = [[None if missing(v) else str(v) for v in row]
                  for row in df.astype(object).itertuples(index=False)]
@@ -65,8 +70,8 @@ def test_quality_report_matches_brute_force(spark, data_dir, raw):
         assert r.anomalies == _anomalies(table, df)
 
 
-def test_duplicate_summary_matches_brute_force(spark, data_dir, raw):
-    got = {r.source_table: r for r in jobs.duplicate_rows_summary(spark, f"{data_dir}/sf0.001").collect()}
+def test_duplicate_summary_matches_brute_force(spark, folder, raw):
+    got = {r.source_table: r for r in jobs.duplicate_rows_summary(spark, folder).collect()}
     for table, df in raw.items():
         rows = [tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in row)
                 for row in df.astype(object).itertuples(index=False)]
@@ -87,8 +92,8 @@ def test_duplicate_summary_matches_brute_force(spark, data_dir, raw):
             assert r.resent_groups == 0
 
 
-def test_column_profile_matches_brute_force(spark, data_dir, raw):
-    got = {(r.source_table, r.column_name): r for r in jobs.column_profile(spark, f"{data_dir}/sf0.001").collect()}
+def test_column_profile_matches_brute_force(spark, folder, raw):
+    got = {(r.source_table, r.column_name): r for r in jobs.column_profile(spark, folder).collect()}
     numeric = {"headcount_actual", "headcount_planned", "voluntary_leavers", "engagement_score_avg",
                "training_hours_avg", "absenteeism_rate", "critical_skill_coverage_rate",
                "required_people_count", "available_people_count", "open_positions",
