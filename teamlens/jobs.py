@@ -102,10 +102,12 @@ def build_gold_table(spark: SparkSession, source_dir: str, output_dir: str | Non
 
     Returns the stored table as read back.
     """
-    gold = _gold(spark, source_dir)
+    build = _build(spark, source_dir)
+    gold = build.gold
     base = f"{output_root(spark, output_dir)}/gold_table"
     run = new_run_id()
-    published.publish(dictionary.document_gold(gold), base, run, partition_by=("month",))
+    with build.shared_consolidations():
+        published.publish(dictionary.document_gold(gold), base, run, partition_by=("month",))
     return published.read_published(spark, base, gold.schema, run_id=run).select(
         *gold_ops.GOLD_COLUMNS
     )
@@ -125,7 +127,9 @@ def export_gold_table(spark: SparkSession, source_dir: str, output_dir: str | No
     """Publish gold under its export names as a sorted CSV folder; return what was written."""
     base = f"{output_root(spark, output_dir)}/gold_export"
     run = new_run_id()
-    published.write_export(_gold(spark, source_dir), base, run)
+    build = _build(spark, source_dir)
+    with build.shared_consolidations():
+        published.write_export(build.gold, base, run)
     return published.read_published_gold(spark, base, run_id=run).orderBy(*published.EXPORT_ORDER)
 
 
@@ -136,7 +140,9 @@ def reload_published_gold(spark: SparkSession, source_dir: str, output_dir: str
     the reload always reflects the given sources.
     """
     base = f"{output_root(spark, output_dir)}/gold_export_for_reload"
-    published.write_export(_gold(spark, source_dir), base, new_run_id())
+    build = _build(spark, source_dir)
+    with build.shared_consolidations():
+        published.write_export(build.gold, base, new_run_id())
     return published.read_published_gold(spark, base)
 
 

@@ -18,6 +18,7 @@ bounded by the number of recruitment groups, not by report rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -315,6 +316,23 @@ class GoldBuild:
             self.team_month, self.skill_summary, self.recruitment, self.roles, self.medians
         )
 
+    @contextmanager
+    def shared_consolidations(self):
+        """Cache the team and recruitment consolidations while all-month gold is written.
+
+        Gold reads both twice (the joins and the median weights). For a job
+        that materialises gold over every month, caching them for the length
+        of the write means the report rows are scanned and parsed once; the
+        cache is released when the block ends. Queries on one month do not use
+        this, so their month filter still reaches the scan.
+        """
+        cached = [self.team_month.persist(), self.recruitment.persist()]
+        try:
+            yield self
+        finally:
+            for df in cached:
+                df.unpersist()
+
 
 def risk_components(gold: DataFrame) -> DataFrame:
     """Each gold row's collective risk split into its six weighted terms."""
