@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from teamlens.llm.common import ASCII_SPACE, MIX, MIX2, bytes_where, chunks, laid_out, materialize, utf8, word_hashes
 
 ORDERS = 6
-TABLE_BITS = 20
+TABLE_BITS = 21
 BLOCK_BITS = 16
 TABLE_TASKS = 8
 FILL_ROWS = 1 << 20
@@ -41,7 +41,7 @@ SAMPLE_MAX_BYTES = 1 << 15
 FREQUENT = 1 << 18
 SMOOTHING = 0.1
 STEP = 64
-RATE = 0.002
+RATE = 0.0007
 BINS = 24
 WORD, STRING = 0, 1
 WORD_BYTE = bytes_where(lambda b: b not in ASCII_SPACE.encode())
