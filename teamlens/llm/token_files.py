@@ -18,10 +18,10 @@ Files go through ``pyarrow.fs``, so the folder may be a shared mount, HDFS or an
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +34,20 @@ from teamlens.llm.common import chunks
 from teamlens.session import new_run_id, output_root
 
 END_ID = 0
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_500_000
+RUN_PIECES = 256
 PART_BYTES = 32 << 20
-UNSAFE_SPACE = re.compile(r"\s (?:\s|\Z)")
 MANIFEST = "part int, name string, width int, n_docs long, n_without_id long, n_tokens long"
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_path: str) -> tuple[Callable[[list[str]], list[bytes]], type]:
     """A function from texts to their ids as bytes, and the ids' integer type.
 
     A byte-level tokenizer never joins text across a single space that stands before
     a word, so texts are cut there and the ids of each piece are kept for the next
-    time it occurs. Texts with longer runs of white space are encoded whole.
+    time it occurs. Where a space stands before other white space or the end, the
+    tokenizer may join them; such texts are encoded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -54,23 +56,44 @@ def encoder(tokenizer_path: str) -> tuple[Callable[[list[str]], list[bytes]], ty
     width = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     known: dict[str, bytes] = {}
 
-    def plain(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        sizes[number] = len(token)
+
+    def plain(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, width) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(pieces: set[str]) -> None:
+        """Encode new pieces in runs; a token's size in bytes tells to which piece it belongs."""
+        new = [piece for piece in pieces if piece not in known]
+        if len(known) + len(new) > CACHED_PIECES:
+            known.clear()
+            new = list(pieces)
+        joining = {piece for piece in new if piece[:1] == " " and (piece == " " or piece[1].isspace())}
+        known.update(dict.fromkeys(joining))
+        new = [piece for piece in new if piece not in joining]
+        inner = [piece for piece in new if piece[:1] == " "]
+        runs = [inner[i : i + RUN_PIECES] for i in range(0, len(inner), RUN_PIECES)]
+        for run, ids in zip(runs, plain(["".join(run) for run in runs]), strict=True):
+            ends = np.cumsum([len(piece.encode()) for piece in run])
+            cuts = np.searchsorted(np.cumsum(sizes[ids]), ends, "right") * ids.itemsize
+            data, start = ids.tobytes(), 0
+            for piece, cut in zip(run, cuts.tolist(), strict=True):
+                known[piece] = data[start:cut]
+                start = cut
+        first = [piece for piece in new if piece[:1] != " "]
+        known.update(zip(first, (ids.tobytes() for ids in plain(first)), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
         out = []
         for text in texts:
-            if UNSAFE_SPACE.search(text):
-                out += plain([text])
-                continue
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + piece for piece in rest]]
-            if new := [piece for piece in set(pieces) if piece not in known]:
-                if len(known) + len(new) > CACHED_PIECES:
-                    known.clear()
-                    new = list(set(pieces))
-                known.update(zip(new, plain(new), strict=True))
-            out.append(b"".join([known[piece] for piece in pieces]))
+            pieces = text.replace(" ", "\0 ").split("\0")
+            try:
+                ids = [known[piece] for piece in pieces]
+            except KeyError:
+                learn(set(pieces))
+                ids = [known[piece] for piece in pieces]
+            out.append(plain([text])[0].tobytes() if None in ids or "\0" in text else b"".join(ids))
         return out
 
     return encode, width
