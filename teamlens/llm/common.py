@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from teamlens.session import new_run_id, output_root
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX2 = np.uint64(0xBF58476D1CE4E5B9)

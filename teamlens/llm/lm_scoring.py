@@ -36,7 +36,7 @@ TABLE_BITS = 21
 BLOCK_BITS = 16
 TABLE_TASKS = 8
 FILL_ROWS = 1 << 20
-SAMPLE_DOCS = 200
+SAMPLE_DOCS = 100
 SAMPLE_MAX_BYTES = 1 << 15
 FREQUENT = 1 << 18
 SMOOTHING = 0.1
@@ -73,11 +73,14 @@ def slots(strings: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 def count_tables(strings: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Counts of zeros and ones per order and slot: (ORDERS, 2**TABLE_BITS, 2)."""
-    tables = np.zeros((ORDERS, 2 << TABLE_BITS), dtype=np.float32)
-    for order in range(ORDERS):
-        for slot, bit in slots(strings, order):
-            tables[order] += np.bincount(slot * 2 + bit, times, 2 << TABLE_BITS).astype(np.float32)
-    return tables.reshape(ORDERS, -1, 2)
+    return np.stack([count_table(strings, times, order) for order in range(ORDERS)])
+
+
+def count_table(strings: np.ndarray, times: np.ndarray, order: int) -> np.ndarray:
+    table = np.zeros(2 << TABLE_BITS, dtype=np.float32)
+    for slot, bit in slots(strings, order):
+        table += np.bincount(slot * 2 + bit, times, 2 << TABLE_BITS)
+    return table.reshape(-1, 2)
 
 
 def stretched(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -93,7 +96,7 @@ class MixingModel:
     """The bit predictors with their gated weights and the last, refining stage."""
 
     def __init__(self, counts: np.ndarray, sample: list[bytes]):
-        self.tables = stretched(counts[..., 0], counts[..., 1])
+        self.tables = np.stack([stretched(of_order[:, 0], of_order[:, 1]) for of_order in counts])
         self.weights = np.full((8, ORDERS + 1, ORDERS), 0.3)
         grid = squash((np.arange(BINS) - (BINS - 1) / 2) / 1.5)
         self.refined = np.tile(grid, (8, 1))
@@ -112,14 +115,15 @@ class MixingModel:
         return np.clip(np.rint(x * 1.5 + (BINS - 1) / 2), 0, BINS - 1).astype(np.int64)
 
     def _learn(self, counts: np.ndarray, strings: np.ndarray) -> None:
-        own = count_tables(strings, np.ones(len(strings)))
+        once = np.ones(len(strings))
         inputs = np.empty((8, len(strings), ORDERS), np.float32)
         bits = np.empty((8, len(strings)), np.int64)
         for order in range(ORDERS):
-            left = counts[order] - own[order]
+            own = count_table(strings, once, order)
             for i, (slot, bit) in enumerate(slots(strings, order)):
-                inputs[i, :, order], bits[i] = stretched(left[slot, 0], left[slot, 1]), bit
-        gates = (inputs != 0).sum(axis=2)
+                left = counts[order][slot] - own[slot]
+                inputs[i, :, order], bits[i] = stretched(left[:, 0], left[:, 1]), bit
+        gates = (inputs != 0).sum(axis=2, dtype=np.int8)
         rows = np.arange(8)[:, None]
         for start in range(0, len(strings), STEP):
             now = slice(start, start + STEP)
@@ -178,7 +182,9 @@ def train(docs: DataFrame, statistics: DataFrame, id_column: str = "doc_id") ->
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((ORDERS, 1 << TABLE_BITS, 2), dtype=np.float32)
         for batch in gathered(batches, FILL_ROWS):
-            tables += count_tables(batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy())
+            strings, times = batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy()
+            for order in range(ORDERS):
+                tables[order] += count_table(strings, times, order)
         cut = tables.reshape(-1, 2 << BLOCK_BITS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(cut)), pa.int32()), pa.array([row.tobytes() for row in cut], pa.binary())], ["block", "counts"]
@@ -190,9 +196,9 @@ def train(docs: DataFrame, statistics: DataFrame, id_column: str = "doc_id") ->
 
     schema = "block int, counts binary"
     strings = statistics.filter(F.col("kind") == STRING).select("key", "n").coalesce(TABLE_TASKS)
-    blocks = strings.mapInArrow(fill, schema).groupBy("block").applyInPandas(add_up, schema).collect()
+    blocks = strings.mapInArrow(fill, schema).groupBy("block").applyInPandas(add_up, schema)
     counts = np.zeros((ORDERS << TABLE_BITS >> BLOCK_BITS, 2 << BLOCK_BITS), dtype=np.float32)
-    for row in blocks:
+    for row in materialize(blocks, "language-tables").toLocalIterator():
         counts[row["block"]] = np.frombuffer(row["counts"], np.float32)
     short = docs.filter(F.octet_length("text") <= SAMPLE_MAX_BYTES)
     sample = short.orderBy(F.xxhash64(id_column), id_column).limit(SAMPLE_DOCS).select(utf8().alias("text")).collect()
