@@ -24,7 +24,7 @@ from teamlens.llm.common import MIX, bytes_where, chunks, laid_out, mixed, utf8,
 
 K = 3
 MERGE_WITHIN = 3
-MIN_COVERED = 0.6
+MIN_COVERED = 0.75
 BROADCAST_RUNS = 100_000
 WORD_BYTE = bytes_where(lambda b: b > 0x7F or chr(b).isalnum())
 

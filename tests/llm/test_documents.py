@@ -221,7 +221,7 @@ def test_license_places(docs):
 def test_license_notice_with_an_inserted_word(spark):
     text = "You may not use this file except in strict compliance with the License"
     found = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
-    assert (found["n_base"], found["labels"]) == (0, "apache-2") and 0.6 <= found["score"] < 1
+    assert (found["n_base"], found["labels"]) == (0, "apache-2") and 0.75 <= found["score"] < 1
 
 
 def test_word_model_equals_brute_force_and_mixing_model_learns(spark, docs):
