@@ -94,7 +94,8 @@ def parse_month(c: Column | str) -> Column:
 def parse_team_id(c: Column | str) -> Column:
     """Parse an integer id; ``'123.0'`` gives 123, ``'3.7'`` and junk give null."""
     n = parse_number(c)
-    return F.when((n % 1) == 0, n.try_cast("bigint"))
+    whole = F.regexp_extract(strip_whitespace(c), r"^([+-]?[0-9]+)(\.0*)?$", 1)
+    return F.when(whole != "", whole.try_cast("bigint")).when((n % 1) == 0, n.try_cast("bigint"))
 
 
 def normalize_label(c: Column | str, missing: str = UNKNOWN_LABEL) -> Column:

@@ -13,6 +13,8 @@ them; the consolidation logic lives once in ``GoldBuild``.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def _gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).gold
 
 
+def _stored(result: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Store ``result`` as the newest version of the named table and read it back."""
+    base, run = f"{output_root(result.sparkSession, output_dir)}/{name}", new_run_id()
+    published.publish(result, base, run)
+    return published.read_published(result.sparkSession, base, result.schema, run_id=run)
+
+
 # Cleaning and consolidation ---------------------------------------------------
 
 
@@ -123,9 +132,14 @@ def risk_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_ops.risk_components(_gold(spark, source_dir))
 
 
+def _export_folder(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
+    """Where the exports of one source folder are kept."""
+    return f"{output_root(spark, output_dir)}/gold_export/{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+
+
 def export_gold_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish gold under its export names as a sorted CSV folder; return what was written."""
-    base = f"{output_root(spark, output_dir)}/gold_export"
+    base = _export_folder(spark, source_dir, output_dir)
     run = new_run_id()
     build = _build(spark, source_dir)
     with build.shared_consolidations():
@@ -136,13 +150,12 @@ def export_gold_table(spark: SparkSession, source_dir: str, output_dir: str | No
 def reload_published_gold(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the latest published gold export back with its declared schema.
 
-    Publishes an export first when none exists yet under the output folder, so
-    the reload always reflects the given sources.
+    This is the export that ``export_gold_table`` wrote for the same sources; it is
+    made first if there is none yet.
     """
-    base = f"{output_root(spark, output_dir)}/gold_export_for_reload"
-    build = _build(spark, source_dir)
-    with build.shared_consolidations():
-        published.write_export(build.gold, base, new_run_id())
+    base = _export_folder(spark, source_dir, output_dir)
+    if not published.has_commit(spark, base):
+        export_gold_table(spark, source_dir, output_dir)
     return published.read_published_gold(spark, base)
 
 
@@ -227,14 +240,15 @@ def first_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 # Dashboard figures ------------------------------------------------------------
 
 
-def executive_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row of latest-month totals."""
-    return kpis.executive_snapshot(_gold(spark, source_dir))
+def executive_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row of latest-month totals; replaces the stored executive table."""
+    return _stored(kpis.executive_snapshot(_gold(spark, source_dir)), "executive", output_dir)
 
 
-def site_job_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest-month staffing and risk per site and job family, riskiest first."""
-    return kpis.site_job_snapshot(_gold(spark, source_dir))
+def site_job_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Latest-month staffing and risk per site and job family, riskiest first; replaces the stored table."""
+    snapshot = kpis.site_job_snapshot(_gold(spark, source_dir))
+    return _stored(snapshot, "site_job_analytics", output_dir).orderBy(*kpis.risk_order("site", "job_family"))
 
 
 def top_site_jobs_latest(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
@@ -401,22 +415,13 @@ def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def leavers_model_comparison(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold-out comparison of the three leavers models; stores the results table."""
-    results = _models(spark, source_dir).comparison()
-    base = f"{output_root(spark, output_dir)}/model_results"
-    run = new_run_id()
-    published.publish(results, base, run)
-    return published.read_published(spark, base, results.schema, run_id=run)
+    return _stored(_models(spark, source_dir).comparison(), "model_results", output_dir)
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per hold-out row, actual leavers and every model's prediction; stores the table."""
     preds = _models(spark, source_dir).holdout_predictions()
-    base = f"{output_root(spark, output_dir)}/holdout_predictions"
-    run = new_run_id()
-    published.publish(preds, base, run)
-    return published.read_published(spark, base, preds.schema, run_id=run).orderBy(
-        "month", "site", "job_family"
-    )
+    return _stored(preds, "holdout_predictions", output_dir).orderBy("month", "site", "job_family")
 
 
 def mean_baseline_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def ratio_attrition() -> Column:
     )
 
 
-def _risk_order(*ties: str) -> list[Column]:
+def risk_order(*ties: str) -> list[Column]:
     return [F.col("collective_risk").desc_nulls_last(), *(F.col(t).asc() for t in ties)]
 
 
@@ -110,7 +110,7 @@ def site_job_snapshot(gold: DataFrame) -> DataFrame:
             _sum("voluntary_leavers"),
             _sum("open_positions"),
         )
-        .orderBy(*_risk_order("site", "job_family"))
+        .orderBy(*risk_order("site", "job_family"))
     )
 
 
@@ -433,7 +433,7 @@ def site_job_history(gold: DataFrame) -> DataFrame:
             _mean("collective_risk"),
         )
         .withColumn("headcount_gap", F.col("headcount_actual") - F.col("headcount_planned"))
-        .orderBy(*_risk_order("site", "job_family"))
+        .orderBy(*risk_order("site", "job_family"))
     )
 
 
@@ -459,7 +459,7 @@ def top_teams_by_risk(gold: DataFrame, site: str | None = ALL_SITES, k: int = 12
     return (
         latest.groupBy("team_id")
         .agg(_mean("collective_risk"))
-        .orderBy(*_risk_order("team_id"))
+        .orderBy(*risk_order("team_id"))
         .limit(k)
     )
 
@@ -467,7 +467,7 @@ def top_teams_by_risk(gold: DataFrame, site: str | None = ALL_SITES, k: int = 12
 def top_risk_rows(gold: DataFrame, site: str | None = ALL_SITES, k: int = 12) -> DataFrame:
     """The ``k`` latest-month gold rows with the highest risk; a team may repeat."""
     latest = latest_period_rows(gold, site, "view")
-    return latest.orderBy(*_risk_order("site", "job_family", "team_id")).limit(k)
+    return latest.orderBy(*risk_order("site", "job_family", "team_id")).limit(k)
 
 
 def site_values(gold: DataFrame) -> DataFrame:
@@ -491,6 +491,11 @@ def skill_deficit_by_skill(clean_skills: DataFrame, gold: DataFrame) -> DataFram
     )
 
 
+def _calendar_month() -> Column:
+    """First day of the row's month: mid-month report dates count to their month."""
+    return F.trunc("month", "month").alias("month")
+
+
 def site_understaffing_trend(gold: DataFrame, window: int = 3) -> DataFrame:
     """Per site and month, the headcount gap as a share of plan and its rolling mean.
 
@@ -499,7 +504,7 @@ def site_understaffing_trend(gold: DataFrame, window: int = 3) -> DataFrame:
     last ``window`` months present. The window runs over one row per site and
     month, never over report rows.
     """
-    monthly = gold.groupBy("site", "month").agg(
+    monthly = gold.groupBy("site", _calendar_month()).agg(
         _sum("headcount_actual"), _sum("headcount_planned")
     )
     share = F.try_divide(
@@ -588,7 +593,7 @@ def recruitment_lead_time(recruitment: DataFrame) -> DataFrame:
         _sum("open_positions"),
         F.avg("time_to_fill_days").alias("time_to_fill_days"),
         F.avg("offer_acceptance_rate").alias("offer_acceptance_rate"),
-        F.count(F.lit(1)).alias("months_reported"),
+        F.count_distinct(_calendar_month()).alias("months_reported"),
     )
 
 
@@ -600,7 +605,11 @@ def team_skill_coverage_change(skill_summary: DataFrame) -> DataFrame:
     one row per reported month.
     """
     by_team = Window.partitionBy("team_id").orderBy("month")
-    return skill_summary.select(
+    monthly = skill_summary.groupBy("team_id", _calendar_month()).agg(
+        F.sum("skills_required").alias("skills_required"), F.sum("skills_available").alias("skills_available")
+    )
+    coverage = skill_coverage_expr(F.col("skills_available"), F.col("skills_required"))
+    return monthly.withColumn("skill_coverage", coverage).select(
         "team_id",
         "month",
         "skills_required",

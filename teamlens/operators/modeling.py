@@ -12,14 +12,22 @@ rows" (metrics, hold-out predictions, per-month totals) selects the same rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -61,10 +69,10 @@ SEED = 42
 TEST_SHARE = 0.25
 FOREST_TREES = 160
 FOREST_DEPTH = 8
-# Bounds of the memory per task for the forest's split statistics. More
-# memory lets one pass over the data grow more nodes; the budget is sized from
-# the heap so that every concurrent task fits (see ``forest_stats_mb``).
-FOREST_STATS_MB = (16, 512)
+# Parts into which training rows are split; the forest samples within each part.
+TRAINING_PARTITIONS = 16
+# Memory per task for the forest's split statistics: more lets one pass grow more nodes.
+FOREST_MEMORY_MB = 256
 
 
 def feature_table(gold: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def _category_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_pipeline() -> Pipeline:
+def feature_pipeline(training_rows: int) -> Pipeline:
     """One-hot categories over training values (unseen gives zeros), standardised numerics."""
     indexers = [
         StringIndexer(inputCol=f"{c}_category", outputCol=f"{c}_index", handleInvalid="keep",
@@ -110,39 +118,17 @@ def feature_pipeline() -> Pipeline:
         dropLast=True,
     )
     numeric = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="numeric_raw")
-    scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled",
+    scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric_sample_scaled",
                             withMean=True, withStd=True)
+    # Spark divides by the sample deviation; this turns it into the population deviation.
+    ratio = math.sqrt(training_rows / (training_rows - 1)) if training_rows > 1 else 1.0
+    population = ElementwiseProduct(scalingVec=Vectors.dense([ratio] * len(NUMERIC_FEATURES)),
+                                    inputCol="numeric_sample_scaled", outputCol="numeric_scaled")
     assemble = VectorAssembler(
         inputCols=[f"{c}_onehot" for c in CATEGORIES] + ["numeric_scaled"],
         outputCol="features",
     )
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, assemble])
-
-
-def _size_mb(text: str | None, default_mb: int) -> int:
-    if not text:
-        return default_mb
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text[-1] == "b":
-        text = text[:-1]
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def forest_stats_mb(spark) -> int:
-    """Split-statistics memory per task: a quarter of the heap share of one task.
-
-    Uses the executor heap and cores on a cluster, the driver heap and local
-    cores in local mode; bounded to ``FOREST_STATS_MB``.
-    """
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = _size_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", None), 1024)
-    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    low, high = FOREST_STATS_MB
-    return max(low, min(high, heap // (4 * max(cores, 1))))
+    return Pipeline(stages=[*indexers, encoder, numeric, scaler, population, assemble])
 
 
 def _floor0(c: Column) -> Column:
@@ -259,15 +245,20 @@ class LeastSquaresModel:
 class LeaversModels:
     """The split, fitted candidates and their predictions for one gold table.
 
-    Properties are computed on first use. The feature rows are checkpointed
+    The forest draws its samples per partition, so ``partitions`` is a setting and
+    not taken from the cluster: results don't depend on its cores. ``forest_memory_mb``
+    bounds the split statistics of one pass. Properties are computed on first use. The feature rows are checkpointed
     once to the shared checkpoint folder; every fit and report reads them from
     there.
     """
 
-    def __init__(self, gold: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE):
+    def __init__(self, gold: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE,
+                 partitions: int = TRAINING_PARTITIONS, forest_memory_mb: int = FOREST_MEMORY_MB):
         self.gold = gold
         self.seed = seed
         self.test_share = test_share
+        self.partitions = partitions
+        self.forest_memory_mb = forest_memory_mb
 
     @cached_property
     def features(self) -> DataFrame:
@@ -278,14 +269,10 @@ class LeaversModels:
         forest) is the same on every run; the checkpoint cuts the gold lineage
         so fits, scoring and metrics do not rebuild gold.
         """
-        spark = self.gold.sparkSession
-        shared_root(spark)
-        # One partition per core: the fits aggregate per partition, so more
-        # partitions only add per-task buffers.
-        parts = spark.sparkContext.defaultParallelism
+        shared_root(self.gold.sparkSession)
         order = [*FEATURE_KEY, "label", *NUMERIC_FEATURES]
         rows = with_split(feature_table(self.gold), self.seed, self.test_share)
-        laid_out = rows.repartition(parts, *FEATURE_KEY).sortWithinPartitions(*order)
+        laid_out = rows.repartition(self.partitions, *FEATURE_KEY).sortWithinPartitions(*order)
         # Persisted only while the checkpoint is written, so gold is computed
         # once; later reads come from the checkpoint files.
         staged = _category_columns(laid_out).persist()
@@ -299,7 +286,7 @@ class LeaversModels:
 
     @cached_property
     def prep(self) -> PipelineModel:
-        return feature_pipeline().fit(self.training)
+        return feature_pipeline(self.training.count()).fit(self.training)
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -323,7 +310,7 @@ class LeaversModels:
             featuresCol="features", labelCol="label", predictionCol="forest_raw",
             numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all",
             subsamplingRate=1.0, bootstrap=True, seed=self.seed,
-            maxMemoryInMB=forest_stats_mb(self.gold.sparkSession),
+            maxMemoryInMB=self.forest_memory_mb,
         ).fit(self._training_vectors)
 
     @cached_property
@@ -402,7 +389,7 @@ class LeaversModels:
             "forest_prediction",
             self._retained().alias("retained_prediction"),
             self.selected.alias("retained_model"),
-        ).orderBy("month", "site", "job_family")
+        )
 
     def model_predictions(self, model: str) -> DataFrame:
         """Every feature row with its split side and one model's floored prediction.

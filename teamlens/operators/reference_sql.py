@@ -414,15 +414,18 @@ QUERIES: dict[str, str] = {
         "SELECT team_id, month, skills_required, skills_available, skill_coverage, "
         "lag(month) OVER (PARTITION BY team_id ORDER BY month) AS previous_month, "
         "lag(skill_coverage) OVER (PARTITION BY team_id ORDER BY month) AS previous_coverage, "
-        "skill_coverage - lag(skill_coverage) OVER (PARTITION BY team_id ORDER BY month) AS coverage_change FROM s"
+        "skill_coverage - lag(skill_coverage) OVER (PARTITION BY team_id ORDER BY month) AS coverage_change FROM "
+        "(SELECT *, CASE WHEN skills_required > 0 THEN least(greatest(skills_available / skills_required, 0), 1) ELSE 1.0 END AS skill_coverage "
+        "FROM (SELECT team_id, CAST(date_trunc('month', month) AS DATE) AS month, sum(skills_required) AS skills_required, "
+        "sum(skills_available) AS skills_available FROM s GROUP BY ALL))"
     ),
     "site_understaffing_trend": (
         "SELECT site, month, headcount_actual, headcount_planned, headcount_actual - headcount_planned AS headcount_gap, "
         "(headcount_actual - headcount_planned) / nullif(headcount_planned, 0) AS gap_share, "
         "avg((headcount_actual - headcount_planned) / nullif(headcount_planned, 0)) OVER "
         "(PARTITION BY site ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_gap_share "
-        "FROM (SELECT site, month, coalesce(sum(headcount_actual), 0.0) AS headcount_actual, "
-        "coalesce(sum(headcount_planned), 0.0) AS headcount_planned FROM gold GROUP BY site, month)"
+        "FROM (SELECT site, CAST(date_trunc('month', month) AS DATE) AS month, coalesce(sum(headcount_actual), 0.0) AS headcount_actual, "
+        "coalesce(sum(headcount_planned), 0.0) AS headcount_planned FROM gold GROUP BY ALL)"
     ),
     "team_attrition_streaks": (
         "SELECT b.site, b.team_id, CAST(b.n AS BIGINT) AS longest_streak_months, "
@@ -444,7 +447,7 @@ QUERIES: dict[str, str] = {
     "recruitment_lead_time_by_site": (
         "SELECT site, job_family, coalesce(sum(open_positions), 0.0) AS open_positions, "
         "avg(time_to_fill_days) AS time_to_fill_days, avg(offer_acceptance_rate) AS offer_acceptance_rate, "
-        "count(*) AS months_reported FROM r GROUP BY site, job_family"
+        "count(DISTINCT date_trunc('month', month)) AS months_reported FROM r GROUP BY site, job_family"
     ),
     "first_close_restatement": (
         "SELECT month, "
@@ -538,7 +541,7 @@ def _anomaly_sql(table: str) -> str:
 
 
 def _quality_row_sql(table: str) -> str:
-    from teamlens.operators.quality import RULES_APPLIED
+    from teamlens.operators.quality import rules_applied
 
     cols = _RAW_COLUMNS[table]
     missing = " + ".join(
@@ -554,7 +557,7 @@ def _quality_row_sql(table: str) -> str:
         f"SELECT '{table}' AS source_table, rows AS row_count, CAST({n} AS BIGINT) AS column_count, "
         f"missing AS missing_values, rows - distinct_rows AS duplicate_rows, anomalies, "
         f"round_even(greatest(0.0, 100.0 - missing / greatest(rows * {n}, 1) * 50.0 - (rows - distinct_rows) * 0.2 "
-        f"- anomalies * 0.05), 2) AS quality_score, '{RULES_APPLIED}' AS rules_applied FROM ("
+        f"- anomalies * 0.05), 2) AS quality_score, '{rules_applied(table)}' AS rules_applied FROM ("
         f"SELECT count(*) AS rows, CAST(coalesce(sum({missing}), 0) AS BIGINT) AS missing, "
         f"CAST(count(DISTINCT {{{canon}}}) AS BIGINT) AS distinct_rows, "
         f"CAST(coalesce(sum({_anomaly_sql(table)}), 0) AS BIGINT) AS anomalies FROM {table})"

@@ -16,6 +16,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.teamlens.output.dir"
+STATE_PARTITIONS = 16
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,14 +39,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for durable job outputs.
 
-    Uses the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-    (or one set with ``setCheckpointDir``). When neither is set, a local
+    Uses the checkpoint folder the cluster names in ``spark.checkpoint.dir``, which
+    later sessions find again (or else one set with ``setCheckpointDir``). When neither is set, a local
     session (as in tests) gets a fresh folder registered as the checkpoint
     folder; a cluster session raises instead.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         try:
             root = spark.conf.get(CHECKPOINT_SETTING)
@@ -61,7 +64,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
-    """``output_dir`` when given, else a ``teamlens`` folder under the shared root."""
+    """``output_dir``, else the folder in ``spark.teamlens.output.dir``, else ``teamlens`` under the shared root."""
+    output_dir = output_dir or spark.conf.get(OUTPUT_SETTING, None)
     if output_dir:
         return output_dir.rstrip("/")
     return os.path.join(shared_root(spark), "teamlens")
@@ -73,19 +77,23 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def start_with_state_partitions(spark: SparkSession, partitions: int | None, start):
-    """Call ``start()`` (which starts a streaming query) with ``partitions`` state partitions.
+def start_with_state_partitions(spark: SparkSession, partitions: int, start):
+    """Call ``start()`` (which starts a streaming query) with ``partitions`` state partitions on disk.
 
-    A streaming query copies the session when it starts and records its
-    shuffle partition count in its checkpoint, so the count is set only around
-    ``start()`` and the caller's setting is restored at once. On a restart the
-    count recorded in the checkpoint wins.
+    A streaming query copies the session when it starts and records its shuffle
+    partition count and state store in its checkpoint, so both are set only
+    around ``start()`` and the caller's settings are restored at once. On a
+    restart the values recorded in the checkpoint win.
     """
-    key = "spark.sql.shuffle.partitions"
-    wanted = partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(wanted))
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    }
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import warnings
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -81,6 +82,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+class OutputUnreadable(RuntimeError):
+    """A published output is missing or can't be opened."""
+
+
 def export_gold(gold: DataFrame) -> DataFrame:
     """Gold under its export names, in publication column order, sorted by key."""
     return gold.select(*(F.col(c).alias(EXPORT_NAMES.get(c, c)) for c in GOLD_COLUMNS)).orderBy(
@@ -104,7 +109,20 @@ def publish(
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
 ) -> str:
-    """Write ``df`` as run ``run_id`` of the output at ``base`` and commit it.
+    """Write ``df`` as run ``run_id`` of the output at ``base`` and commit it; return the folder written."""
+    folder = write_run(df, base, run_id, fmt, partition_by)
+    commit(df.sparkSession, base, run_id, fmt)
+    return folder
+
+
+def write_run(
+    df: DataFrame,
+    base: str,
+    run_id: str,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+) -> str:
+    """Write ``df`` as run ``run_id`` of the output at ``base``, not yet visible to readers.
 
     Returns the folder written. Row order within the written files follows the
     DataFrame's order (a global sort writes range-ordered part files).
@@ -117,11 +135,14 @@ def publish(
         # adaptive execution splits large folders and merges small ones.
         df = df.hint("rebalance", *partition_by)
     _writer(df, fmt, partition_by).save(folder)
-    spark = df.sparkSession
+    return folder
+
+
+def commit(spark: SparkSession, base: str, run_id: str, fmt: str = "parquet") -> None:
+    """Record run ``run_id`` at ``base``: from now on readers see it."""
     spark.createDataFrame([(run_id, fmt)], "run_id string, format string").write.mode(
         "errorifexists"
     ).parquet(f"{base}/{COMMITS}/{RUN_COLUMN}={run_id}")
-    return folder
 
 
 def latest_committed_run(spark: SparkSession, base: str):
@@ -130,19 +151,31 @@ def latest_committed_run(spark: SparkSession, base: str):
     return commits.select(F.max(RUN_COLUMN)).scalar()
 
 
+def has_commit(spark: SparkSession, base: str) -> bool:
+    """Whether any run of the output at ``base`` was committed."""
+    try:
+        spark.read.schema("format string, run_id string").parquet(f"{base}/{COMMITS}")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_published(
     spark: SparkSession,
     base: str,
     schema: StructType,
     fmt: str = "parquet",
     run_id: str | None = None,
+    commits: str | None = None,
 ) -> DataFrame:
     """One committed run of an output, bound to ``schema`` by column name.
 
     Without ``run_id`` this is the newest committed run at the time the
     DataFrame is evaluated; pass the id returned by ``publish`` to pin a
-    version. A missing or unreadable output gives an empty table with
-    ``schema`` and a warning.
+    version. ``commits`` names the folder of the commit records if several
+    outputs share them. An output that can't be read raises ``OutputUnreadable``.
     """
     full = StructType(list(schema.fields) + [StructField(RUN_COLUMN, StringType(), True)])
     try:
@@ -150,16 +183,12 @@ def read_published(
         if fmt == "csv":
             reader = reader.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE")
         data = reader.format(fmt).load(base)
-        wanted = F.lit(run_id) if run_id else latest_committed_run(spark, base)
+        wanted = F.lit(run_id) if run_id else latest_committed_run(spark, commits or base)
         out = data.filter(F.col(RUN_COLUMN) == wanted).drop(RUN_COLUMN)
         out.schema  # resolve now so that a missing folder is reported here
         return out
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            warnings.warn(f"output at {base} is unreadable: {err}", stacklevel=2)
-        else:
-            warnings.warn(f"no published output at {base}", stacklevel=2)
-        return spark.createDataFrame([], schema)
+        raise OutputUnreadable(f"output at {base} can't be read: {err}") from err
 
 
 def read_committed_runs(spark: SparkSession, base: str, schema: StructType) -> DataFrame:

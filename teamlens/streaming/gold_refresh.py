@@ -39,7 +39,7 @@ from teamlens.operators.consolidation import (
     workforce_aggregates,
 )
 from teamlens.operators.gold import GOLD_COLUMNS, build_gold
-from teamlens.session import start_with_state_partitions
+from teamlens.session import STATE_PARTITIONS, start_with_state_partitions
 from teamlens.sources.published import publish, read_published
 from teamlens.sources.raw import (
     HEADCOUNT,
@@ -72,13 +72,16 @@ _GRAIN_TYPES = {"month": "date", "site": "string", "job_family": "string", "team
 def read_report_stream(
     spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream of one report feed: files named ``<table>*.parquet`` in ``landing_dir``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option(
-        "pathGlobFilter", f"{table}*.parquet"
-    )
+    """A file stream of one report feed: files or folders named ``<table>*.parquet`` in ``landing_dir``.
+
+    Raises if the feed has no file yet.
+    """
+    feed = f"{landing_dir.rstrip('/')}/{table}*.parquet"
+    spark.read.schema(RAW_SCHEMAS[table]).parquet(feed)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(feed)
 
 
 def _tagged(clean: DataFrame, source: str) -> DataFrame:
@@ -142,14 +145,14 @@ def start_gold_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the gold maintenance stream; returns the running query.
 
     ``checkpoint_dir`` holds the stream offsets and consolidation state; a
     restart with the same folder resumes without losing or double-counting
     rows. The role lookup is read as a static table from ``roles_dir``.
-    ``state_partitions`` (default: the cluster's cores) sets how the
+    ``state_partitions`` sets how the
     consolidation state is split; it is fixed when the checkpoint is created.
     """
     roles = clean_job_roles(read_raw(spark, roles_dir, ROLES))

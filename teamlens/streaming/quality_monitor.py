@@ -28,14 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from teamlens.operators.quality import (
-    RULES_APPLIED,
     canonical_row,
     quality_score,
     row_anomalies,
     row_missing,
+    rules_applied,
     source_quality,
 )
-from teamlens.session import start_with_state_partitions
+from teamlens.session import STATE_PARTITIONS, start_with_state_partitions
 from teamlens.sources.published import RUN_COLUMN, publish, read_committed_runs, read_published
 from teamlens.sources.raw import RAW_SCHEMAS, REPORT_TABLES, ROLES, read_raw
 from teamlens.streaming.gold_refresh import read_report_stream
@@ -63,7 +63,7 @@ def _per_row(spark: SparkSession, landing_dir: str, max_files_per_trigger=None)
                 F.lit(table).alias("source_table"),
                 row_missing(raw).alias("missing"),
                 row_anomalies(table).alias("anomalies"),
-                canonical_row(raw).alias("row"),
+                F.sha2(F.to_json(canonical_row(raw)), 256).alias("row"),
             )
         )
     out = parts[0]
@@ -102,11 +102,11 @@ def start_quality_streams(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> list[StreamingQuery]:
     """Start the two monitor streams; returns the running queries.
 
-    ``state_partitions`` (default: the cluster's cores) sets how the state of
+    ``state_partitions`` sets how the state of
     seen rows is split; it is fixed when the checkpoint is created.
     """
     rows = _per_row(spark, landing_dir, max_files_per_trigger)
@@ -173,6 +173,8 @@ def monitored_report(spark: SparkSession, output_dir: str, roles_dir: str) -> Da
         quality_score(rows, F.col("column_count"), missing, duplicates, anomalies).alias(
             "quality_score"
         ),
-        F.lit(RULES_APPLIED).alias("rules_applied"),
+        F.create_map(*(F.lit(x) for t in REPORT_TABLES for x in (t, rules_applied(t))))[
+            F.col("source_table")
+        ].alias("rules_applied"),
     )
     return reports.unionByName(source_quality(read_raw(spark, roles_dir, ROLES), ROLES))

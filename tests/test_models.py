@@ -116,7 +116,6 @@ def test_holdout_predictions_laws(models):
     comparison = {r.model: r.mae for r in models.comparison().collect()}
     assert round(float(np.mean(np.abs(pdf.actual - pdf.forest_prediction))), 3) == pytest.approx(
         comparison["random_forest"])
-    assert list(pdf.month) == sorted(pdf.month)
 
 
 def test_forest_predictions_stay_within_training_labels(models):
@@ -136,3 +135,24 @@ def test_score_all_uses_the_selected_model(models):
     scored = models.score_all()
     assert scored.count() == models.features.count()
     assert scored.select("model").distinct().count() == 1
+
+
+def test_model_queries_agree_with_their_definitions(spark, data_dir, scratch):
+    """Baseline, linear model, monthly and total predictions recomputed from the hold-out rows."""
+    source = f"{data_dir}/sf0.001"
+    held_out = [r.asDict() for r in jobs.holdout_predictions(spark, source, scratch).collect()]
+    keys = [(r["month"], r["site"], r["job_family"]) for r in held_out]
+    assert keys == sorted(keys)
+    total = sum(r["retained_prediction"] for r in held_out)
+    assert abs(jobs.predicted_leavers_total(spark, source).first()[0] - total) < 1e-6 * max(1, total)
+    months = jobs.actual_vs_predicted_by_month(spark, source).collect()
+    assert sum(r["actual"] for r in months) == sum(r["actual"] for r in held_out)
+    assert [r["month"] for r in months] == sorted({r["month"] for r in held_out})
+    baseline = jobs.mean_baseline_predictions(spark, source).collect()
+    labels = [r["label"] for r in baseline if not r["in_test"]]
+    assert all(abs(r["prediction"] - sum(labels) / len(labels)) < 1e-9 for r in baseline)
+    linear = jobs.linear_leavers_model(spark, source).collect()
+    assert len(linear) == len(baseline) and min(r["prediction"] for r in linear) >= 0
+    summary = jobs.run_summary(spark, source).first()
+    assert summary["gold_rows"] == jobs.gold_table(spark, source).count()
+    assert summary["best_model"] == jobs.model_leaderboard(spark, source).first()["model"]

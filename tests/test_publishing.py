@@ -5,14 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 
+import pytest
 from pyspark.sql import functions as F
 
 from teamlens import jobs
 from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
+from teamlens.plans import refresh
 from teamlens.plans.refresh import OUTPUTS, gold_as_of_cutoff, merge_changes
 from teamlens.sources.published import (
     EXPORT_SCHEMA,
+    OutputUnreadable,
     export_gold,
+    latest_committed_run,
     publish,
     read_published,
     read_published_gold,
@@ -106,3 +110,36 @@ def test_refresh_writes_seven_outputs(spark, data_dir, scratch):
     assert counts["executive"] == 1 and counts["model_results"] == 3
     assert counts["gold"] == jobs.gold_table(spark, f"{data_dir}/sf0.001").count()
     assert counts["site_job_analytics"] == jobs.site_job_snapshot(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_unreadable_output_raises_with_its_name(spark, scratch):
+    with pytest.raises(OutputUnreadable, match="missing-output"):
+        read_published(spark, f"{scratch}/missing-output", EXPORT_SCHEMA)
+
+
+def test_failed_refresh_leaves_all_old_outputs(spark, micro, scratch, monkeypatch):
+    refresh.refresh_all_outputs(spark, micro, scratch, "run-1")
+
+    def fail(*_):
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(refresh, "site_job_snapshot", fail)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_all_outputs(spark, micro, scratch, "run-2")
+    gold = refresh.latest_output(spark, scratch, "gold", GoldBuild(micro).gold.schema)
+    assert spark.range(1).select(latest_committed_run(spark, scratch)).first()[0] == "run-1"
+    assert gold.count() == GoldBuild(micro).gold.count()
+
+
+def test_reload_reads_the_export_of_the_same_sources(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    first = jobs.export_gold_table(spark, source, scratch)
+    again = jobs.reload_published_gold(spark, source, scratch)
+    assert set(again.inputFiles()) == set(first.inputFiles()) and again.exceptAll(first).count() == 0
+
+
+def test_snapshots_are_stored_and_replaced(spark, data_dir, scratch):
+    for _ in range(2):
+        shown = jobs.executive_snapshot(spark, f"{data_dir}/sf0.001", scratch)
+    stored = read_published(spark, f"{scratch}/executive", shown.schema)
+    assert stored.collect() == shown.collect() and stored.count() == 1

@@ -8,7 +8,7 @@ from teamlens.sources.raw import as_utc_instant
 
 def test_shared_root_uses_the_checkpoint_folder(spark):
     root = shared_root(spark)
-    assert root and spark.sparkContext.getCheckpointDir().startswith(root)
+    assert root and root in spark.sparkContext.getCheckpointDir()
     assert output_root(spark, "/x/y/") == "/x/y"
     assert output_root(spark).startswith(root)
 

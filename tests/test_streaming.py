@@ -6,6 +6,8 @@ import glob
 import os
 import shutil
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from teamlens import jobs
@@ -84,3 +86,19 @@ def test_stream_job_resumes_from_its_folder(spark, data_dir, scratch):
     first = jobs.gold_stream_refresh(spark, folder, stream_dir=stream_dir).count()
     again = jobs.gold_stream_refresh(spark, folder, stream_dir=stream_dir)
     assert again.count() == first == jobs.gold_table(spark, folder).count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
+    source, folders = f"{data_dir}/sf0.001", f"{scratch}/folders"
+    for table in (*REPORT_TABLES, ROLES):
+        read_raw(spark, source, table).repartition(3).write.parquet(f"{folders}/{table}.parquet")
+    got, expected = jobs.gold_stream_refresh(spark, folders, scratch), jobs.gold_table(spark, source)
+    assert got.count() == expected.count() > 0
+    assert _rounded(got).exceptAll(_rounded(expected)).count() == 0
+    report = jobs.quality_stream_monitor(spark, folders, scratch)
+    assert report.exceptAll(jobs.data_quality_report(spark, source)).count() == 0
+
+
+def test_a_feed_without_files_raises(spark, scratch):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        gold_refresh.read_report_stream(spark, scratch, REPORT_TABLES[0])
