@@ -91,10 +91,12 @@ def word_hashes(data: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np
     if not len(starts):
         return starts, np.zeros(0, dtype=np.uint64)
     gaps = np.diff(starts, append=len(data))
-    offset = np.arange(starts[0], len(data)) - np.repeat(starts, gaps)
+    offset = np.arange(starts[0], len(data), dtype=np.int32)
+    offset -= np.repeat(starts.astype(np.int32), gaps)
     powers = np.cumprod(np.full(int(gaps.max()), MIX2, dtype=np.uint64))
-    values = np.where(inside[starts[0] :], data[starts[0] :].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    return starts, mixed(np.add.reduceat(values * powers[offset], starts - starts[0]))
+    values = powers[offset]
+    values *= (data[starts[0] :] + np.uint16(1)) * inside[starts[0] :]
+    return starts, mixed(np.add.reduceat(values, starts - starts[0]))
 
 
 def bytes_where(keep) -> np.ndarray:

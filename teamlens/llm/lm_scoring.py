@@ -54,11 +54,13 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     The newest byte is on top. Also returns where each text begins.
     """
     data, starts, ends = laid_out(texts, 8)
-    strings = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)) >> np.uint64(16)
     sizes = ends - starts + 1
     first = np.cumsum(sizes) - sizes
-    at = np.arange(int(sizes.sum())) + np.repeat(starts - 7 - first, sizes)
-    return strings[at], first
+    at = np.repeat((starts - 7 - first).astype(np.int32), sizes)
+    at += np.arange(len(at), dtype=np.int32)
+    strings = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))[at]
+    strings >>= np.uint64(16)
+    return strings, first
 
 
 def slots(strings: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -185,10 +187,8 @@ def train(docs: DataFrame, statistics: DataFrame, id_column: str = "doc_id") ->
             strings, times = batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy()
             for order in range(ORDERS):
                 tables[order] += count_table(strings, times, order)
-        cut = tables.reshape(-1, 2 << BLOCK_BITS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(cut)), pa.int32()), pa.array([row.tobytes() for row in cut], pa.binary())], ["block", "counts"]
-        )
+        for block, counts in enumerate(tables.reshape(-1, 2 << BLOCK_BITS)):
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(row, np.float32) for row in rows["counts"])
