@@ -23,6 +23,8 @@ MIX2 = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder; also bounds the Arrow batches in which its texts will reach Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -48,16 +50,14 @@ def doc_bucket(column: str, buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % buckets
 
 
-def chunks(
-    batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut Arrow batches into runs of whole rows holding about ``chunk_bytes`` of ``column``."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut Arrow batches into runs of whole rows holding about ``CHUNK_BYTES`` of ``column``."""
     for batch in batches:
         values = batch.column(column).to_pylist()
         start = size = 0
         for i, value in enumerate(values):
             size += len(value)
-            if size >= chunk_bytes:
+            if size >= CHUNK_BYTES:
                 yield batch.slice(start, i + 1 - start), values[start : i + 1]
                 start, size = i + 1, 0
         if start < len(values):

@@ -41,7 +41,6 @@ SAMPLE_MAX_BYTES = 1 << 15
 FREQUENT = 1 << 18
 SMOOTHING = 0.1
 STEP = 64
-CHUNK_BYTES = 3 << 19
 RATE = 0.0007
 BINS = 24
 WORD, STRING = 0, 1
@@ -99,7 +98,7 @@ class MixingModel:
     """The bit predictors with their gated weights and the last, refining stage."""
 
     def __init__(self, counts: np.ndarray, sample: list[bytes]):
-        self.tables = np.stack([stretched(of_order[:, 0], of_order[:, 1]) for of_order in counts])
+        self.tables = np.stack([stretched(of_order[:, 0], of_order[:, 1]).astype(np.float16) for of_order in counts])
         self.weights = np.full((8, ORDERS + 1, ORDERS), 0.3)
         grid = squash((np.arange(BINS) - (BINS - 1) / 2) / 1.5)
         self.refined = np.tile(grid, (8, 1))
@@ -153,7 +152,7 @@ def corpus_statistics(docs: DataFrame) -> DataFrame:
     """(kind, key, n): how often each word and each 6-byte string occurs in ``docs``; the end of a text is word 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in chunks(batches, "text", CHUNK_BYTES):
+        for _, texts in chunks(batches, "text"):
             texts = [text.lower() for text in texts]
             words = word_hashes(laid_out(texts, 1, b"\n")[0], WORD_BYTE)[1]
             for kind, values in ((WORD, np.append(words, np.zeros(len(texts), np.uint64))), (STRING, byte_strings(texts)[0])):
@@ -221,7 +220,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, counts = shared.value
-        for batch, texts in chunks(batches, "text", CHUNK_BYTES):
+        for batch, texts in chunks(batches, "text"):
             texts = [text.lower() for text in texts]
             strings, first = byte_strings(texts)
             codes, distinct = pd.factorize(strings)
