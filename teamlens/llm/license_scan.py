@@ -17,7 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamlens.llm.common import MIX, bytes_where, chunks, laid_out, mixed, utf8, word_hashes
@@ -86,6 +86,11 @@ def notice_table(docs: DataFrame, notices: Sequence[tuple[str, str, bool]]) -> D
     return F.broadcast(table) if len(rows) <= BROADCAST_RUNS else table
 
 
+def joined_labels(kind: Column) -> Column:
+    """The distinct labels of the rows for which ``kind`` holds, sorted and joined by commas."""
+    return F.concat_ws(",", F.array_sort(F.collect_set(F.when(kind, F.col("label")))))
+
+
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
@@ -138,7 +143,6 @@ def scan_licenses(
         .withColumn("accepted", F.col("covered") >= F.when(F.col("is_phrase"), 1.0).otherwise(MIN_COVERED))
     )
     phrase = F.col("accepted") & F.col("is_phrase")
-    labels = lambda kind: F.concat_ws(",", F.array_sort(F.collect_set(F.when(kind, F.col("label")))))
     span = F.struct("label", "first", (F.col("last") - F.col("first") + K).alias("words"), "covered")
     return spans.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
@@ -146,8 +150,8 @@ def scan_licenses(
         F.count(F.when(phrase, 1)).alias("n_base"),
         F.min(F.when(phrase, F.col("first"))).alias("first_word"),
         F.max(F.when(phrase, F.col("first"))).alias("last_word"),
-        labels(phrase).alias("base_labels"),
-        labels(F.col("accepted")).alias("labels"),
+        joined_labels(phrase).alias("base_labels"),
+        joined_labels(F.col("accepted")).alias("labels"),
         F.coalesce(F.max(F.when(F.col("accepted"), F.col("covered"))), F.lit(0.0)).alias("score"),
         F.array_sort(F.collect_list(F.when(F.col("accepted"), span))).alias("spans"),
     ).drop("row")

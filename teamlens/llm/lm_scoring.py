@@ -41,6 +41,7 @@ SAMPLE_MAX_BYTES = 1 << 15
 FREQUENT = 1 << 18
 SMOOTHING = 0.1
 STEP = 64
+PIECE = 1 << 16
 RATE = 0.0007
 BINS = 24
 WORD, STRING = 0, 1
@@ -137,14 +138,19 @@ class MixingModel:
             np.add.at(self.refined, cell, 0.002 * (bit - self.refined[cell]))
 
     def log10_probability(self, strings: np.ndarray) -> np.ndarray:
-        """Log10 probability of the newest byte of each string, given the others."""
+        """Log10 probability of the newest byte of each string, given the others.
+
+        Works on ``PIECE`` strings at a time, whose predictions take about 250 bytes each.
+        """
         total = np.zeros(len(strings))
-        inputs, bits = self._inputs(strings)
-        for i in range(8):
-            x = inputs[i]
-            mixed = np.einsum("so,so->s", x, self.weights[i][(x != 0).sum(axis=1)])
-            one = np.clip((squash(mixed) + self.refined[i][self._bin(mixed)]) / 2, 1e-6, 1 - 1e-6)
-            total += np.log10(np.where(bits[i] == 1, one, 1 - one))
+        for start in range(0, len(strings), PIECE):
+            piece = slice(start, start + PIECE)
+            inputs, bits = self._inputs(strings[piece])
+            for i in range(8):
+                x = inputs[i]
+                mixed = np.einsum("so,so->s", x, self.weights[i][(x != 0).sum(axis=1)])
+                one = np.clip((squash(mixed) + self.refined[i][self._bin(mixed)]) / 2, 1e-6, 1 - 1e-6)
+                total[piece] += np.log10(np.where(bits[i] == 1, one, 1 - one))
         return total
 
 
@@ -233,12 +239,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
             found = keys[place] == words if len(keys) else np.zeros(len(words), bool)
             logs = np.log10(counts[place[found]] + SMOOTHING) if len(keys) else np.zeros(0)
             rows = batch.column("row").to_numpy()
-            total = lambda of, weights=None: np.bincount(of, weights, len(texts))
+            known, size = of[found], len(texts)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row"), pa.nulls(len(texts), pa.int64()), batch.column("doc_id"), pa.array(total(of)),
-                    pa.array(total(of[found])), pa.array(total(of[found], logs).astype(float)), pa.array(score),
-                    pa.array(np.fromiter(map(len, texts), np.int64, len(texts))),
+                    batch.column("row"), pa.nulls(size, pa.int64()), batch.column("doc_id"), pa.array(np.bincount(of, minlength=size)),
+                    pa.array(np.bincount(known, minlength=size)), pa.array(np.bincount(known, logs, size).astype(float)), pa.array(score),
+                    pa.array(np.fromiter(map(len, texts), np.int64, size)),
                 ],
                 NAMES,
             )

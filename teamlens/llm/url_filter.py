@@ -73,7 +73,6 @@ def entropy(text: str) -> Column:
 def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
     """``pages`` (host, path, url, suffix) with the trees' inputs."""
     url = F.coalesce("url", F.lit(""))
-    count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
     known = pages.join(suffixes, "suffix", "left")
     own = F.coalesce(F.col("own_label"), F.lit(0.0))
     seen = F.coalesce("labelled", F.lit(0)) - F.when(F.col("own_label").isNotNull(), 1).otherwise(0)
@@ -82,13 +81,13 @@ def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
         "url_length": F.length(url).cast("double"),
         "host_length": F.length("host").cast("double"),
         "path_length": F.length("path").cast("double"),
-        "depth": count(F.col("path"), "/[^/]"),
-        "host_labels": count(F.col("host"), "[^.]+"),
-        "hyphens": count(F.col("host"), "-"),
+        "depth": F.regexp_count(F.col("path"), F.lit("/[^/]")).cast("double"),
+        "host_labels": F.regexp_count(F.col("host"), F.lit("[^.]+")).cast("double"),
+        "hyphens": F.regexp_count(F.col("host"), F.lit("-")).cast("double"),
         "digit_share": count(url, "[0-9]") / F.greatest(F.length(url), F.lit(1)),
         "host_entropy": entropy("host"),
         "path_entropy": entropy("path"),
-        "parameters": count(url, "[?&][^=&#]+="),
+        "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double"),
         "suffix_bad": share,
     }
     return known.withColumns(columns)
