@@ -84,7 +84,7 @@ def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
         "depth": F.regexp_count(F.col("path"), F.lit("/[^/]")).cast("double"),
         "host_labels": F.regexp_count(F.col("host"), F.lit("[^.]+")).cast("double"),
         "hyphens": F.regexp_count(F.col("host"), F.lit("-")).cast("double"),
-        "digit_share": count(url, "[0-9]") / F.greatest(F.length(url), F.lit(1)),
+        "digit_share": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
         "host_entropy": entropy("host"),
         "path_entropy": entropy("path"),
         "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double"),
