@@ -42,6 +42,8 @@ FREQUENT = 1 << 18
 SMOOTHING = 0.1
 STEP = 64
 PIECE = 1 << 16
+TEXT_BYTES = 1 << 20
+HELD_KEYS = 1 << 20
 RATE = 0.0007
 BINS = 24
 WORD, STRING = 0, 1
@@ -154,19 +156,42 @@ class MixingModel:
         return total
 
 
+class Tally:
+    """Counts of 64-bit keys, added up within a task until ``HELD_KEYS`` of them are held."""
+
+    def __init__(self, kind: int):
+        self.kind = kind
+        self.keys, self.times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Count ``values``; hands out all counts and starts anew when they are too many to hold."""
+        codes, keys = pd.factorize(values)
+        times = np.bincount(codes)
+        codes, self.keys = pd.factorize(np.concatenate((self.keys, keys)))
+        self.times = np.bincount(codes, np.concatenate((self.times, times))).astype(np.int64)
+        if len(self.keys) >= HELD_KEYS:
+            yield from self.rows()
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(self.keys), PIECE):
+            keys, times = self.keys[start : start + PIECE], self.times[start : start + PIECE]
+            kind = pa.array(np.full(len(keys), self.kind, np.int32))
+            yield pa.RecordBatch.from_arrays([kind, pa.array(keys.view(np.int64)), pa.array(times)], ["kind", "key", "n"])
+        self.keys, self.times = self.keys[:0], self.times[:0]
+
+
 def corpus_statistics(docs: DataFrame) -> DataFrame:
     """(kind, key, n): how often each word and each 6-byte string occurs in ``docs``; the end of a text is word 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in chunks(batches, "text"):
+        words, strings = Tally(WORD), Tally(STRING)
+        for _, texts in chunks(batches, "text", TEXT_BYTES):
             texts = [text.lower() for text in texts]
-            words = word_hashes(laid_out(texts, 1, b"\n")[0], WORD_BYTE)[1]
-            for kind, values in ((WORD, np.append(words, np.zeros(len(texts), np.uint64))), (STRING, byte_strings(texts)[0])):
-                codes, keys = pd.factorize(values)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(np.bincount(codes))],
-                    ["kind", "key", "n"],
-                )
+            found = word_hashes(laid_out(texts, 1, b"\n")[0], WORD_BYTE)[1]
+            yield from words.add(np.append(found, np.zeros(len(texts), np.uint64)))
+            yield from strings.add(byte_strings(texts)[0])
+        yield from words.rows()
+        yield from strings.rows()
 
     counted = docs.select(utf8().alias("text")).mapInArrow(count, "kind int, key long, n long")
     return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
@@ -226,7 +251,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, counts = shared.value
-        for batch, texts in chunks(batches, "text"):
+        for batch, texts in chunks(batches, "text", TEXT_BYTES):
             texts = [text.lower() for text in texts]
             strings, first = byte_strings(texts)
             codes, distinct = pd.factorize(strings)
