@@ -71,9 +71,12 @@ def entropy(text: str) -> Column:
 
 
 def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """``pages`` (host, path, url, suffix) with the trees' inputs."""
+    """``pages`` (host, path, url, suffix) with the trees' inputs.
+
+    ``suffixes`` has at most a row of three numbers per learnt URL, so every task gets a copy.
+    """
     url = F.coalesce("url", F.lit(""))
-    known = pages.join(suffixes, "suffix", "left")
+    known = pages.join(F.broadcast(suffixes), "suffix", "left")
     own = F.coalesce(F.col("own_label"), F.lit(0.0))
     seen = F.coalesce("labelled", F.lit(0)) - F.when(F.col("own_label").isNotNull(), 1).otherwise(0)
     share = (F.coalesce("bad", F.lit(0.0)) - own + PRIOR_WEIGHT * 0.5) / (seen + PRIOR_WEIGHT)
@@ -107,7 +110,7 @@ def judge_urls(
     chosen by hash, are learnt from. The longest rule that fits decides. If the labels
     are all alike, that label is the trees' answer.
     """
-    suffix = F.regexp_extract("host", r"([^.]+\.){0,2}[^.]*$", 0)
+    suffix = F.xxhash64(F.regexp_extract("host", r"([^.]+\.){0,2}[^.]*$", 0))
     taken = labelled.filter("label is not null").orderBy(F.xxhash64("url", F.lit(SEED))).limit(training_rows)
     taken = with_host_and_path(taken).withColumn("suffix", suffix).withColumn("own_label", F.col("label").cast("double")).cache()
     suffixes = taken.groupBy("suffix").agg(F.sum("own_label").alias("bad"), F.count("own_label").alias("labelled"))
