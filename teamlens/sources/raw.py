@@ -64,14 +64,36 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of one source table (a Parquet file or folder) under ``source_dir``."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw source with its declared all-text schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+def table_path(source_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Location of one source table (a file or folder) under ``source_dir``."""
+    return f"{source_dir.rstrip('/')}/{name}.{file_format}"
+
+
+def read_raw(spark: SparkSession, source_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one raw source with its declared all-text schema, from Parquet or from CSV with a header."""
+    path = table_path(source_dir, name, file_format)
+    if file_format == "csv":
+        return _read_csv(spark, path, RAW_SCHEMAS[name])
+    return spark.read.schema(RAW_SCHEMAS[name]).format(file_format).load(path)
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Bind CSV columns to ``schema`` by header name; absent columns are null, others are left out.
+
+    All files of a folder must share one header; a file with another one raises.
+    Empty fields are null. Arrival times without a time zone are UTC.
+    """
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    header = reader.csv(path).columns
+    rows = reader.schema(StructType([StructField(c, StringType()) for c in header])).csv(path)
+    zoned = r"(Z|[+-]\d{2}:?\d{2})$"
+    columns = []
+    for field in schema:
+        value = rows[field.name] if field.name in header else F.lit(None).cast("string")
+        if field.dataType == TimestampType():
+            value = F.when(value.rlike(zoned), value).otherwise(F.concat(value, F.lit("Z"))).try_cast("timestamp")
+        columns.append(value.alias(field.name))
+    return rows.select(*columns)
 
 
 def as_utc_instant(value: str | datetime) -> datetime:
@@ -115,11 +137,11 @@ class RawSources:
         )
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> RawSources:
-    """Read all four raw sources from ``source_dir``."""
+def load_sources(spark: SparkSession, source_dir: str, file_format: str = "parquet") -> RawSources:
+    """Read all four raw sources from ``source_dir``, stored as ``parquet`` or ``csv``."""
     return RawSources(
-        headcount=read_raw(spark, source_dir, HEADCOUNT),
-        skills=read_raw(spark, source_dir, SKILLS),
-        recruitment=read_raw(spark, source_dir, RECRUITMENT),
-        roles=read_raw(spark, source_dir, ROLES),
+        headcount=read_raw(spark, source_dir, HEADCOUNT, file_format),
+        skills=read_raw(spark, source_dir, SKILLS, file_format),
+        recruitment=read_raw(spark, source_dir, RECRUITMENT, file_format),
+        roles=read_raw(spark, source_dir, ROLES, file_format),
     )
