@@ -122,6 +122,15 @@ def build_gold_table(spark: SparkSession, source_dir: str, output_dir: str | Non
     )
 
 
+def stored_gold(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """The gold table that ``build_gold_table`` stored last, as input for the functions of ``operators.kpis``.
+
+    It is partitioned by month, so figures of the latest month read that month only.
+    """
+    base = f"{output_root(spark, output_dir)}/gold_table"
+    return published.read_published(spark, base, gold_ops.GOLD_SCHEMA).select(*gold_ops.GOLD_COLUMNS)
+
+
 def gold_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold table as a lazy plan, without storing it."""
     return _gold(spark, source_dir)

@@ -23,6 +23,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from teamlens.functions import clamp01
 from teamlens.operators.cleaning import (
@@ -78,6 +79,17 @@ GOLD_COLUMNS = (
     "critical_skill_names",
 )
 GOLD_KEY = ("month", "site", "job_family", "team_id")
+#: Types of the columns that are no measures; measures are doubles.
+_OTHER_TYPES = {
+    "month": DateType(),
+    "site": StringType(),
+    "job_family": StringType(),
+    "critical_skill_names": StringType(),
+    "team_id": LongType(),
+    "skills_under_covered": LongType(),
+    "critical_role_flag": IntegerType(),
+}
+GOLD_SCHEMA = StructType([StructField(c, _OTHER_TYPES.get(c, DoubleType())) for c in GOLD_COLUMNS])
 
 
 def _median_pairs(team_month: DataFrame, recruitment: DataFrame) -> DataFrame:
