@@ -1,16 +1,15 @@
-"""Score texts with a byte-level language model that mixes hashed-context bit predictors.
+"""Score texts with a byte-level language model that mixes context bit predictors.
 
 Each bit of a text is predicted from the 0 to 5 bytes before it: one predictor per
-context length, whose counts live in a table of ``2**TABLE_BITS`` hashed slots. The
-predictions are combined in the logistic domain by weights that a gate selects
-(the bit's position and how many contexts are known). A last stage refines the
-mixed prediction by what followed such predictions before. Weights and last stage
-are learnt online, bit by bit in order, on a bounded sample from whose counts the
-sample itself is taken out.
+context length, from exact counts of what followed that context. The predictions are
+combined in the logistic domain by weights that a gate selects (the bit's position and
+how many contexts are known). A last stage refines the mixed prediction by what
+followed such predictions before.
 
-Counting covers every training text. Tasks count distinct 6-byte strings, Spark
-sums them, and the hashed tables, of fixed size, are filled from the sums. While
-scoring, each distinct 6-byte string of a task's texts is evaluated once.
+Counting covers every training text. Tasks count distinct 6-byte strings, and Spark
+sums them. The strings, laid out by context, give each string's predictions; those are
+joined to the distinct strings of each part of the texts, so the counts may grow with
+the corpus while a task holds one part.
 
 Beside it stands a word model with additive smoothing. A word more frequent than one in
 ``FREQUENT`` is looked up in a table that can't exceed that many rows; the
@@ -29,26 +28,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamlens.llm.common import ASCII_SPACE, MIX, MIX2, bytes_where, chunks, laid_out, materialize, utf8, word_hashes
+from teamlens.llm.common import ASCII_SPACE, bytes_where, chunks, laid_out, materialize, utf8, word_hashes
 
 ORDERS = 6
-TABLE_BITS = 21
-BLOCK_BITS = 16
-TABLE_TASKS = 8
-FILL_ROWS = 1 << 20
-SAMPLE_DOCS = 100
-SAMPLE_MAX_BYTES = 1 << 15
+SHORT = 3
 FREQUENT = 1 << 18
 SMOOTHING = 0.1
-STEP = 64
 PIECE = 1 << 16
 TEXT_BYTES = 1 << 20
+PART_BYTES = 32 << 20
 HELD_KEYS = 1 << 20
-RATE = 0.0007
+LANES = 32
+STEP = 64
 BINS = 24
+SCALE = 16
 WORD, STRING = 0, 1
 WORD_BYTE = bytes_where(lambda b: b not in ASCII_SPACE.encode())
 CONTEXT = np.uint64((1 << 40) - 1)
+BYTE = np.uint64(8)
 
 
 def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,95 +63,116 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return strings, first
 
 
-def slots(strings: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slot of the context and the bit that follows, for each of the newest byte's eight bits."""
-    context = ((strings & CONTEXT) >> np.uint64(40 - 8 * order) if order else np.zeros_like(strings)) * MIX
-    byte = strings >> np.uint64(40)
-    for bit in range(8):
-        known = (np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))) * MIX2
-        slot = (((context ^ known) * MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        yield slot, ((byte >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
+def places(strings: np.ndarray) -> np.ndarray:
+    """The strings as numbers that sort by context, its newest byte first, and then by the byte that follows."""
+    return (strings & CONTEXT) << BYTE | strings >> np.uint64(40)
+
 
+def shortened(place: np.ndarray, order: int) -> np.ndarray:
+    """Places with only the newest ``order`` bytes of the context."""
+    return place >> BYTE >> np.uint64(40 - 8 * order) << BYTE | place & np.uint64(255)
 
-def count_tables(strings: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Counts of zeros and ones per order and slot: (ORDERS, 2**TABLE_BITS, 2)."""
-    return np.stack([count_table(strings, times, order) for order in range(ORDERS)])
 
+def byte_bits(place: np.ndarray) -> np.ndarray:
+    """The eight bits of the byte that follows, the highest first."""
+    return np.unpackbits((place & np.uint64(255)).astype(np.uint8)[:, None], axis=1)
 
-def count_table(strings: np.ndarray, times: np.ndarray, order: int) -> np.ndarray:
-    table = np.zeros(2 << TABLE_BITS, dtype=np.float32)
-    for slot, bit in slots(strings, order):
-        table += np.bincount(slot * 2 + bit, times, 2 << TABLE_BITS)
-    return table.reshape(-1, 2)
 
+def counts_along(known: np.ndarray, times: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """How often each asked context was followed by the first 0 to 8 bits of its byte: (9, asked). ``known`` is sorted."""
+    total = np.concatenate(([0], np.cumsum(times, dtype=np.int64)))
+    found = np.empty((9, len(asked)), np.int64)
+    for bits in range(9):
+        rest = np.uint64(8 - bits)
+        first = asked >> rest << rest
+        found[bits] = total[np.searchsorted(known, first + (np.uint64(1) << rest))] - total[np.searchsorted(known, first)]
+    return found
 
-def stretched(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log odds of a one; 0 where nothing was counted."""
-    return np.log((np.maximum(ones, 0) + 0.4) / (np.maximum(zeros, 0) + 0.4)).astype(np.float32)
+
+def summed(place: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct places, sorted, and the sum of their times."""
+    known, at = np.unique(place, return_inverse=True)
+    return known, np.bincount(at, times, len(known)).astype(np.int64)
+
+
+def predictions(place: np.ndarray, times: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each predictor's log odds of a one, in steps of 1 / ``SCALE``, and last how many contexts are known: (string, 8, ORDERS + 1).
+
+    The second array is the same without one occurrence of the string itself. ``place`` must hold
+    all strings that share their newest ``SHORT`` context bytes; ``short`` has the counts of shorter contexts.
+    """
+    inputs = np.zeros((2, len(place), 8, ORDERS + 1), np.int8)
+    sign = byte_bits(place) * 2.0 - 1
+    for order in range(ORDERS):
+        asked, at = np.unique(shortened(place, order), return_inverse=True)
+        known, n = short[order] if order < SHORT else (asked, np.bincount(at, times, len(asked)))
+        found = counts_along(known, n, asked)
+        for own, of in enumerate(inputs):
+            seen, other = np.maximum(found[1:] - own, 0), found[:-1] - found[1:]
+            odds = np.log((seen + 0.4) / (other + 0.4)) * SCALE
+            of[:, :, order] = np.clip(np.rint(odds), -127, 127).T[at] * sign * (seen + other > 0).T[at]
+            of[:, :, ORDERS] += (seen + other > 0).T[at]
+    return inputs[0], inputs[1]
 
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
+def prediction_bin(x: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(x * 1.5 + (BINS - 1) / 2), 0, BINS - 1).astype(np.int64)
+
+
+def mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mixed log odds of a one: (string, 8)."""
+    chosen = weights.astype(np.float32)[np.arange(8), inputs[:, :, ORDERS]]
+    return np.einsum("sbo,sbo->sb", inputs[:, :, :ORDERS].astype(np.float32), chosen) / SCALE
+
+
 class MixingModel:
-    """The bit predictors with their gated weights and the last, refining stage."""
+    """The gated weights (bit, contexts known, order) and the last, refining stage (bit, bin)."""
 
-    def __init__(self, counts: np.ndarray, sample: list[bytes]):
-        self.tables = np.stack([stretched(of_order[:, 0], of_order[:, 1]).astype(np.float16) for of_order in counts])
+    def __init__(self):
         self.weights = np.full((8, ORDERS + 1, ORDERS), 0.3)
-        grid = squash((np.arange(BINS) - (BINS - 1) / 2) / 1.5)
-        self.refined = np.tile(grid, (8, 1))
-        if sample:
-            self._learn(counts, byte_strings([text.lower() for text in sample])[0])
-
-    def _inputs(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Predictors' log odds (bit, string, order) and the bits."""
-        inputs, bits = np.empty((8, len(strings), ORDERS), np.float32), np.empty((8, len(strings)), np.int64)
-        for order in range(ORDERS):
-            for i, (slot, bit) in enumerate(slots(strings, order)):
-                inputs[i, :, order], bits[i] = self.tables[order][slot], bit
-        return inputs, bits
-
-    def _bin(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(x * 1.5 + (BINS - 1) / 2), 0, BINS - 1).astype(np.int64)
-
-    def _learn(self, counts: np.ndarray, strings: np.ndarray) -> None:
-        once = np.ones(len(strings))
-        inputs = np.empty((8, len(strings), ORDERS), np.float32)
-        bits = np.empty((8, len(strings)), np.int64)
-        for order in range(ORDERS):
-            own = count_table(strings, once, order)
-            for i, (slot, bit) in enumerate(slots(strings, order)):
-                left = counts[order][slot] - own[slot]
-                inputs[i, :, order], bits[i] = stretched(left[:, 0], left[:, 1]), bit
-        gates = (inputs != 0).sum(axis=2, dtype=np.int8)
-        rows = np.arange(8)[:, None]
-        for start in range(0, len(strings), STEP):
-            now = slice(start, start + STEP)
-            x, gate, bit = inputs[:, now], gates[:, now], bits[:, now]
-            mixed = np.einsum("bso,bso->bs", x, self.weights[rows, gate])
-            missed = bit - squash(mixed)
-            np.add.at(self.weights, (rows, gate), RATE * missed[:, :, None] * x)
-            cell = (np.broadcast_to(rows, gate.shape), self._bin(mixed))
-            np.add.at(self.refined, cell, 0.002 * (bit - self.refined[cell]))
-
-    def log10_probability(self, strings: np.ndarray) -> np.ndarray:
-        """Log10 probability of the newest byte of each string, given the others.
-
-        Works on ``PIECE`` strings at a time, whose predictions take about 250 bytes each.
+        self.refined = np.tile(squash((np.arange(BINS) - (BINS - 1) / 2) / 1.5), (8, 1))
+
+    def prepared(self, inputs: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each string's predictions, bits and mixed log odds; a last row of zeros stands for what follows a text's end."""
+        pieces = [mix(inputs[at : at + PIECE], self.weights) for at in range(0, len(inputs), PIECE)]
+        rows = inputs[:, :, :ORDERS].reshape(-1, 8 * ORDERS)
+        return tuple(np.concatenate((x, np.zeros_like(x, shape=(1, x.shape[1])))) for x in (rows, bits, np.concatenate(pieces)))
+
+    def score(self, strings: tuple[np.ndarray, np.ndarray, np.ndarray], codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log10 probability of each text.
+
+        ``codes`` gives the row of ``strings``, which are ``prepared``, at each byte of the texts; they begin at ``first``.
         """
-        total = np.zeros(len(strings))
-        for start in range(0, len(strings), PIECE):
-            piece = slice(start, start + PIECE)
-            inputs, bits = self._inputs(strings[piece])
-            for i in range(8):
-                x = inputs[i]
-                mixed = np.einsum("so,so->s", x, self.weights[i][(x != 0).sum(axis=1)])
-                one = np.clip((squash(mixed) + self.refined[i][self._bin(mixed)]) / 2, 1e-6, 1 - 1e-6)
-                total[piece] += np.log10(np.where(bits[i] == 1, one, 1 - one))
+        sizes = np.diff(first, append=len(codes))
+        order, total = np.argsort(-sizes, kind="stable"), np.zeros(len(first))
+        for at in range(0, len(order), LANES):
+            lanes = order[at : at + LANES]
+            total[lanes] = self._score_lanes(strings, codes, first[lanes], sizes[lanes])
         return total
 
+    def _score_lanes(self, strings, codes: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``score`` of a few texts side by side."""
+        inputs, bits, mixed = strings
+        lanes, total = len(first), np.zeros(len(first))
+        own = np.zeros((lanes, 8, ORDERS, 1), np.float32)
+        refined = np.tile(self.refined.astype(np.float32).ravel(), lanes)
+        rows = (np.arange(lanes * 8) * BINS).reshape(lanes, 1, 8)
+        for start in range(0, int(sizes.max()), STEP):
+            at = start + np.arange(min(STEP, int(sizes.max()) - start))
+            inside = at < sizes[:, None]
+            which = np.where(inside, codes.take(first[:, None] + at, mode="clip"), len(inputs) - 1)
+            x = inputs.take(which, axis=0).astype(np.float32).reshape(*which.shape, 8, ORDERS).transpose(0, 2, 1, 3)
+            odds = mixed.take(which, axis=0) + (x @ own)[..., 0].transpose(0, 2, 1)
+            bit, one = bits.take(which, axis=0).astype(np.float32), squash(odds)
+            cell = rows + prediction_bin(odds)
+            likely = np.clip((one + refined[cell]) / 2, 1e-6, 1 - 1e-6)
+            total += np.einsum("ltb,lt->l", np.log(np.abs(likely + bit - 1)), inside.astype(np.float32))
+        return total / np.log(10)
+
 
 class Tally:
     """Counts of 64-bit keys, added up within a task until ``HELD_KEYS`` of them are held."""
@@ -209,31 +227,106 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
-def train(docs: DataFrame, statistics: DataFrame, id_column: str = "doc_id") -> MixingModel:
-    """Fill the hashed tables from all statistics and learn the weights on a sample of whole short texts."""
+def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted (place, n) rows in runs that keep together what shares its newest ``SHORT`` context bytes."""
+    shared = np.uint64(8 * (ORDERS - SHORT))
+    place, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for table in gathered(batches, PIECE):
+        place = np.concatenate((place, table["place"].to_numpy().view(np.uint64)))
+        times = np.concatenate((times, table["n"].to_numpy()))
+        cut = int(np.searchsorted(place, place[-1] >> shared << shared))
+        if cut:
+            yield place[:cut], times[:cut]
+            place, times = place[cut:], times[cut:]
+    if len(place):
+        yield place, times
+
+
+def string_predictions(statistics: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, n, inputs, left_out) for each 6-byte string that was counted or is in ``wanted``: its ``predictions``."""
+    strings = statistics.filter(F.col("kind") == STRING).select("key", "n")
+    short = strings.groupBy(F.shiftrightunsigned("key", 8 * (ORDERS - SHORT)).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    place = places(short["key"].to_numpy().astype(np.uint64) << np.uint64(8 * (ORDERS - SHORT)))
+    shared = statistics.sparkSession.sparkContext.broadcast(
+        [summed(shortened(place, order), short["n"].to_numpy()) for order in range(SHORT)]
+    )
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, times in whole_contexts(batches):
+            key = (place >> BYTE | (place & np.uint64(255)) << np.uint64(40)).view(np.int64)
+            rows = [as_binary(x) for x in predictions(place, times, shared.value)]
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times), *rows], ["key", "n", "inputs", "left_out"])
+
+    every = strings.unionByName(wanted.select("key", F.lit(0).cast("long").alias("n"))).groupBy("key").agg(F.sum("n").alias("n"))
+    placed = every.select(F.expr(f"shiftleft(key & {int(CONTEXT)}, 8) | shiftrightunsigned(key, 40)").alias("place"), "n")
+    placed = placed.repartition(F.shiftright("place", 8 * (ORDERS - SHORT))).sortWithinPartitions("place")
+    return placed.mapInArrow(predict, "key long, n long, inputs binary, left_out binary")
+
+
+def as_binary(inputs: np.ndarray) -> pa.Array:
+    """One binary value for each string."""
+    width = 8 * (ORDERS + 1)
+    offsets = np.arange(len(inputs) + 1, dtype=np.int32) * width
+    return pa.Array.from_buffers(pa.binary(), len(inputs), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(inputs))])
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((ORDERS, 1 << TABLE_BITS, 2), dtype=np.float32)
-        for batch in gathered(batches, FILL_ROWS):
-            strings, times = batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy()
-            for order in range(ORDERS):
-                tables[order] += count_table(strings, times, order)
-        for block, counts in enumerate(tables.reshape(-1, 2 << BLOCK_BITS)):
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(row, np.float32) for row in rows["counts"])
-        return pd.DataFrame({"block": [rows["block"].iloc[0]], "counts": [total.tobytes()]})
+def from_binary(column: pa.ChunkedArray) -> np.ndarray:
+    """The arrays of ``as_binary`` again."""
+    width = 8 * (ORDERS + 1)
+    parts = [np.frombuffer(c.buffers()[2], np.int8)[np.frombuffer(c.buffers()[1], np.int32)[c.offset] :][: len(c) * width] for c in column.chunks if len(c)]
+    return np.concatenate([np.zeros(0, np.int8), *parts]).reshape(-1, 8, ORDERS + 1)
 
-    schema = "block int, counts binary"
-    strings = statistics.filter(F.col("kind") == STRING).select("key", "n").coalesce(TABLE_TASKS)
-    blocks = strings.mapInArrow(fill, schema).groupBy("block").applyInPandas(add_up, schema)
-    counts = np.zeros((ORDERS << TABLE_BITS >> BLOCK_BITS, 2 << BLOCK_BITS), dtype=np.float32)
-    for row in materialize(blocks, "language-tables").toLocalIterator():
-        counts[row["block"]] = np.frombuffer(row["counts"], np.float32)
-    short = docs.filter(F.octet_length("text") <= SAMPLE_MAX_BYTES)
-    sample = short.orderBy(F.xxhash64(id_column), id_column).limit(SAMPLE_DOCS).select(utf8().alias("text")).collect()
-    return MixingModel(counts.reshape(ORDERS, -1, 2), [bytes(row["text"]) for row in sample])
+
+def in_parts(docs: DataFrame, id_column: str) -> DataFrame:
+    """The texts of ``docs``, lowered, in parts of bounded size, each followed by its distinct 6-byte strings.
+
+    (part, row, doc_id, text, key): a row has either a text or a string's key.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size, held = None, 0, np.zeros(0, np.uint64)
+
+        def keys() -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(held), PIECE):
+                key = pa.array(held[start : start + PIECE].view(np.int64))
+                none = [pa.nulls(len(key), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), part)), *none, key], PART_NAMES)
+
+        for batch, texts in chunks(batches, "text", TEXT_BYTES):
+            texts = [text.lower() for text in texts]
+            part = batch.column("row")[0].as_py() if part is None else part
+            columns = [pa.array(np.full(len(texts), part)), batch.column("row"), batch.column("doc_id"), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(texts), pa.int64())], PART_NAMES)
+            held = pd.unique(np.concatenate((held, pd.unique(byte_strings(texts)[0]))))
+            size += sum(map(len, texts))
+            if size >= PART_BYTES or len(held) >= HELD_KEYS:
+                yield from keys()
+                part, size, held = None, 0, held[:0]
+        yield from keys()
+
+    source = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"), utf8().alias("text")
+    )
+    return source.mapInArrow(cut, "part long, row long, doc_id long, text binary, key long")
+
+
+def mixing_scores(parts: DataFrame, predicted: DataFrame, model: MixingModel) -> DataFrame:
+    """(row, score): the mixing model's log10 probability of each text in ``parts``."""
+    shared = parts.sparkSession.sparkContext.broadcast(model)
+
+    def score(texts: pa.Table, strings: pa.Table) -> pa.Table:
+        keys = strings["key"].to_numpy().view(np.uint64)
+        known, prepared = pd.Index(keys), shared.value.prepared(from_binary(strings["inputs"]), byte_bits(places(keys)))
+        rows, scores = [], []
+        for batch, run in chunks(texts.to_batches(), "text", 4 * TEXT_BYTES):
+            at, first = byte_strings(run)
+            rows.append(batch.column("row").to_numpy())
+            scores.append(shared.value.score(prepared, known.get_indexer(at), first))
+        return pa.table({"row": np.concatenate(rows), "score": np.concatenate(scores)})
+
+    strings = parts.filter("key is not null").select(F.col("part").alias("of_part"), "key").join(predicted.select("key", "inputs"), "key")
+    texts = parts.filter("text is not null").select("part", "row", "text")
+    return texts.groupBy("part").cogroup(strings.groupBy("of_part")).applyInArrow(score, "row long, score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -246,16 +339,14 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
     words = statistics.filter(F.col("kind") == WORD).select("key", "n")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = words.filter(F.col("n") > tokens / FREQUENT).toPandas().sort_values("key")
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((train(training, statistics, id_column), frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    parts = materialize(in_parts(docs, id_column), "language-texts")
+    predicted = materialize(string_predictions(statistics, parts.filter("key is not null")), "language-predictions")
+    scores = mixing_scores(parts, predicted, MixingModel())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, counts = shared.value
+        keys, counts = shared.value
         for batch, texts in chunks(batches, "text", TEXT_BYTES):
-            texts = [text.lower() for text in texts]
-            strings, first = byte_strings(texts)
-            codes, distinct = pd.factorize(strings)
-            score = np.add.reduceat(model.log10_probability(distinct)[codes], first)
             data, _, ends = laid_out(texts, 1, b"\n")
             at, words = word_hashes(data, WORD_BYTE)
             of = np.append(np.searchsorted(ends, at, "right"), np.arange(len(texts)))
@@ -268,25 +359,23 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row"), pa.nulls(size, pa.int64()), batch.column("doc_id"), pa.array(np.bincount(of, minlength=size)),
-                    pa.array(np.bincount(known, minlength=size)), pa.array(np.bincount(known, logs, size).astype(float)), pa.array(score),
+                    pa.array(np.bincount(known, minlength=size)), pa.array(np.bincount(known, logs, size).astype(float)),
                     pa.array(np.fromiter(map(len, texts), np.int64, size)),
                 ],
                 NAMES,
             )
             rare = ~found
-            none = [pa.nulls(int(rare.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
+            none = [pa.nulls(int(rare.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(rows[of[rare]]), pa.array(words[rare]), *none], NAMES)
 
-    schema = "row long, key long, doc_id long, n_tokens long, n_known long, base double, score double, n_bytes long"
-    source = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"), utf8().alias("text")
-    )
-    scanned = source.mapInArrow(scan, schema)
+    schema = "row long, key long, doc_id long, n_tokens long, n_known long, base double, n_bytes long"
+    scanned = parts.filter("text is not null").select("row", "doc_id", "text").mapInArrow(scan, schema)
     # Document rows get keys of their own, spread out, so that the join doesn't send them all to one task.
     spread = scanned.withColumn("text_row", F.col("key").isNull()).withColumn("key", F.coalesce("key", F.xxhash64("row")))
     rare_words = words.select(F.col("key"), F.col("n"), F.lit(False).alias("text_row"))
     rare = F.col("n_tokens").isNull()
     joined = spread.join(rare_words, ["key", "text_row"], "left")
+    joined = joined.unionByName(scores.withColumn("n_tokens", F.lit(0).cast("long")), allowMissingColumns=True)
     norm = float(np.log10(tokens + SMOOTHING * (vocabulary + 1)))
     return (
         joined.groupBy("row")
@@ -307,4 +396,5 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
     )
 
 
-NAMES = ["row", "key", "doc_id", "n_tokens", "n_known", "base", "score", "n_bytes"]
+NAMES = ["row", "key", "doc_id", "n_tokens", "n_known", "base", "n_bytes"]
+PART_NAMES = ["part", "row", "doc_id", "text", "key"]

@@ -241,14 +241,39 @@ def test_word_model_equals_brute_force_and_mixing_model_learns(spark, docs):
     assert bits[0] < 2 < bits[21] and all(r["score"] < 0 for r in found)
 
 
+def predictions_of(strings, times):
+    """Inputs of distinct strings whose counts are all there is, in the order of their places."""
+    import numpy as np
+
+    place, at = np.unique(lm_scoring.places(strings), return_inverse=True)
+    times = np.bincount(at, times).astype(int)
+    short = [lm_scoring.summed(lm_scoring.shortened(place, order), times) for order in range(lm_scoring.SHORT)]
+    return place, lm_scoring.predictions(place, times, short)[0]
+
+
 def test_bit_probabilities_sum_to_one():
     import numpy as np
 
     strings, _ = lm_scoring.byte_strings([PASSAGE.encode() * 5])
-    model = lm_scoring.MixingModel(lm_scoring.count_tables(strings, np.ones(len(strings))), [PASSAGE.encode()])
     context = strings[40] & lm_scoring.CONTEXT
     every = context | (np.arange(256, dtype=np.uint64) << np.uint64(40))
-    assert math.isclose((10 ** model.log10_probability(every)).sum(), 1, rel_tol=1e-6)
+    place, inputs = predictions_of(np.concatenate((strings, every)), np.repeat([1, 0], [len(strings), 256]))
+    model = lm_scoring.MixingModel()
+    at = np.searchsorted(place, lm_scoring.places(every))
+    scores = model.score(model.prepared(inputs, lm_scoring.byte_bits(place)), at, np.arange(256))
+    assert math.isclose((10**scores).sum(), 1, rel_tol=1e-5)
+
+
+def test_contexts_keep_their_own_counts_however_many_there_are():
+    import numpy as np
+
+    draw = np.random.default_rng(4)
+    strings = np.unique(draw.integers(0, 1 << 48, 400_000, dtype=np.uint64))
+    place, inputs = predictions_of(strings, np.ones(len(strings)))
+    bits = lm_scoring.byte_bits(place) * 2.0 - 1
+    lone = np.bincount(np.unique(place >> np.uint64(8), return_inverse=True)[1])[np.unique(place >> np.uint64(8), return_inverse=True)[1]] == 1
+    assert lone.mean() > 0.99
+    assert (inputs[lone][:, :, 5] == np.rint(np.log(1.4 / 0.4) * lm_scoring.SCALE) * bits[lone]).all()
 
 
 def test_language_id_on_held_out_texts(spark):
