@@ -11,6 +11,11 @@ sums them. The strings, laid out by context, give each string's predictions; tho
 joined to the distinct strings of each part of the texts, so the counts may grow with
 the corpus while a task holds one part.
 
+Weights and last stage are fitted to every byte of every training text by Newton
+steps, whose sums are made in tasks. A byte is predicted from counts without itself;
+equal strings have equal predictions, so each is worked out once. While a text is
+scored, both go on learning from it, ``STEP`` bytes at a time.
+
 Beside it stands a word model with additive smoothing. A word more frequent than one in
 ``FREQUENT`` is looked up in a table that can't exceed that many rows; the
 others are joined by their 64-bit hash.
@@ -38,8 +43,11 @@ PIECE = 1 << 16
 TEXT_BYTES = 1 << 20
 PART_BYTES = 32 << 20
 HELD_KEYS = 1 << 20
+PASSES = 8
 LANES = 32
 STEP = 64
+RATE = 0.0007
+FOLLOW = 1 / STEP
 BINS = 24
 SCALE = 16
 WORD, STRING = 0, 1
@@ -143,7 +151,7 @@ class MixingModel:
         return tuple(np.concatenate((x, np.zeros_like(x, shape=(1, x.shape[1])))) for x in (rows, bits, np.concatenate(pieces)))
 
     def score(self, strings: tuple[np.ndarray, np.ndarray, np.ndarray], codes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text.
+        """Log10 probability of each text, learning on from each text as it goes.
 
         ``codes`` gives the row of ``strings``, which are ``prepared``, at each byte of the texts; they begin at ``first``.
         """
@@ -171,6 +179,9 @@ class MixingModel:
             cell = rows + prediction_bin(odds)
             likely = np.clip((one + refined[cell]) / 2, 1e-6, 1 - 1e-6)
             total += np.einsum("ltb,lt->l", np.log(np.abs(likely + bit - 1)), inside.astype(np.float32))
+            own += (RATE / SCALE**2) * ((bit - one).transpose(0, 2, 1)[:, :, None] @ x).transpose(0, 1, 3, 2)
+            cell = cell.ravel()
+            refined += FOLLOW * (np.bincount(cell, bit.ravel(), len(refined)) - np.bincount(cell, minlength=len(refined)) * refined)
         return total / np.log(10)
 
 
@@ -277,6 +288,54 @@ def from_binary(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int8), *parts]).reshape(-1, 8, ORDERS + 1)
 
 
+def fit_sums(inputs: np.ndarray, bits: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums over all occurrences for each bit and gate: loss, slope and curvature by the weights; then zeros and ones by bin."""
+    sums, cells = np.zeros((8, ORDERS + 1, 1 + ORDERS + ORDERS**2)), np.zeros((8, BINS, 2))
+    mixed = mix(inputs, weights)
+    one = squash(mixed.astype(np.float64))
+    for i in range(8):
+        cells[i] = np.bincount(prediction_bin(mixed[:, i]) * 2 + bits[:, i], times, 2 * BINS).reshape(-1, 2)
+        for gate in range(1, ORDERS + 1):
+            rows = np.flatnonzero(inputs[:, i, ORDERS] == gate)
+            x, p, bit, n = inputs[rows, i, :ORDERS] / SCALE, one[rows, i], bits[rows, i], times[rows]
+            curve = (x * (n * p * (1 - p))[:, None]).T @ x
+            sums[i, gate] = np.concatenate(([-(n * np.log(np.where(bit, p, 1 - p))).sum()], (n * (bit - p)) @ x, curve.ravel()))
+    return np.concatenate((sums.ravel(), cells.ravel()))
+
+
+def train(predicted: DataFrame) -> MixingModel:
+    """Fit the mixing model to every counted occurrence in ``predicted``, the rows of ``string_predictions``."""
+    counted, model = predicted.filter("n > 0").select("key", "n", "left_out"), MixingModel()
+
+    def sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0
+            for table in gathered(batches, PIECE):
+                bits = byte_bits(places(table["key"].to_numpy().view(np.uint64)))
+                total = total + fit_sums(from_binary(table["left_out"]), bits, table["n"].to_numpy(), weights)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+        total = np.zeros(8 * ((ORDERS + 1) * (1 + ORDERS + ORDERS**2) + 2 * BINS))
+        for row in counted.mapInArrow(add_up, "sums binary").collect():
+            total += np.frombuffer(row["sums"])
+        return total[: -16 * BINS].reshape(8, ORDERS + 1, -1), total[-16 * BINS :].reshape(8, BINS, 2)
+
+    weights, step = model.weights, np.zeros_like(model.weights)
+    lowest = np.full((8, ORDERS + 1), np.inf)
+    for _ in range(PASSES):
+        now, _ = sums(weights + step)
+        better = now[:, :, 0] < lowest
+        weights = np.where(better[:, :, None], weights + step, weights)
+        lowest = np.where(better, now[:, :, 0], lowest)
+        curve = now[:, :, 1 + ORDERS :].reshape(8, ORDERS + 1, ORDERS, ORDERS) + np.eye(ORDERS)
+        newton = np.linalg.solve(curve, now[:, :, 1 : 1 + ORDERS, None])[..., 0]
+        step = np.where(better[:, :, None], newton, step / 2)
+    cells = sums(weights)[1]
+    model.weights, model.refined = weights, (cells[:, :, 1] + model.refined) / (cells.sum(axis=2) + 1)
+    return model
+
+
 def in_parts(docs: DataFrame, id_column: str) -> DataFrame:
     """The texts of ``docs``, lowered, in parts of bounded size, each followed by its distinct 6-byte strings.
 
@@ -342,7 +401,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
     shared = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
     parts = materialize(in_parts(docs, id_column), "language-texts")
     predicted = materialize(string_predictions(statistics, parts.filter("key is not null")), "language-predictions")
-    scores = mixing_scores(parts, predicted, MixingModel())
+    scores = mixing_scores(parts, predicted, train(predicted))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = shared.value

@@ -276,6 +276,17 @@ def test_contexts_keep_their_own_counts_however_many_there_are():
     assert (inputs[lone][:, :, 5] == np.rint(np.log(1.4 / 0.4) * lm_scoring.SCALE) * bits[lone]).all()
 
 
+def test_mixing_weights_learn_from_long_texts_and_go_on_within_a_text(spark):
+    """Made-up text of more than 32 KB."""
+    long = spark.createDataFrame([(1, " ".join(f"long{i * i % 977} tale{i % 13}" for i in range(4000)))], "doc_id long, text string")
+    statistics = lm_scoring.corpus_statistics(long)
+    model = lm_scoring.train(lm_scoring.string_predictions(statistics, statistics.select("key").limit(0)))
+    assert abs(model.weights - lm_scoring.MixingModel().weights).max() > 0.1
+    other = spark.createDataFrame([(2, "zq xj " * 400)], "doc_id long, text string")
+    adapted = lm_scoring.score_texts(other, long).first()["bits_per_byte"]
+    assert adapted < 0.9 * lm_scoring.score_texts(other.selectExpr("doc_id", "substr(text, 1, 60) text"), long).first()["bits_per_byte"]
+
+
 def test_language_id_on_held_out_texts(spark):
     """Invented text built from each language's common words."""
     common = {
