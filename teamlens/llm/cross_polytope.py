@@ -4,7 +4,8 @@ A pseudo-random rotation (three rounds of random signs and a fast Hadamard
 transform) turns each unit vector, and the signed axis nearest to it names its
 bucket. Each of ``TABLES`` tables has its own rotation. Queries also look into the
 buckets of their next nearest axes. In every bucket met, all candidates are ranked
-by exact cosine, and each query's best are merged over all buckets.
+by exact cosine, and each query's best are merged over all buckets. Queries that met
+fewer than k candidates this way are ranked against all vectors, block by block.
 
 Equal vectors are indexed once with their smallest ids, which is all that a result
 of k rows can hold of them. Large buckets are cut into parts of bounded size, each
@@ -19,11 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamlens.llm.common import materialize
+
 TABLES = 16
 PROBES = 4
 ROUNDS = 3
 SEED = 5
 PART_ROWS = 20_000
+BLOCK_QUERIES = 2_000
 
 
 def hadamard(values: np.ndarray) -> np.ndarray:
@@ -104,7 +108,8 @@ def nearest_neighbours(
         known = F.create_map(*[F.lit(x) for row in large for x in (row["bucket"], -(-row["count"] // PART_ROWS))])
         cuts = F.coalesce(known[F.col("bucket")], F.lit(1))
     held = held.withColumn("part", F.pmod(F.xxhash64("ids"), cuts).cast("int"))
-    asked = _keys(plain(queries).filter(fits), tables, probes)
+    wanted = plain(queries).filter(fits)
+    asked = _keys(wanted, tables, probes)
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), (cuts - 1).cast("int"))))
 
     def rank(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -119,16 +124,29 @@ def nearest_neighbours(
         return pd.DataFrame({"query_id": asking["id"].to_numpy()[of], "ids": rows["ids"].to_numpy()[top.ravel()], "score": score})
 
     group = ["bucket", "part"]
-    found = (
-        asked.groupBy(*group)
-        .cogroup(held.groupBy(*group))
-        .applyInPandas(rank, "query_id long, ids array<long>, score double")
-    )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.distinct().select("query_id", F.explode("ids").alias("vec_id"), "score")
-        .filter(F.col("query_id") != F.col("vec_id"))
-        .withColumn("rank", F.row_number().over(best))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+
+    def best(asked: DataFrame, held: DataFrame) -> DataFrame:
+        met = asked.groupBy(*group).cogroup(held.groupBy(*group)).applyInPandas(rank, "query_id long, ids array<long>, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            met.distinct().select("query_id", F.explode("ids").alias("vec_id"), "score")
+            .filter(F.col("query_id") != F.col("vec_id"))
+            .withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+
+    found = materialize(best(asked, held), "neighbours")
+    full = found.filter(F.col("rank") == k).select("query_id")
+    short = wanted.join(full, F.col("id") == F.col("query_id"), "left_anti")
+    blocks = -(-short.count() // BLOCK_QUERIES)
+    if not blocks:
+        return found
+    parts = -(-index.filter(fits).count() // PART_ROWS)
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asked = short.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("part", every(parts))
+    held = index.filter(fits).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).withColumn("bucket", every(blocks))
+    return found.join(full, "query_id", "left_semi").unionByName(best(asked, held))

@@ -66,6 +66,17 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert cross_polytope.nearest_neighbours(data.limit(0), data.limit(0)).count() == 0
 
 
+def test_outlying_queries_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(7)
+    tight = draw.normal(size=(1, 64)) + 0.01 * draw.normal(size=(300, 64))
+    vectors = np.concatenate((tight, draw.normal(size=(20, 64))))
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = cross_polytope.nearest_neighbours(data, data.filter("vec_id >= 300")).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, rank) for q in range(300, 320) for rank in range(1, 6)]
+    few = cross_polytope.nearest_neighbours(data.filter("vec_id >= 316"), data.filter("vec_id >= 316")).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in few) == [(a, b) for a in range(316, 320) for b in range(316, 320) if a != b]
+
+
 def test_url_rules_and_trees(spark):
     """Made-up URLs; hosts with 'casino' or 'spam' are labelled unwanted."""
     fixed = [
