@@ -2,7 +2,9 @@
 
 Texts are compared with A-Z lowered and every run of other ASCII characters than
 letters and digits as one space. Benchmark items are cut into overlapping windows
-of ``WINDOW`` bytes; a shorter item is one window. A window of length L that occurs
+of ``WINDOW`` bytes; a shorter item is one window. For partial quotes there are also
+windows of ``QUOTE_WINDOW`` bytes, which start so close to each other that every quote
+of ``SHORTEST_QUOTE`` bytes (about 13 words) holds a whole one, wherever it begins. A window of length L that occurs
 in a document with at most k edits shares at least L + 1 - q - k * q of its q-grams
 with it, all of them within k of one diagonal.
 
@@ -30,9 +32,11 @@ from teamlens.llm.common import MIX, chunks, utf8
 Q = 10
 WINDOW = 80
 STEP = 40
+SHORTEST_QUOTE = 75
+QUOTE_WINDOW = 60
 MAX_EDITS = 5
 MARK_BITS = 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 5 << 20
 SEPARATE = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 FOUND = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
@@ -67,6 +71,12 @@ def edits_within(window: bytes, region: bytes, limit: int) -> tuple[int, int, in
     return int(row[end]), max(0, end - len(window)), end
 
 
+def spans(size: int, window: int, step: int) -> set[tuple[int, int]]:
+    """Start and end of windows every ``step`` bytes of a text, the last of them at its end."""
+    last = max(0, size - window)
+    return {(start, min(size, start + window)) for start in (*range(0, last, step), last)}
+
+
 class Passages:
     """The windows of a block of benchmark items, indexed by q-gram."""
 
@@ -76,9 +86,8 @@ class Passages:
             text = normalised(raw)
             if len(text) < 2 * Q:
                 continue
-            last = max(0, len(text) - WINDOW)
-            for start in sorted({*range(0, last, STEP), last}):
-                window = text[start : start + WINDOW]
+            for start, end in sorted(spans(len(text), WINDOW, STEP) | spans(len(text), QUOTE_WINDOW, SHORTEST_QUOTE - QUOTE_WINDOW + 1)):
+                window = text[start:end]
                 found = qgrams(np.frombuffer(window, np.uint8))
                 of.append(np.full(len(found), len(self.window)))
                 at.append(np.arange(len(found)))

@@ -172,6 +172,15 @@ def test_benchmark_passages_are_found_with_small_edits(spark, docs):
     assert decontamination.without_passages(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_quotes_of_the_shortest_length_are_found_at_any_offset():
+    item = " ".join(f"{word}{i * i % 89}" for i, word in enumerate(PASSAGE.split() * 3))
+    passages = decontamination.Passages([(1, item.encode())])
+    size = decontamination.SHORTEST_QUOTE
+    quotes = [item[at : at + size] for at in range(len(item) - size + 1) if " " not in (item[at], item[at + size - 1])]
+    found = passages.in_texts([f"Made-up words before {quote} and others after it".encode() for quote in quotes])
+    assert len(quotes) > 100 and all(found)
+
+
 def test_mix_reaches_the_targets(spark):
     rows = [(i, "w " * (1 + i * i % 97), None, ["a", "b", "c", None][min(3, i % 7)], 1) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix long")
