@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamlens.llm import (
-    cross_polytope, decontamination, language_id, license_scan, line_dedup, lm_scoring, mixing, simhash_dedup, token_files, url_filter,
+    cross_polytope, decontamination, language_id, license_scan, line_dedup, lm_scoring, mixing, ranked_search, repeated_bytes,
+    simhash_dedup, token_files, url_filter, whitening,
 )
 from teamlens.llm.common import doc_bucket, read_table
 from teamlens.llm.url_filter import Rule
@@ -91,3 +92,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.ambiguous"
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier ones, and the digest of what stays without them."""
+    kept = repeated_bytes.without_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding, counted in steps of 1/64, along the sixteen principal components: one row for each component."""
+    vectors = whitening.usable(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    counted = vectors.select("vec_id", steps.alias("steps"))
+    model = whitening.fit(counted, "steps")
+    error = whitening.identity_error(counted, "steps", model)
+    rows = F.lit(model.rows).cast("long")
+    away = F.zip_with("steps", F.array(*map(F.lit, model.sums.tolist())).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(rows, x), total))
+    apart = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*map(F.lit, (model.variances / (model.total_variance or 1.0)).tolist())).cast("array<double>")
+    white = whitening.whiten(counted.withColumn("deviation", apart), "steps", model)
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), rows.alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
