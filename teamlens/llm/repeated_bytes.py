@@ -17,8 +17,8 @@ the longest text has bytes. So texts are first cut into short pieces that line u
    and all but the earliest are repeats.
 
 Spark's sorted shuffle files feed the columns, so a task holds the pieces of one batch
-of anchors. Pieces that agree in full are met once per 4 MB of text. An anchor with
-very many different pieces is left to a plain aggregation of its single windows.
+of anchors. Pieces that agree in full are met once per 4 MB of text. An anchor that
+is met very often is left to a plain aggregation of its single windows.
 
 Null and empty texts lose nothing. Rows with one id and different texts are documents
 of their own, ordered by a checksum; rows that agree in both are one document. Rows
@@ -32,15 +32,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from teamlens.llm.common import MIX, MIX2, chunks, laid_out, materialize, utf8
+from teamlens.llm.common import CHUNK_BYTES, MIX, MIX2, chunks, laid_out, utf8
 
 LENGTH = 100
 GRAM = 16
-# An anchor with more different pieces than this is settled window by window.
-MANY_PIECES = 20_000
+# An anchor met more often than this is settled window by window.
+MANY_PIECES = 200_000
+PLACED_AT_ONCE = 10_000
 LAST_ID = (1 << 63) - 1
 # UTF-8 never holds this byte: it stands where a piece has no symbol.
 ABSENT = 0xFF
@@ -136,7 +139,7 @@ def _document() -> list[Column]:
     """What names a document: its id, and a checksum that tells apart texts of one id."""
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-        (F.crc32(utf8()) % (1 << 16)).cast("int").alias("twin"),
+        F.coalesce((F.crc32(utf8()) % (1 << 16)).cast("int"), F.lit(0)).alias("twin"),
     ]
 
 
@@ -159,9 +162,29 @@ def _unpacked(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (runs >> 14) & 0xFFFFFFFF, (runs >> 7) & 127, runs & 127
 
 
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel between executors: each compressed on its own."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(text) for text in texts.to_pylist()], pa.binary())
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Runs of rows with about ``CHUNK_BYTES`` of text, and their texts unpacked."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        texts, start, size = [], 0, 0
+        for i, packed in enumerate(batch.column("text").to_pylist(), 1):
+            texts.append(unpack(packed))
+            size += len(texts[-1])
+            if size >= CHUNK_BYTES or i == len(batch):
+                yield batch.slice(start, i - start), texts
+                texts, start, size = [], i, 0
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text of each run; of pieces that agree in full within a chunk, the earliest."""
-    for batch, values in chunks(batches, "text"):
+    for batch, values in _texts(batches):
         data, starts, _ = laid_out(values, 8)
         lists = batch.column("runs")
         sizes = lists.value_lengths().to_numpy()
@@ -198,9 +221,10 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         text = np.frombuffer(pieces.buffers()[2], np.uint8)
         most = length - GRAM
         symbols = np.full((most + length, len(run)), ABSENT, dtype=np.uint8)
-        size = np.diff(offsets)
-        column = np.arange(size.sum()) - np.repeat(offsets[:-1] - offsets[0], size) + np.repeat(most - distance, size)
-        symbols[column, np.repeat(np.arange(len(run)), size)] = text[offsets[0] : offsets[-1]]
+        for start in range(0, len(run), PLACED_AT_ONCE):
+            some = np.arange(start, min(start + PLACED_AT_ONCE, len(run)))
+            size = offsets[some + 1] - offsets[some]
+            symbols[spread(most - distance[some], size), np.repeat(some, size)] = text[offsets[some[0]] : offsets[some[-1] + 1]]
         age = np.empty(len(run), dtype=np.int64)
         age[np.lexsort((run, doc))] = np.arange(len(run))
         kept = earliest_windows(symbols, anchor, age, length)
@@ -232,13 +256,13 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated bytes."""
-    for batch, values in chunks(batches, "text"):
+    for batch, values in _texts(batches):
         left, removed, spans = [], [], []
         for i, text in enumerate(values):
             runs, kept = batch.column("runs")[i].as_py(), batch.column("kept")[i].as_py()
             gone = np.zeros(len(text), dtype=bool)
             if runs:
-                first, count, _ = _unpacked(np.array([run["run"] for run in runs]))
+                first, count, _ = _unpacked(np.array(runs))
                 repeats = np.zeros(len(text), dtype=np.int8)
                 repeats[spread(first, count)] = 1
                 if kept:
@@ -264,34 +288,36 @@ def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
                             F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))).alias("step"))
     place = F.struct("doc", "twin", (F.col("first") + F.col("step")).alias("first"))
     text = F.expr(f"substring(piece, step + 1, {length})")
-    return windows.groupBy(text.alias("window")).agg(F.min(place).alias("place")).select("place.*", F.lit(1).cast("long").alias("count"))
+    return windows.groupBy(F.sha2(text, 256).alias("window")).agg(F.min(place).alias("place")).select("place.*", F.lit(1).cast("long").alias("count"))
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = LENGTH, many_pieces: int = MANY_PIECES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): each document and the bytes that stay, as binary.
 
-    ``length`` lies between 17 and 112.
+    ``length`` lies between 17 and 112. The result is one plan in which the texts are dealt out by document
+    once, for cutting pieces and for removing bytes. Anchors are found twice, which is cheaper than storing them.
     """
-    texts = docs.select("doc_id", *_document(), utf8().alias("text"))
-    runs = materialize(_runs(texts.select("doc", "twin", "text"), length), "anchors")
-    repeated = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
     document = ["doc", "twin"]
+    texts = docs.select(*_document(), utf8().alias("text"))
+    runs = _runs(texts, length)
+    repeated = runs.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > many_pieces).alias("crowded"))
     of_document = (
         runs.join(repeated, "anchor").withColumn("twin", F.shiftright("run", 46).cast("int"))
-        .groupBy(*document).agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+        .groupBy(*document).agg(F.collect_list(F.struct("anchor", "run", "crowded")).alias("runs"))
     )
-    of_document = materialize(of_document, "repeated-anchors")
-    pieces = materialize(
-        texts.select(*document, "text").join(of_document, document)
-        .mapInArrow(lambda batches: _pieces(batches, length), "anchor long, doc long, run long, piece binary"),
-        "aligned-pieces",
+    marked = texts.withColumn("text", _packed("text")).join(of_document, document, "left")
+
+    def pieces(crowded: bool) -> DataFrame:
+        wanted = F.filter("runs", lambda run: run["crowded"] == crowded)
+        return marked.withColumn("runs", wanted).filter(F.size("runs") > 0).mapInArrow(
+            lambda batches: _pieces(batches, length), "anchor long, doc long, run long, piece binary"
+        )
+
+    kept = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        lambda batches: _settle(batches, length), "doc long, twin int, first long, count long"
     )
-    crowded = pieces.groupBy("anchor").count().filter(F.col("count") > many_pieces).select("anchor")
-    sorted_pieces = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    kept = sorted_pieces.mapInArrow(lambda batches: _settle(batches, length), "doc long, twin int, first long, count long")
-    kept = kept.unionByName(_single_windows(pieces.join(crowded, "anchor", "left_semi"), length))
+    kept = kept.unionByName(_single_windows(pieces(True), length))
     kept = kept.groupBy(*document).agg(F.collect_list(F.struct("first", "count")).alias("kept"))
-    marked = texts.join(of_document.join(kept, document, "left"), document, "left")
-    return marked.select("doc_id", "text", "runs", "kept").mapInArrow(
-        lambda batches: _removed(batches, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    return marked.join(kept, document, "left").select(
+        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "text", F.col("runs.run").alias("runs"), "kept"
+    ).mapInArrow(lambda batches: _removed(batches, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
