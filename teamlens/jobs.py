@@ -18,7 +18,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamlens.operators import cleaning, dictionary, kpis, modeling, periods, quality
+from teamlens.operators import cleaning, dictionary, forecasting, kpis, model_drivers, modeling, periods, quality, revisions, staffing
 from teamlens.operators import gold as gold_ops
 from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
 from teamlens.operators.periods import ALL_SITES
@@ -136,6 +136,11 @@ def gold_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold(spark, source_dir)
 
 
+def gold_from_csv(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """The gold table built from CSV extracts with headers, one file or folder ``<table>.csv`` for each source."""
+    return GoldBuild(load_sources(spark, extracts_dir, "csv")).gold
+
+
 def risk_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each gold row's collective risk split into its six weighted terms."""
     return gold_ops.risk_components(_gold(spark, source_dir))
@@ -471,6 +476,11 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return _models(spark, source_dir).leaderboard()
 
 
+def leavers_model_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the retained model's test error grows when one feature's values are shuffled."""
+    return model_drivers.leavers_model_drivers(_models(spark, source_dir))
+
+
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row summarising a run: gold size and latest figures, quality and best model."""
     b = _build(spark, source_dir)
@@ -561,3 +571,60 @@ def recruitment_lead_time_by_site(spark: SparkSession, source_dir: str) -> DataF
 def team_skill_coverage_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per team and reported month, skill coverage and its change since the previous report."""
     return kpis.team_skill_coverage_change(_build(spark, source_dir).skill_summary)
+
+
+# Staffing plans, releases and revisions --------------------------------------
+
+
+def site_headcount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each site's headcount in the coming month from its trend."""
+    return staffing.site_headcount_forecast(_build(spark, source_dir).team_month)
+
+
+def small_group_masked_release(spark: SparkSession, source_dir: str, min_people: float = staffing.MIN_PEOPLE) -> DataFrame:
+    """Monthly staffing and attrition per site and job family, with small groups masked for wide release."""
+    return staffing.small_group_masked_release(_build(spark, source_dir).team_month, min_people)
+
+
+def team_assignment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team-months reported under another site or job family than the team's usual one."""
+    return staffing.team_assignment_conflicts(_build(spark, source_dir).team_month)
+
+
+def skill_cover_within_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and skill, the shortage that other teams of the site could cover."""
+    b = _build(spark, source_dir)
+    return staffing.skill_cover_within_site(b.team_month, b.clean_skills)
+
+
+def site_attrition_structure_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each site's yearly attrition, split into the effect of its job families and its own."""
+    return staffing.site_attrition_structure_effect(_build(spark, source_dir).team_month)
+
+
+def missing_team_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of months in which a known team sent no headcount report."""
+    return staffing.missing_team_reports(_build(spark, source_dir).team_month)
+
+
+def hiring_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positions that each site and job family must still open to reach planned headcount."""
+    b = _build(spark, source_dir)
+    return staffing.hiring_plan(b.team_month, b.recruitment, b.medians)
+
+
+def gold_changes_between_cutoffs(
+    spark: SparkSession, source_dir: str, from_cutoff: str = "2026-12-01 00:00:00", to_cutoff: str | None = None
+) -> DataFrame:
+    """Gold keys that late or re-sent reports added or revised between two arrival cut-offs."""
+    return revisions.gold_changes_between_cutoffs(load_sources(spark, source_dir), from_cutoff, to_cutoff)
+
+
+def quarantined_report_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw report rows that cleaning drops, with the reason; replaces the stored quarantine table."""
+    return _stored(revisions.quarantined_report_rows(load_sources(spark, source_dir)), "quarantine", output_dir)
+
+
+def next_month_leavers_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's voluntary leavers per site and job family, with a backtest on the latest month."""
+    return forecasting.next_month_leavers_forecast(_build(spark, source_dir))

@@ -210,7 +210,9 @@ class LeastSquaresModel:
         label_col: str = "label",
         output_col: str = "prediction",
         rcond: float = 1e-10,
+        ridge: float = 0.0,
     ) -> LeastSquaresModel:
+        """``ridge`` pulls the coefficients towards 0, by that share of each feature's variance."""
         joint = VectorAssembler(
             inputCols=[features_col, label_col], outputCol="_joint", handleInvalid="error"
         ).transform(train.select(features_col, label_col))
@@ -227,6 +229,7 @@ class LeastSquaresModel:
         # A constant column has no correlation (NaN); its covariance is 0.
         cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
         sxx, sxy = cov[:-1, :-1], cov[:-1, -1]
+        sxx = sxx + ridge * np.diag(np.diag(sxx))
         beta = np.linalg.pinv(sxx, rcond=rcond, hermitian=True) @ sxy
         intercept = float(mean[-1] - mean[:-1] @ beta)
         return LeastSquaresModel(intercept, tuple(float(b) for b in beta), features_col, output_col)
@@ -321,8 +324,11 @@ class LeaversModels:
     def all_mean(self) -> Column:
         return self.features.select(F.avg("label")).scalar()
 
-    def _predictions(self, model: str) -> DataFrame:
-        base = self.vectors
+    def predict(self, rows: DataFrame, model: str) -> DataFrame:
+        """``rows`` of feature columns with the floored prediction of one fitted model."""
+        return self._predictions(model, self.prep.transform(_category_columns(rows)))
+
+    def _predictions(self, model: str, base: DataFrame) -> DataFrame:
         if model == "mean_baseline":
             return base.withColumn("prediction", _floor0(self.train_mean))
         fitted, raw = (self.linear, "linear_raw") if model == "linear_regression" else (
@@ -356,6 +362,11 @@ class LeaversModels:
             F.min_by("model", F.struct("mae_raw", "position"))
         ).scalar()
 
+    @cached_property
+    def selected_name(self) -> str:
+        """The retained model's name as text, for jobs that go on with that model only."""
+        return self.metrics.agg(F.min_by("model", F.struct("mae_raw", "position"))).first()[0]
+
     def comparison(self) -> DataFrame:
         """One row per model: rounded hold-out metrics, usage note and the selection flag."""
         usage = F.create_map(*(x for m in MODELS for x in (F.lit(m), F.lit(USAGE[m]))))
@@ -396,7 +407,7 @@ class LeaversModels:
 
         Only the requested model is fitted.
         """
-        return self._predictions(model).select(*FEATURE_KEY, "in_test", "label", "prediction")
+        return self._predictions(model, self.vectors).select(*FEATURE_KEY, "in_test", "label", "prediction")
 
     def score_all(self) -> DataFrame:
         """Every feature row scored by the retained model.

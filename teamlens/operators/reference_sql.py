@@ -13,6 +13,8 @@ appends its final ``SELECT``.
 
 from __future__ import annotations
 
+from teamlens.operators.staffing_sql import STAFFING_QUERIES
+
 MISSING = "('', 'NA', 'N/A', 'n/a', 'null', 'NaN')"
 WS = (
     r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
@@ -674,13 +676,15 @@ def reference_sql(name: str) -> str | None:
         )
     if name in QUERIES:
         return GOLD_VIEWS + QUERIES[name]
+    if name in STAFFING_QUERIES:
+        return GOLD_VIEWS + STAFFING_QUERIES[name]
     return None
 
 
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL for every query that has one."""
     names = (
-        list(QUERIES) + list(STANDALONE) + list(STANDALONE_QUALITY)
+        list(QUERIES) + list(STAFFING_QUERIES) + list(STANDALONE) + list(STANDALONE_QUALITY)
         + ["quality_summary", "data_dictionary_check"]
     )
     return {n: reference_sql(n) for n in names}

@@ -8,10 +8,12 @@ dates happens later, as column expressions (see ``teamlens.functions``).
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -77,23 +79,63 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, file_format: str =
     return spark.read.schema(RAW_SCHEMAS[name]).format(file_format).load(path)
 
 
+class ExtractIncomplete(RuntimeError):
+    """An extract, or a column that it should have, is missing."""
+
+
+# Quoted fields may hold commas, doubled quotes and line breaks; white space is kept.
+CSV_OPTIONS = {
+    "header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of an extract by their header; files without any line are left out."""
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
+    )
+    firsts = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in firsts.collect():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        files.setdefault(tuple(name.strip() for name in names), []).append(row["file_path"])
+    return files
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Bind CSV columns to ``schema`` by header name; absent columns are null, others are left out.
+    """Bind the columns of each CSV file to ``schema`` by the file's own header.
 
-    All files of a folder must share one header; a file with another one raises.
-    Empty fields are null. Arrival times without a time zone are UTC.
+    Column order may differ between files, and unknown columns are ignored. A missing
+    extract or column raises ``ExtractIncomplete``. Empty fields are null. Arrival times
+    without a time zone are UTC.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    header = reader.csv(path).columns
-    rows = reader.schema(StructType([StructField(c, StringType()) for c in header])).csv(path)
-    zoned = r"(Z|[+-]\d{2}:?\d{2})$"
-    columns = []
-    for field in schema:
-        value = rows[field.name] if field.name in header else F.lit(None).cast("string")
-        if field.dataType == TimestampType():
-            value = F.when(value.rlike(zoned), value).otherwise(F.concat(value, F.lit("Z"))).try_cast("timestamp")
-        columns.append(value.alias(field.name))
-    return rows.select(*columns)
+    try:
+        headers = _headers(spark, path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        headers = {}
+    if not headers:
+        raise ExtractIncomplete(f"there is no extract at {path}")
+    out = None
+    for header, files in sorted(headers.items()):
+        absent = [field.name for field in schema if field.name not in header]
+        if absent:
+            raise ExtractIncomplete(f"column {', '.join(absent)} is missing in {files[0]}")
+        # Columns are named by place, as a header may repeat or leave out a name.
+        places = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
+        rows = spark.read.options(**CSV_OPTIONS).schema(places).csv(files)
+        part = rows.select(*(_field(rows[f"_{header.index(field.name)}"], field) for field in schema))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _field(value: Column, field: StructField) -> Column:
+    if field.dataType == TimestampType():
+        zoned = r"(Z|[+-]\d{2}:?\d{2})$"
+        value = F.when(value.rlike(zoned), value).otherwise(F.concat(value, F.lit("Z"))).try_cast("timestamp")
+    return value.alias(field.name)
 
 
 def as_utc_instant(value: str | datetime) -> datetime:

@@ -3,7 +3,7 @@
 import pytest
 
 from teamlens.operators.gold import GoldBuild
-from teamlens.sources.raw import HEADCOUNT, ROLES, SOURCE_TABLES, load_sources, read_raw
+from teamlens.sources.raw import RAW_SCHEMAS, ROLES, SKILLS, SOURCE_TABLES, ExtractIncomplete, load_sources, read_raw
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +39,27 @@ def test_same_gold_from_both_formats(spark, small_dir, csv_dir):
     assert text.count() == stored.count() > 0
 
 
-def test_absent_columns_are_null_and_plain_times_are_utc(spark, tmp_path):
-    (tmp_path / "headcount_reports.csv").write_text("extra,site,received_at\nx,Lyon,2024-03-01 10:00:00\ny,Metz,soon\n")
-    (tmp_path / "job_roles.csv").write_text("critical_role_flag,job_family\n1,\"Data \"\"Core\"\"\"\n")
-    rows = read_raw(spark, str(tmp_path), HEADCOUNT, "csv").selectExpr("site", "month", "unix_seconds(received_at)").collect()
-    assert sorted(map(tuple, rows)) == [("Lyon", None, 1709287200), ("Metz", None, None)]
-    assert tuple(read_raw(spark, str(tmp_path), ROLES, "csv").first()) == ('Data "Core"', "1")
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "job_roles.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('critical_role_flag,job_family\n1,"Data ""Core"", new\nline"\n')
+    (folder / "b.csv").write_text('\ufeffjob_family,extra,critical_role_flag\n  ,x,0\n Été\t,y,\n')
+    (folder / "c.csv").write_text("")
+    rows = read_raw(spark, str(tmp_path), ROLES, "csv").collect()
+    assert {tuple(row) for row in rows} == {('Data "Core", new\nline', "1"), ("  ", "0"), (" Été\t", None)}
+
+
+def test_plain_times_are_utc(spark, tmp_path):
+    names = [c for c in RAW_SCHEMAS[SKILLS].names if c != "received_at"]
+    lines = [",".join([*names, "received_at"]), ",,a,,,2024-03-01 10:00:00", ",,b,,,soon"]
+    (tmp_path / "skill_reports.csv").write_text("\n".join(lines))
+    rows = read_raw(spark, str(tmp_path), SKILLS, "csv").selectExpr("skill_name", "month", "unix_seconds(received_at)").collect()
+    assert sorted(map(tuple, rows)) == [("a", None, 1709287200), ("b", None, None)]
+
+
+def test_missing_extracts_and_columns_are_named(spark, tmp_path):
+    with pytest.raises(ExtractIncomplete, match="headcount_reports"):
+        load_sources(spark, str(tmp_path), "csv")
+    (tmp_path / "job_roles.csv").write_text("job_family,flag\nIT,1\n")
+    with pytest.raises(ExtractIncomplete, match="critical_role_flag is missing in .*job_roles"):
+        read_raw(spark, str(tmp_path), ROLES, "csv")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from teamlens import jobs
-from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
+from teamlens.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, GoldBuild
 from teamlens.plans import refresh
 from teamlens.plans.refresh import OUTPUTS, gold_as_of_cutoff, merge_changes
+from teamlens.sources import month_table
 from teamlens.sources.published import (
     EXPORT_SCHEMA,
     OutputUnreadable,
@@ -102,6 +103,27 @@ def test_as_of_cutoff_ignores_later_arrivals(spark, scratch):
     assert again.exceptAll(early).count() == 0 and early.exceptAll(again).count() == 0
 
 
+def test_unchanged_months_keep_their_files(spark, scratch):
+    sources = _micro_with_late_rows(spark)
+    gold_as_of_cutoff(spark, sources, "2025-06-01 00:00:00", scratch, "run-1")
+    gold_as_of_cutoff(spark, sources, "2030-01-01 00:00:00", scratch, "run-2")
+    runs = {r["month"].isoformat(): r["data_run"] for r in month_table.manifest(spark, scratch)}
+    assert runs == {"2025-01-01": "run-1", "2025-03-01": "run-2", "2025-05-01": "run-2"}
+    # Going back drops the later month and leaves the earlier version readable.
+    gold_as_of_cutoff(spark, sources, "2025-06-01 00:00:00", scratch, "run-3")
+    assert month_table.read_months(spark, scratch, GOLD_SCHEMA).select("month").distinct().count() == 2
+    assert month_table.read_months(spark, scratch, GOLD_SCHEMA, "run-2").select("month").distinct().count() == 3
+
+
+def test_merging_an_empty_table(spark, scratch):
+    rows = spark.createDataFrame([(dt.date(2025, 1, 1), 1.0)], "month date, x double")
+    assert month_table.merge_months(rows, scratch, "run-1") == [dt.date(2025, 1, 1)]
+    assert month_table.merge_months(rows.limit(0), scratch, "run-2") == []
+    assert month_table.read_months(spark, scratch, rows.schema).count() == 0
+    assert month_table.merge_months(rows.union(rows), scratch, "run-3") == [dt.date(2025, 1, 1)]
+    assert month_table.read_months(spark, scratch, rows.schema).count() == 2
+
+
 def test_refresh_writes_seven_outputs(spark, data_dir, scratch):
     counts = {r.output_name: r.row_count for r in
               jobs.refresh_all_outputs(spark, f"{data_dir}/sf0.001", scratch).collect()}
