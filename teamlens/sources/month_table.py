@@ -19,7 +19,7 @@ from teamlens.sources.published import RUN_COLUMN, write_run
 VERSIONS = "_versions"
 MANIFEST_SCHEMA = "month date, data_run string, content string"
 # Figures that agree to so many decimals are the same; the rest comes from the order of addition.
-DECIMALS = 6
+DECIMALS = 9
 
 
 def _contents(table: DataFrame) -> dict:
@@ -43,11 +43,12 @@ def manifest(spark: SparkSession, base: str, version: str | None = None) -> list
     return stored.filter((F.col(RUN_COLUMN) == wanted) & F.col("month").isNotNull()).collect()
 
 
-def merge_months(table: DataFrame, base: str, run_id: str) -> list:
+def merge_months(table: DataFrame, base: str, run_id: str, months: list | None = None) -> list:
     """Make ``table`` the newest version at ``base``; return the months whose files were written.
 
     Rows that changed are replaced, new ones added and absent ones dropped, by rewriting
-    their months. ``table`` has a date column ``month`` without nulls, and is computed once.
+    their months. With ``months``, ``table`` holds those months only and the others stay as
+    they are. ``table`` has a date column ``month`` without nulls, and is computed once.
     """
     spark = table.sparkSession
     held = table.persist()
@@ -60,6 +61,10 @@ def merge_months(table: DataFrame, base: str, run_id: str) -> list:
     finally:
         held.unpersist()
     runs = {m: run_id if m in changed else stored[m]["data_run"] for m in contents}
+    if months is not None:
+        others = {m: r for m, r in stored.items() if m not in months}
+        runs |= {m: r["data_run"] for m, r in others.items()}
+        contents |= {m: r["content"] for m, r in others.items()}
     # A version without months still needs a row, or its manifest would be empty and unseen.
     rows = [(m, runs[m], contents[m]) for m in sorted(contents)] or [(None, None, None)]
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{base}/{VERSIONS}/{RUN_COLUMN}={run_id}")

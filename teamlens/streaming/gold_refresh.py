@@ -9,10 +9,11 @@ report row is counted exactly once, repeats in the source count as often as
 they occur, and a replay after a restart is not counted twice. No watermark
 is set: a late row for an old month updates that month whatever its delay.
 
-Because the imputation medians are global, a single late row can change
-imputed values in any month, so each micro-batch rebuilds gold from the
-complete consolidated state (one row per group, not per report row) and
-publishes it as a new committed version. Readers always see a complete gold.
+A micro-batch emits the groups that it changed. They are merged into a stored
+table of consolidated groups, and gold is rebuilt for the months they touch. The
+imputation medians are global: only if one of them moved are the other months
+rebuilt too, and even then months whose rows stay the same keep their files.
+Readers always see a complete gold.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ from teamlens.operators.consolidation import (
     skill_aggregates,
     workforce_aggregates,
 )
-from teamlens.operators.gold import GOLD_COLUMNS, build_gold
+from teamlens.operators.gold import GOLD_COLUMNS, build_gold, imputation_medians
 from teamlens.session import STATE_PARTITIONS, start_with_state_partitions
-from teamlens.sources.published import publish, read_published
+from teamlens.sources.month_table import merge_months, read_months
+from teamlens.sources.published import has_commit, publish, read_published
 from teamlens.sources.raw import (
     HEADCOUNT,
     RAW_SCHEMAS,
@@ -66,6 +68,7 @@ _MEASURES = {
     "time_to_fill_days": "double",
     "offer_acceptance_rate": "double",
 }
+MEDIANS_SCHEMA = "median_time_to_fill_days double, median_offer_acceptance_rate double"
 _GRAIN_TYPES = {"month": "date", "site": "string", "job_family": "string", "team_id": "bigint"}
 
 
@@ -93,25 +96,32 @@ def _tagged(clean: DataFrame, source: str) -> DataFrame:
     return clean.select(*cols)
 
 
-def consolidated_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Streaming consolidation of the three feeds, one row per source and grain."""
-    h = clean_headcount_reports(read_report_stream(spark, landing_dir, HEADCOUNT, max_files_per_trigger))
-    s = clean_skill_reports(read_report_stream(spark, landing_dir, SKILLS, max_files_per_trigger))
-    r = clean_recruitment_reports(
-        read_report_stream(spark, landing_dir, RECRUITMENT, max_files_per_trigger)
-    )
-    rows = _tagged(h, "workforce").unionByName(_tagged(s, "skills")).unionByName(
-        _tagged(r, "recruitment")
+def consolidated(headcount: DataFrame, skills: DataFrame, recruitment: DataFrame) -> DataFrame:
+    """Consolidation of raw rows of the three feeds, streaming or not: one row per source and grain."""
+    rows = (
+        _tagged(clean_headcount_reports(headcount), "workforce")
+        .unionByName(_tagged(clean_skill_reports(skills), "skills"))
+        .unionByName(_tagged(clean_recruitment_reports(recruitment), "recruitment"))
     )
     return rows.groupBy("source", *_GRAIN).agg(
         *workforce_aggregates(), *skill_aggregates(), *recruitment_aggregates()
     )
 
 
-def gold_from_state(state: DataFrame, roles: DataFrame) -> DataFrame:
-    """Gold rebuilt from the consolidated state of one micro-batch."""
+def _team_months(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("source") == "workforce")
+
+
+def _recruitment(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("source") == "recruitment").select(
+        *RECRUITMENT_GRAIN, "open_positions", "time_to_fill_days", "offer_acceptance_rate"
+    )
+
+
+def gold_from_state(state: DataFrame, roles: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Gold rebuilt from consolidated groups; ``medians`` are taken from these groups if not given."""
     src = F.col("source")
-    team_month = state.filter(src == "workforce").select(
+    team_month = _team_months(state).select(
         *WORKFORCE_GRAIN,
         "headcount_actual",
         "headcount_planned",
@@ -130,10 +140,41 @@ def gold_from_state(state: DataFrame, roles: DataFrame) -> DataFrame:
             "skills_under_covered",
         )
     )
-    recruitment = state.filter(src == "recruitment").select(
-        *RECRUITMENT_GRAIN, "open_positions", "time_to_fill_days", "offer_acceptance_rate"
-    )
-    return build_gold(team_month, skills, recruitment, roles).select(*GOLD_COLUMNS)
+    return build_gold(team_month, skills, _recruitment(state), roles, medians).select(*GOLD_COLUMNS)
+
+
+def merge_groups(state: DataFrame, roles: DataFrame, gold_dir: str, run_id: str) -> list:
+    """Merge changed groups into the stored ones and bring gold up to date; return the gold months written.
+
+    ``state`` holds the complete figures of each changed group, so merging it again after a
+    stop changes nothing. The medians are recorded last: a run that stopped before finds
+    the old ones and compares with them again.
+    """
+    spark = state.sparkSession
+    # Months are bounded by the calendar.
+    months = sorted(row["month"] for row in state.select("month").distinct().collect())
+    if not months:
+        return []
+    groups_dir, medians_dir = f"{gold_dir}/groups", f"{gold_dir}/medians"
+    stored = read_months(spark, groups_dir, state.schema).filter(F.col("month").isin(months)).alias("stored")
+    same = F.lit(True)
+    for c in ("source", *_GRAIN):
+        same &= F.col(f"stored.{c}").eqNullSafe(F.col(f"changed.{c}"))
+    kept = stored.join(state.select("source", *_GRAIN).alias("changed"), same, "left_anti")
+    merge_months(kept.unionByName(state), groups_dir, run_id, months)
+
+    groups = read_months(spark, groups_dir, state.schema)
+    now = imputation_medians(_team_months(groups), _recruitment(groups)).collect()
+    medians = spark.createDataFrame(now, MEDIANS_SCHEMA)
+    before = read_published(spark, medians_dir, medians.schema).collect() if has_commit(spark, medians_dir) else None
+    if now == before:
+        groups = groups.filter(F.col("month").isin(months))
+    else:
+        months = None
+    written = merge_months(gold_from_state(groups, roles, medians), f"{gold_dir}/gold", run_id, months)
+    if now != before:
+        publish(medians, medians_dir, run_id)
+    return written
 
 
 def start_gold_stream(
@@ -161,13 +202,13 @@ def start_gold_stream(
         state = state.persist()
         try:
             run = f"{batch_id:012d}-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%fZ')}"
-            publish(gold_from_state(state, roles), gold_dir, run, partition_by=("month",))
+            merge_groups(state, roles, gold_dir, run)
         finally:
             state.unpersist()
 
     writer = (
-        consolidated_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.outputMode("complete")
+        consolidated(*(read_report_stream(spark, landing_dir, table, max_files_per_trigger) for table in (HEADCOUNT, SKILLS, RECRUITMENT)))
+        .writeStream.outputMode("update")
         .foreachBatch(publish_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -179,5 +220,5 @@ def start_gold_stream(
 
 
 def read_stream_gold(spark: SparkSession, gold_dir: str, schema) -> DataFrame:
-    """The latest gold version published by the stream."""
-    return read_published(spark, gold_dir, schema).select(*GOLD_COLUMNS)
+    """The latest gold version merged by the stream."""
+    return read_months(spark, f"{gold_dir}/gold", schema).select(*GOLD_COLUMNS)

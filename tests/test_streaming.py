@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from teamlens import jobs
 from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
 from teamlens.operators.quality import data_quality_report
-from teamlens.sources.raw import REPORT_TABLES, ROLES, load_sources, read_raw
+from teamlens.sources.raw import REPORT_TABLES, ROLES, RawSources, load_sources, read_raw
 from teamlens.streaming import gold_refresh, quality_monitor
 
 CUT = "2022-06-01 00:00:00"
@@ -58,6 +58,23 @@ def test_gold_stream_resumes_and_matches_batch(spark, data_dir, scratch):
     assert _rounded(expected.select(*GOLD_COLUMNS)).exceptAll(_rounded(got)).count() == 0
 
 
+def test_a_batch_without_moved_medians_writes_its_own_months(spark, micro, scratch):
+    roles = GoldBuild(micro).roles
+
+    def merge(name, headcount, others):
+        state = gold_refresh.consolidated(headcount, others.skills, others.recruitment)
+        return [month.isoformat() for month in gold_refresh.merge_groups(state, roles, f"{scratch}/out", name)]
+
+    nothing = RawSources(micro.headcount.limit(0), micro.skills.limit(0), micro.recruitment.limit(0), micro.roles)
+    assert merge("run-1", micro.headcount, micro) == ["2025-01-01", "2025-03-01"]
+    # Team 3 reports under a site without hiring figures, so neither median moves.
+    again = micro.headcount.filter("team_id = '3'")
+    assert merge("run-2", again.withColumn("headcount_actual", F.lit("44")), nothing) == ["2025-03-01"]
+    assert merge("run-3", nothing.headcount, nothing) == []
+    stored = gold_refresh.read_stream_gold(spark, f"{scratch}/out", GoldBuild(micro).gold.schema)
+    assert {r["team_id"]: r["headcount_actual"] for r in stored.filter("month = '2025-03-01'").collect()} == {1: 40.0, 2: 0.0, 3: 44.0}
+
+
 def test_quality_monitor_resumes_and_matches_batch(spark, data_dir, scratch):
     landing = f"{scratch}/landing"
     roles_dir = _roles_dir(spark, data_dir, scratch)
