@@ -18,7 +18,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamlens.operators import cleaning, dictionary, forecasting, kpis, model_drivers, modeling, periods, quality, revisions, staffing
+from teamlens.operators import cleaning, dictionary, forecasting, kpis, model_drivers, modeling, periods, quality, report, revisions, staffing
 from teamlens.operators import gold as gold_ops
 from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
 from teamlens.operators.periods import ALL_SITES
@@ -206,6 +206,11 @@ def refresh_all_outputs(spark: SparkSession, source_dir: str, output_dir: str |
     return refresh.refresh_all_outputs(spark, load_sources(spark, source_dir), out)
 
 
+def management_report(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """One row with the management report's figures, from the outputs that ``refresh_all_outputs`` stored last."""
+    return report.report_figures(spark, f"{output_root(spark, output_dir)}/outputs")
+
+
 # Data quality -----------------------------------------------------------------
 
 

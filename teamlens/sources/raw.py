@@ -9,6 +9,8 @@ dates happens later, as column expressions (see ``teamlens.functions``).
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -163,6 +165,16 @@ class RawSources:
             ROLES: self.roles,
         }
 
+    @contextmanager
+    def read_once(self) -> Iterator[None]:
+        """Keep the rows for the length of the block, so that jobs which share them read each source once."""
+        held = [rows.persist() for rows in self.by_name().values()]
+        try:
+            yield
+        finally:
+            for rows in held:
+                rows.unpersist()
+
     def where_received_by(self, cutoff: str | datetime) -> RawSources:
         """The report rows that had arrived by ``cutoff`` (inclusive).
 
