@@ -28,6 +28,10 @@ ROUNDS = 3
 SEED = 5
 PART_ROWS = 20_000
 BLOCK_QUERIES = 2_000
+ROUNDING = 1e-9
+# Cosines that agree to so many decimals are ties.
+DECIMALS = 12
+SCORED_AT_ONCE = 100_000
 
 
 def hadamard(values: np.ndarray) -> np.ndarray:
@@ -117,17 +121,27 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": [], "ids": [], "score": []}, dtype=object)
         q, x = np.stack(asking["vector"].to_list()), np.stack(rows["vector"].to_list())
         rough = (q / np.linalg.norm(q, axis=1)[:, None]) @ (x / np.linalg.norm(x, axis=1)[:, None]).T
-        top = np.argsort(-rough, axis=1, kind="stable")[:, : k + 2]
-        of = np.repeat(np.arange(len(q)), top.shape[1])
-        a, b = q[of], x[top.ravel()]
-        score = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-        return pd.DataFrame({"query_id": asking["id"].to_numpy()[of], "ids": rows["ids"].to_numpy()[top.ravel()], "score": score})
+        last = min(k + 2, len(x)) - 1
+        least = -np.partition(-rough, last, axis=1)[:, last] - ROUNDING
+        # Every row that rounding might have put behind others is scored exactly.
+        of, at = np.nonzero(rough >= least[:, None])
+        score = np.empty(len(of))
+        for start in range(0, len(of), SCORED_AT_ONCE):
+            some = slice(start, start + SCORED_AT_ONCE)
+            a, b = q[of[some]], x[at[some]]
+            score[some] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+        first_id = np.fromiter((ids[0] for ids in rows["ids"]), np.int64, len(rows))
+        order = np.lexsort((first_id[at], -np.round(score, DECIMALS), of))
+        of = of[order]
+        best = np.arange(len(of)) - np.searchsorted(of, of) <= k
+        of, chosen = of[best], order[best]
+        return pd.DataFrame({"query_id": asking["id"].to_numpy()[of], "ids": rows["ids"].to_numpy()[at[chosen]], "score": score[chosen]})
 
     group = ["bucket", "part"]
 
     def best(asked: DataFrame, held: DataFrame) -> DataFrame:
         met = asked.groupBy(*group).cogroup(held.groupBy(*group)).applyInPandas(rank, "query_id long, ids array<long>, score double")
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        order = Window.partitionBy("query_id").orderBy(F.round("score", DECIMALS).desc(), "vec_id")
         return (
             met.distinct().select("query_id", F.explode("ids").alias("vec_id"), "score")
             .filter(F.col("query_id") != F.col("vec_id"))

@@ -14,7 +14,6 @@ share of belief stays below ``MIN_SCORE``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ SMOOTHING = 0.5
 MIN_SCORE = 0.5
 CODE_SEED = 11
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 TRIGRAM = np.uint64(0xFFFFFF)
 
 
@@ -127,7 +125,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             for _, texts in chunks([pa.RecordBatch.from_arrays([value], ["text"])], "text"):
                 shares = model.scores(texts) if model.languages else np.zeros((len(texts), 1))
                 best, top = shares.argmax(axis=1), shares.max(axis=1)
-                letters = np.fromiter((bool(LETTER.search(t.decode())) for t in texts), bool, len(texts))
+                letters = np.fromiter((any(map(str.isalpha, t.decode())) for t in texts), bool, len(texts))
                 known = letters & bool(model.languages)
                 names = np.where(known, np.array([*model.languages, UNKNOWN], dtype=object)[best], UNKNOWN)
                 parts.append(pa.StructArray.from_arrays(

@@ -319,6 +319,14 @@ def test_language_id_on_held_out_texts(spark):
     assert {r["language"]["lang"] for r in nothing.collect()} == {"und"}
 
 
+def test_numbers_and_signs_are_no_letters(spark):
+    rows = [("the cat and the dog", "en"), ("le chat et le chien", "fr")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    texts = spark.createDataFrame([("½ ² 12 ① Ⅳ _",), ("",), (None,), ("2 é",)], "text string")
+    found = [row["language"]["lang"] for row in language_id.with_language(texts.coalesce(1), model).collect()]
+    assert found[:3] == ["und"] * 3 and found[3] in ("en", "fr")
+
+
 @pytest.mark.parametrize("languages", [2, 3, 5, 9, 40])
 def test_codewords_differ(languages):
     codes = language_id.codewords(languages)

@@ -77,6 +77,15 @@ def test_outlying_queries_get_all_their_neighbours(spark):
     assert sorted((r["query_id"], r["vec_id"]) for r in few) == [(a, b) for a in range(316, 320) for b in range(316, 320) if a != b]
 
 
+def test_ties_go_to_the_smaller_id(spark):
+    vector = np.random.default_rng(6).normal(size=16)
+    rows = [(i, (vector * (i + 1)).tolist()) for i in range(40)] + [(i, (-vector * i).tolist()) for i in range(40, 60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = cross_polytope.nearest_neighbours(table, table.filter("vec_id in (0, 3)")).collect()
+    near = {query: [row["vec_id"] for row in sorted(found, key=lambda r: r["rank"]) if row["query_id"] == query] for query in (0, 3)}
+    assert near == {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5]}
+
+
 def test_url_rules_and_trees(spark):
     """Made-up URLs; hosts with 'casino' or 'spam' are labelled unwanted."""
     fixed = [
