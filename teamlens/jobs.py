@@ -618,6 +618,11 @@ def hiring_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return staffing.hiring_plan(b.team_month, b.recruitment, b.medians)
 
 
+def quarterly_scope_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staffing, attrition and risk for every quarter and every site, job family and team."""
+    return staffing.quarterly_scope_report(_gold(spark, source_dir))
+
+
 def gold_changes_between_cutoffs(
     spark: SparkSession, source_dir: str, from_cutoff: str = "2026-12-01 00:00:00", to_cutoff: str | None = None
 ) -> DataFrame:

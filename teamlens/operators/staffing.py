@@ -14,6 +14,8 @@ from teamlens.functions import MISSING_SKILL_LABEL
 from teamlens.operators.periods import latest_month
 
 MIN_PEOPLE = 5
+# The choice of every quarter, or of all members of a scope.
+ALL = "Tous"
 
 
 def site_headcount_forecast(team_month: DataFrame) -> DataFrame:
@@ -204,3 +206,35 @@ def hiring_plan(team_month: DataFrame, recruitment: DataFrame, medians: DataFram
     needed = F.col("headcount_planned") - F.col("headcount_actual") + F.col("expected_leavers") - F.col("open_positions")
     # greatest() would turn an unknown need into 0.
     return joined.withColumn("positions_to_open", F.when(needed < 0, 0.0).otherwise(needed))
+
+
+def quarterly_scope_report(gold: DataFrame) -> DataFrame:
+    """Staffing, attrition and risk for every choice of a quarter and a scope, all together included.
+
+    Headcounts are those of the quarter's last month in gold, 0 for a member absent there.
+    Leavers add up over the quarter, and attrition is a monthly rate.
+    """
+    scopes = {ALL: F.lit(ALL), "Sites": F.col("site"), "Métiers": F.col("job_family"), "Équipes": F.col("team_id").cast("string")}
+    sums = ("headcount_actual", "headcount_planned", "voluntary_leavers")
+    means = ("recruitment_tension", "skill_coverage", "collective_risk")
+    # Each gold row counts once in each scope; partial sums keep the copies small.
+    members = F.explode(F.array(*(F.struct(F.lit(s).alias("scope"), m.alias("member")) for s, m in scopes.items())))
+    monthly = gold.select(F.trunc("month", "month").alias("month"), members.alias("of"), *sums, *means).groupBy(
+        "month", "of.scope", "of.member"
+    ).agg(
+        *(F.sum(c).alias(c) for c in sums), *(F.sum(c).alias(c) for c in means), *(F.count(c).alias(f"{c}_rows") for c in means)
+    )
+    quarter = F.concat(F.lit("T"), F.quarter("month"), F.lit(" "), F.year("month"))
+    dated = monthly.withColumn("quarter", F.explode(F.array(quarter, F.lit(ALL))))
+    last = dated.groupBy("quarter").agg(F.max("month").alias("last_month"))
+    at_end = F.col("month") == F.col("last_month")
+    report = dated.join(last, "quarter").groupBy("quarter", "scope", "member").agg(
+        *(F.coalesce(F.sum(F.when(at_end, F.col(c))), F.lit(0.0)).alias(c) for c in sums[:2]),
+        F.sum("voluntary_leavers").alias("voluntary_leavers"),
+        (F.sum("voluntary_leavers") / F.greatest(F.sum("headcount_actual"), F.lit(1.0))).alias("attrition"),
+        *(F.try_divide(F.sum(c), F.sum(f"{c}_rows")).alias(c) for c in means),
+    )
+    return report.select(
+        "quarter", "scope", "member", *sums[:2], (F.col("headcount_actual") - F.col("headcount_planned")).alias("headcount_gap"),
+        "voluntary_leavers", "attrition", *means,
+    )

@@ -120,6 +120,24 @@ SELECT site, job_family, a AS headcount_actual, p AS headcount_planned, o AS ope
 FROM plan
 """
 
+QUARTERLY_SCOPE_REPORT = """
+, dated AS (
+  SELECT *, date_trunc('month', month)::DATE AS m, 'T' || quarter(month) || ' ' || year(month) AS quarter FROM gold
+  UNION ALL SELECT *, date_trunc('month', month)::DATE, 'Tous' FROM gold
+),
+scoped AS (
+  SELECT 'Tous' AS scope, 'Tous' AS member, * FROM dated UNION ALL SELECT 'Sites', site, * FROM dated
+  UNION ALL SELECT 'Métiers', job_family, * FROM dated UNION ALL SELECT 'Équipes', CAST(team_id AS VARCHAR), * FROM dated
+),
+ends AS (SELECT quarter, max(m) AS e FROM dated GROUP BY quarter)
+SELECT quarter, scope, member, coalesce(sum(headcount_actual) FILTER (WHERE m = e), 0.0) AS headcount_actual,
+       coalesce(sum(headcount_planned) FILTER (WHERE m = e), 0.0) AS headcount_planned,
+       coalesce(sum(headcount_actual - headcount_planned) FILTER (WHERE m = e), 0.0) AS headcount_gap,
+       sum(voluntary_leavers) AS voluntary_leavers, sum(voluntary_leavers) / greatest(sum(headcount_actual), 1.0) AS attrition,
+       avg(recruitment_tension) AS recruitment_tension, avg(skill_coverage) AS skill_coverage, avg(collective_risk) AS collective_risk
+FROM scoped JOIN ends USING (quarter) GROUP BY ALL
+"""
+
 _FIGURES = ("headcount_actual", "headcount_planned", "voluntary_leavers", "open_positions", "skills_required", "skills_available")
 
 
@@ -154,5 +172,6 @@ STAFFING_QUERIES = {
     "site_attrition_structure_effect": SITE_ATTRITION_STRUCTURE_EFFECT,
     "missing_team_reports": MISSING_TEAM_REPORTS,
     "hiring_plan": HIRING_PLAN,
+    "quarterly_scope_report": QUARTERLY_SCOPE_REPORT,
     "gold_changes_between_cutoffs": GOLD_CHANGES_BETWEEN_CUTOFFS,
 }
