@@ -18,12 +18,14 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamlens.operators import cleaning, dictionary, forecasting, kpis, model_drivers, modeling, periods, quality, report, revisions, staffing
+from teamlens.operators import (
+    cleaning, dictionary, drift, forecasting, kpis, model_drivers, modeling, periods, quality, report, revisions, saved_model, staffing,
+)
 from teamlens.operators import gold as gold_ops
 from teamlens.operators.gold import GOLD_COLUMNS, GoldBuild
 from teamlens.operators.periods import ALL_SITES
-from teamlens.plans import refresh
-from teamlens.session import new_run_id, output_root
+from teamlens.plans import refresh, release
+from teamlens.session import new_run_id, output_root, shared_root
 from teamlens.sources import published
 from teamlens.sources.raw import load_sources
 from teamlens.streaming import gold_refresh, quality_monitor
@@ -122,6 +124,17 @@ def build_gold_table(spark: SparkSession, source_dir: str, output_dir: str | Non
     )
 
 
+def publish_gold_if_valid(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build gold and release it only if all its checks pass; one row per check."""
+    return release.publish_gold_if_valid(_build(spark, source_dir), f"{output_root(spark, output_dir)}/gold_release")
+
+
+def released_gold(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+    """The gold table that passed its checks last, as ``publish_gold_if_valid`` released it."""
+    base = f"{output_root(spark, output_dir)}/gold_release"
+    return published.read_published(spark, base, gold_ops.GOLD_SCHEMA).select(*gold_ops.GOLD_COLUMNS)
+
+
 def stored_gold(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
     """The gold table that ``build_gold_table`` stored last, as input for the functions of ``operators.kpis``.
 
@@ -486,6 +499,37 @@ def leavers_model_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_drivers.leavers_model_drivers(_models(spark, source_dir))
 
 
+def model_input_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the latest month's model inputs have moved away from earlier months, furthest first."""
+    return drift.model_input_drift(feature_table(spark, source_dir))
+
+
+def score_latest_month(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the latest month's feature rows from the stored leavers model, without fitting anything."""
+    model = saved_model.load_saved_model(spark, f"{output_root(spark, output_dir)}/leavers_model")
+    rows = feature_table(spark, source_dir)
+    month = F.trunc("month", "MM")
+    return model.score(rows.filter(month == rows.select(F.max(month)).scalar()))
+
+
+def score_month_with_saved_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on the months before the latest, store the selected model, and score the latest month from it.
+
+    Later months are scored by ``score_latest_month`` alone. Without an earlier month nothing is
+    stored and there are no rows.
+    """
+    shared_root(spark)
+    gold = _gold(spark, source_dir).checkpoint()
+    features, month = modeling.feature_table(gold), F.trunc("month", "MM")
+    latest = features.agg(F.max(month)).first()[0]
+    new, earlier = features.filter(month == F.lit(latest).cast("date")), gold.filter(month < F.lit(latest).cast("date"))
+    if modeling.feature_table(earlier).isEmpty():
+        return saved_model.SavedLeaversModel(modeling.MODELS[0], 0.0).score(new.limit(0))
+    base = f"{output_root(spark, output_dir)}/leavers_model"
+    saved_model.save_selected_model(modeling.LeaversModels(earlier), base)
+    return saved_model.load_saved_model(spark, base).score(new)
+
+
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row summarising a run: gold size and latest figures, quality and best model."""
     b = _build(spark, source_dir)

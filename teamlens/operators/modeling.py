@@ -97,7 +97,7 @@ def with_split(features: DataFrame, seed: int = SEED, share: float = TEST_SHARE)
     return features.withColumn("in_test", in_test_expr(seed, share))
 
 
-def _category_columns(df: DataFrame) -> DataFrame:
+def with_categories(df: DataFrame) -> DataFrame:
     """Category values prefixed with their column name, so a blank label still names a feature."""
     return df.withColumns(
         {f"{c}_category": F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(""))) for c in CATEGORIES}
@@ -278,7 +278,7 @@ class LeaversModels:
         laid_out = rows.repartition(self.partitions, *FEATURE_KEY).sortWithinPartitions(*order)
         # Persisted only while the checkpoint is written, so gold is computed
         # once; later reads come from the checkpoint files.
-        staged = _category_columns(laid_out).persist()
+        staged = with_categories(laid_out).persist()
         checkpointed = staged.checkpoint()
         staged.unpersist()
         return checkpointed
@@ -326,7 +326,7 @@ class LeaversModels:
 
     def predict(self, rows: DataFrame, model: str) -> DataFrame:
         """``rows`` of feature columns with the floored prediction of one fitted model."""
-        return self._predictions(model, self.prep.transform(_category_columns(rows)))
+        return self._predictions(model, self.prep.transform(with_categories(rows)))
 
     def _predictions(self, model: str, base: DataFrame) -> DataFrame:
         if model == "mean_baseline":
