@@ -6,10 +6,11 @@ combined in the logistic domain by weights that a gate selects (the bit's positi
 how many contexts are known). A last stage refines the mixed prediction by what
 followed such predictions before.
 
-Counting covers every training text. Tasks count distinct 6-byte strings, and Spark
-sums them. The strings, laid out by context, give each string's predictions; those are
-joined to the distinct strings of each part of the texts, so the counts may grow with
-the corpus while a task holds one part.
+Counting covers every training text. Texts are cut once, in parts of bounded size, into
+their distinct 6-byte strings with counts. All parts' strings meet by context, where they are
+added up; each string's predictions go straight back to the parts that hold it. So
+the counts may grow with the corpus while a task holds one part. Contexts of up to two bytes
+have few counts, which every task gets; only the predictions of longer ones are stored.
 
 Weights and last stage are fitted to every byte of every training text by Newton
 steps, whose sums are made in tasks. A byte is predicted from counts without itself;
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamlens.llm.common import ASCII_SPACE, bytes_where, chunks, laid_out, materialize, utf8, word_hashes
@@ -50,7 +51,7 @@ RATE = 0.0007
 FOLLOW = 1 / STEP
 BINS = 24
 SCALE = 16
-WORD, STRING = 0, 1
+UNKNOWN = -128
 WORD_BYTE = bytes_where(lambda b: b not in ASCII_SPACE.encode())
 CONTEXT = np.uint64((1 << 40) - 1)
 BYTE = np.uint64(8)
@@ -76,6 +77,11 @@ def places(strings: np.ndarray) -> np.ndarray:
     return (strings & CONTEXT) << BYTE | strings >> np.uint64(40)
 
 
+def strings_at(place: np.ndarray) -> np.ndarray:
+    """The strings that have these ``places``."""
+    return place >> BYTE | (place & np.uint64(255)) << np.uint64(40)
+
+
 def shortened(place: np.ndarray, order: int) -> np.ndarray:
     """Places with only the newest ``order`` bytes of the context."""
     return place >> BYTE >> np.uint64(40 - 8 * order) << BYTE | place & np.uint64(255)
@@ -103,24 +109,49 @@ def summed(place: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return known, np.bincount(at, times, len(known)).astype(np.int64)
 
 
-def predictions(place: np.ndarray, times: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's log odds of a one, in steps of 1 / ``SCALE``, and last how many contexts are known: (string, 8, ORDERS + 1).
+def odds_along(asked: np.ndarray, known: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Log odds of a one for the eight bits after each asked context, in steps of 1 / ``SCALE``: (2, asked, 8).
+
+    The second array is the same without one occurrence of the asked byte itself. A context that was never seen has ``UNKNOWN``.
+    """
+    found, sign = counts_along(known, times, asked), byte_bits(asked).T * 2.0 - 1
+    odds = np.empty((2, len(asked), 8), np.int8)
+    for own in range(2):
+        seen, other = np.maximum(found[1:] - own, 0), found[:-1] - found[1:]
+        steps = np.clip(np.rint(np.log((seen + 0.4) / (other + 0.4)) * SCALE), -127, 127)
+        odds[own] = np.where(seen + other > 0, steps * sign, UNKNOWN).T
+    return odds
+
+
+def short_odds(place: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """``odds_along`` the contexts of under ``SHORT`` bytes, whose counts are in ``short``: (2, string, 8, SHORT)."""
+    odds = np.empty((2, len(place), 8, SHORT), np.int8)
+    for order, (known, times) in enumerate(short):
+        asked, at = np.unique(shortened(place, order), return_inverse=True)
+        odds[..., order] = odds_along(asked, known, times)[:, at]
+    return odds
+
+
+def long_odds(place: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """``odds_along`` the longer contexts: (2, string, 8, ORDERS - SHORT).
 
-    The second array is the same without one occurrence of the string itself. ``place`` must hold
-    all strings that share their newest ``SHORT`` context bytes; ``short`` has the counts of shorter contexts.
+    ``place`` must hold all strings that share their newest ``SHORT`` context bytes.
     """
-    inputs = np.zeros((2, len(place), 8, ORDERS + 1), np.int8)
-    sign = byte_bits(place) * 2.0 - 1
-    for order in range(ORDERS):
+    odds = np.empty((2, len(place), 8, ORDERS - SHORT), np.int8)
+    for order in range(SHORT, ORDERS):
         asked, at = np.unique(shortened(place, order), return_inverse=True)
-        known, n = short[order] if order < SHORT else (asked, np.bincount(at, times, len(asked)))
-        found = counts_along(known, n, asked)
-        for own, of in enumerate(inputs):
-            seen, other = np.maximum(found[1:] - own, 0), found[:-1] - found[1:]
-            odds = np.log((seen + 0.4) / (other + 0.4)) * SCALE
-            of[:, :, order] = np.clip(np.rint(odds), -127, 127).T[at] * sign * (seen + other > 0).T[at]
-            of[:, :, ORDERS] += (seen + other > 0).T[at]
-    return inputs[0], inputs[1]
+        odds[..., order - SHORT] = odds_along(asked, asked, np.bincount(at, times, len(asked)))[:, at]
+    return odds
+
+
+def gated(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """The mixing model's inputs: all predictors' log odds, 0 if unknown, and last how many contexts are known: (string, 8, ORDERS + 1)."""
+    inputs = np.zeros((len(short), 8, ORDERS + 1), np.int8)
+    inputs[..., :SHORT], inputs[..., SHORT:ORDERS] = short, long
+    known = inputs[..., :ORDERS] != UNKNOWN
+    inputs[..., :ORDERS] *= known
+    inputs[..., ORDERS] = known.sum(axis=2)
+    return inputs
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -186,106 +217,136 @@ class MixingModel:
 
 
 class Tally:
-    """Counts of 64-bit keys, added up within a task until ``HELD_KEYS`` of them are held."""
+    """Distinct 64-bit keys and how often each was counted."""
 
-    def __init__(self, kind: int):
-        self.kind = kind
+    def __init__(self):
         self.keys, self.times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def add(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Count ``values``; hands out all counts and starts anew when they are too many to hold."""
+    def add(self, values: np.ndarray, counted: np.ndarray) -> None:
+        """Take in ``values``, counting those for which ``counted`` is 1."""
         codes, keys = pd.factorize(values)
-        times = np.bincount(codes)
+        times = np.bincount(codes, counted, len(keys))
         codes, self.keys = pd.factorize(np.concatenate((self.keys, keys)))
-        self.times = np.bincount(codes, np.concatenate((self.times, times))).astype(np.int64)
-        if len(self.keys) >= HELD_KEYS:
-            yield from self.rows()
+        self.times = np.bincount(codes, np.concatenate((self.times, times)), len(self.keys)).astype(np.int64)
+
+    def rows(self, part: int | None) -> Iterator[pa.RecordBatch]:
+        """All counts, by key, as rows of ``in_parts``; starts anew."""
+        order = np.argsort(self.keys)
+        for start in range(0, len(order), PIECE):
+            at = order[start : start + PIECE]
+            none = [pa.nulls(len(at), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(at), pa.int64()), *none, pa.array(self.keys[at].view(np.int64)), pa.array(self.times[at])], PART_NAMES
+            )
+        self.__init__()
 
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(self.keys), PIECE):
-            keys, times = self.keys[start : start + PIECE], self.times[start : start + PIECE]
-            kind = pa.array(np.full(len(keys), self.kind, np.int32))
-            yield pa.RecordBatch.from_arrays([kind, pa.array(keys.view(np.int64)), pa.array(times)], ["kind", "key", "n"])
-        self.keys, self.times = self.keys[:0], self.times[:0]
 
+def in_parts(docs: DataFrame, learnt: Column, id_column: str) -> DataFrame:
+    """The texts of ``docs``, lowered, in parts of bounded size, with what was counted in them.
 
-def corpus_statistics(docs: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word and each 6-byte string occurs in ``docs``; the end of a text is word 0."""
+    (part, row, doc_id, text, key, n): a row has a text, or a 6-byte string's place with its count in
+    the part, or without a part a word with its count. Only texts for which ``learnt`` holds are
+    counted; other texts' strings are there with n = 0. The end of a text is word 0.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, strings = Tally(WORD), Tally(STRING)
-        for _, texts in chunks(batches, "text", TEXT_BYTES):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size, words, strings = None, 0, Tally(), Tally()
+        for batch, texts in chunks(batches, "text", TEXT_BYTES):
             texts = [text.lower() for text in texts]
-            found = word_hashes(laid_out(texts, 1, b"\n")[0], WORD_BYTE)[1]
-            yield from words.add(np.append(found, np.zeros(len(texts), np.uint64)))
-            yield from strings.add(byte_strings(texts)[0])
-        yield from words.rows()
-        yield from strings.rows()
+            part = batch.column("row")[0].as_py() if part is None else part
+            columns = [pa.array(np.full(len(texts), part)), batch.column("row"), batch.column("doc_id"), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.int64())], PART_NAMES)
+            counted = batch.column("learnt").to_numpy(zero_copy_only=False).astype(np.int8)
+            found, first = byte_strings(texts)
+            strings.add(found, np.repeat(counted, np.diff(first, append=len(found))))
+            learn = [text for text, yes in zip(texts, counted, strict=True) if yes]
+            found = np.append(word_hashes(laid_out(learn, 1, b"\n")[0], WORD_BYTE)[1], np.zeros(len(learn), np.uint64))
+            words.add(found, np.ones(len(found), np.int8))
+            size += sum(map(len, texts))
+            if size >= PART_BYTES or len(strings.keys) >= HELD_KEYS:
+                strings.keys = places(strings.keys)
+                yield from strings.rows(part)
+                part, size = None, 0
+            if len(words.keys) >= HELD_KEYS:
+                yield from words.rows(None)
+        strings.keys = places(strings.keys)
+        yield from strings.rows(part)
+        yield from words.rows(None)
+
+    source = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"), utf8().alias("text"),
+        F.coalesce(learnt, F.lit(False)).alias("learnt"),
+    )
+    return source.mapInArrow(cut, "part long, row long, doc_id long, text binary, key long, n long")
+
+
+def part_strings(parts: DataFrame) -> DataFrame:
+    """(part, place, n) for each part's distinct strings."""
+    return parts.filter("part is not null and key is not null").select("part", F.col("key").alias("place"), "n")
 
-    counted = docs.select(utf8().alias("text")).mapInArrow(count, "kind int, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
+def short_counts(strings: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each context length under ``SHORT``, the sorted places and their counts: at most 2 ** 24 of them."""
+    older = ((1 << 8 * (ORDERS - SHORT)) - 1) << 8
+    rows = strings.filter("n > 0").groupBy(F.expr(f"place & ~{older}L").alias("place")).agg(F.sum("n").alias("n")).toPandas()
+    place, times = rows["place"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    return [summed(shortened(place, order), times) for order in range(SHORT)]
 
-def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches put together to tables of at least ``rows`` rows, but for the last."""
-    held: list[pa.RecordBatch] = []
+
+def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows (place, part, n), sorted by place, in runs that keep together what shares its newest ``SHORT`` context bytes."""
+    shared = 8 * (ORDERS - SHORT)
+    held: list[list[np.ndarray]] = []
     for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            yield pa.Table.from_batches(held)
-            held = []
+        held.append([batch.column(name).to_numpy() for name in ("place", "part", "n")])
+        if sum(len(x[0]) for x in held) >= PIECE:
+            held = [[np.concatenate(x) for x in zip(*held, strict=True)]]
+            cut = int(np.searchsorted(held[0][0], held[0][0][-1] >> shared << shared))
+            if cut:
+                place, part, times = (x[:cut] for x in held[0])
+                yield place.view(np.uint64), part, times
+                held = [[x[cut:] for x in held[0]]]
     if held:
-        yield pa.Table.from_batches(held)
-
-
-def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted (place, n) rows in runs that keep together what shares its newest ``SHORT`` context bytes."""
-    shared = np.uint64(8 * (ORDERS - SHORT))
-    place, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for table in gathered(batches, PIECE):
-        place = np.concatenate((place, table["place"].to_numpy().view(np.uint64)))
-        times = np.concatenate((times, table["n"].to_numpy()))
-        cut = int(np.searchsorted(place, place[-1] >> shared << shared))
-        if cut:
-            yield place[:cut], times[:cut]
-            place, times = place[cut:], times[cut:]
-    if len(place):
-        yield place, times
-
-
-def string_predictions(statistics: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, n, inputs, left_out) for each 6-byte string that was counted or is in ``wanted``: its ``predictions``."""
-    strings = statistics.filter(F.col("kind") == STRING).select("key", "n")
-    short = strings.groupBy(F.shiftrightunsigned("key", 8 * (ORDERS - SHORT)).alias("key")).agg(F.sum("n").alias("n")).toPandas()
-    place = places(short["key"].to_numpy().astype(np.uint64) << np.uint64(8 * (ORDERS - SHORT)))
-    shared = statistics.sparkSession.sparkContext.broadcast(
-        [summed(shortened(place, order), short["n"].to_numpy()) for order in range(SHORT)]
-    )
+        place, part, times = (np.concatenate(x) for x in zip(*held, strict=True))
+        yield place.view(np.uint64), part, times
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place, times in whole_contexts(batches):
-            key = (place >> BYTE | (place & np.uint64(255)) << np.uint64(40)).view(np.int64)
-            rows = [as_binary(x) for x in predictions(place, times, shared.value)]
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times), *rows], ["key", "n", "inputs", "left_out"])
 
-    every = strings.unionByName(wanted.select("key", F.lit(0).cast("long").alias("n"))).groupBy("key").agg(F.sum("n").alias("n"))
-    placed = every.select(F.expr(f"shiftleft(key & {int(CONTEXT)}, 8) | shiftrightunsigned(key, 40)").alias("place"), "n")
-    placed = placed.repartition(F.shiftright("place", 8 * (ORDERS - SHORT))).sortWithinPartitions("place")
-    return placed.mapInArrow(predict, "key long, n long, inputs binary, left_out binary")
+def packed(rows: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``rows``; the runs end at ``ends``."""
+    width = rows[:1].nbytes if len(rows) else 1
+    offsets = np.concatenate(([0], ends * width)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def as_binary(inputs: np.ndarray) -> pa.Array:
-    """One binary value for each string."""
-    width = 8 * (ORDERS + 1)
-    offsets = np.arange(len(inputs) + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.binary(), len(inputs), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(inputs))])
+def unpacked(column: pa.ChunkedArray | pa.Array, kind: type, *shape: int) -> np.ndarray:
+    """The rows of all values of a ``packed`` column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, *shape)
 
 
-def from_binary(column: pa.ChunkedArray) -> np.ndarray:
-    """The arrays of ``as_binary`` again."""
-    width = 8 * (ORDERS + 1)
-    parts = [np.frombuffer(c.buffers()[2], np.int8)[np.frombuffer(c.buffers()[1], np.int32)[c.offset] :][: len(c) * width] for c in column.chunks if len(c)]
-    return np.concatenate([np.zeros(0, np.int8), *parts]).reshape(-1, 8, ORDERS + 1)
+def string_predictions(strings: DataFrame) -> DataFrame:
+    """(part, place, n, odds): the longer contexts' predictions for each part's strings, many in one row.
+
+    Rows without a part are there to learn from: each counted string once, with its count in all parts, and
+    predictions that leave out one occurrence of itself.
+    """
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, part, times in whole_contexts(batches):
+            distinct, at = np.unique(place, return_inverse=True)
+            total = np.bincount(at, times, len(distinct)).astype(np.int64)
+            odds, left_out = long_odds(distinct, total)
+            learnt = np.flatnonzero(total)
+            if len(learnt):
+                whole = np.array([len(learnt)])
+                columns = [packed(x[learnt], whole) for x in (distinct, total, left_out)]
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), *columns], PREDICTED)
+            order = np.argsort(part, kind="stable")
+            ends = np.append(np.flatnonzero(np.diff(part[order])) + 1, len(part))
+            columns = [packed(place[order], ends), pa.nulls(len(ends), pa.binary()), packed(odds[at[order]], ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[order][ends - 1]), *columns], PREDICTED)
+
+    placed = strings.repartition(F.shiftright("place", 8 * (ORDERS - SHORT))).sortWithinPartitions("place")
+    return placed.mapInArrow(predict, "part long, place binary, n binary, odds binary")
 
 
 def fit_sums(inputs: np.ndarray, bits: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -303,16 +364,19 @@ def fit_sums(inputs: np.ndarray, bits: np.ndarray, times: np.ndarray, weights: n
     return np.concatenate((sums.ravel(), cells.ravel()))
 
 
-def train(predicted: DataFrame) -> MixingModel:
+def train(predicted: DataFrame, short: list[tuple[np.ndarray, np.ndarray]]) -> MixingModel:
     """Fit the mixing model to every counted occurrence in ``predicted``, the rows of ``string_predictions``."""
-    counted, model = predicted.filter("n > 0").select("key", "n", "left_out"), MixingModel()
+    counted, model = predicted.filter("part is null").select("place", "n", "odds"), MixingModel()
+    shared = predicted.sparkSession.sparkContext.broadcast([(known, odds_along(known, known, times)[1]) for known, times in short])
 
     def sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0
-            for table in gathered(batches, PIECE):
-                bits = byte_bits(places(table["key"].to_numpy().view(np.uint64)))
-                total = total + fit_sums(from_binary(table["left_out"]), bits, table["n"].to_numpy(), weights)
+            for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+                place = unpacked(row.column("place"), np.uint64)
+                times, long = unpacked(row.column("n"), np.int64), unpacked(row.column("odds"), np.int8, 8, ORDERS - SHORT)
+                of_short = [odds[np.searchsorted(known, shortened(place, order))] for order, (known, odds) in enumerate(shared.value)]
+                total = total + fit_sums(gated(np.stack(of_short, axis=2), long), byte_bits(place), times, weights)
             if np.ndim(total):
                 yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
 
@@ -336,72 +400,42 @@ def train(predicted: DataFrame) -> MixingModel:
     return model
 
 
-def in_parts(docs: DataFrame, id_column: str) -> DataFrame:
-    """The texts of ``docs``, lowered, in parts of bounded size, each followed by its distinct 6-byte strings.
-
-    (part, row, doc_id, text, key): a row has either a text or a string's key.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, size, held = None, 0, np.zeros(0, np.uint64)
-
-        def keys() -> Iterator[pa.RecordBatch]:
-            for start in range(0, len(held), PIECE):
-                key = pa.array(held[start : start + PIECE].view(np.int64))
-                none = [pa.nulls(len(key), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), part)), *none, key], PART_NAMES)
-
-        for batch, texts in chunks(batches, "text", TEXT_BYTES):
-            texts = [text.lower() for text in texts]
-            part = batch.column("row")[0].as_py() if part is None else part
-            columns = [pa.array(np.full(len(texts), part)), batch.column("row"), batch.column("doc_id"), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(texts), pa.int64())], PART_NAMES)
-            held = pd.unique(np.concatenate((held, pd.unique(byte_strings(texts)[0]))))
-            size += sum(map(len, texts))
-            if size >= PART_BYTES or len(held) >= HELD_KEYS:
-                yield from keys()
-                part, size, held = None, 0, held[:0]
-        yield from keys()
-
-    source = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"), utf8().alias("text")
-    )
-    return source.mapInArrow(cut, "part long, row long, doc_id long, text binary, key long")
-
-
-def mixing_scores(parts: DataFrame, predicted: DataFrame, model: MixingModel) -> DataFrame:
+def mixing_scores(parts: DataFrame, predicted: DataFrame, short: list[tuple[np.ndarray, np.ndarray]], model: MixingModel) -> DataFrame:
     """(row, score): the mixing model's log10 probability of each text in ``parts``."""
-    shared = parts.sparkSession.sparkContext.broadcast(model)
+    shared = parts.sparkSession.sparkContext.broadcast((model, short))
 
     def score(texts: pa.Table, strings: pa.Table) -> pa.Table:
-        keys = strings["key"].to_numpy().view(np.uint64)
-        known, prepared = pd.Index(keys), shared.value.prepared(from_binary(strings["inputs"]), byte_bits(places(keys)))
+        model, short = shared.value
+        place = unpacked(strings["place"], np.uint64)
+        inputs = gated(short_odds(place, short)[0], unpacked(strings["odds"], np.int8, 8, ORDERS - SHORT))
+        known, prepared = pd.Index(strings_at(place)), model.prepared(inputs, byte_bits(place))
         rows, scores = [], []
         for batch, run in chunks(texts.to_batches(), "text", 4 * TEXT_BYTES):
             at, first = byte_strings(run)
             rows.append(batch.column("row").to_numpy())
-            scores.append(shared.value.score(prepared, known.get_indexer(at), first))
+            scores.append(model.score(prepared, known.get_indexer(at), first))
         return pa.table({"row": np.concatenate(rows), "score": np.concatenate(scores)})
 
-    strings = parts.filter("key is not null").select(F.col("part").alias("of_part"), "key").join(predicted.select("key", "inputs"), "key")
+    strings = predicted.filter("part is not null").select(F.col("part").alias("of_part"), "place", "odds")
     texts = parts.filter("text is not null").select("part", "row", "text")
     return texts.groupBy("part").cogroup(strings.groupBy("of_part")).applyInArrow(score, "row long, score double")
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Both models' log10 probability of each text in ``docs``, learnt from ``training``.
+def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id") -> DataFrame:
+    """Both models' log10 probability of each text in ``docs``, learnt from those for which ``learnt`` holds.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte,
     a row for each row of ``docs``.
     """
-    statistics = materialize(corpus_statistics(training), "language-statistics")
-    words = statistics.filter(F.col("kind") == WORD).select("key", "n")
+    parts = materialize(in_parts(docs, learnt, id_column), "language-texts", "zstd")
+    words = parts.filter("part is null").groupBy("key").agg(F.sum("n").alias("n"))
+    words = materialize(words, "language-words")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = words.filter(F.col("n") > tokens / FREQUENT).toPandas().sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
-    parts = materialize(in_parts(docs, id_column), "language-texts")
-    predicted = materialize(string_predictions(statistics, parts.filter("key is not null")), "language-predictions")
-    scores = mixing_scores(parts, predicted, train(predicted))
+    short = short_counts(part_strings(parts))
+    predicted = materialize(string_predictions(part_strings(parts)), "language-predictions", "zstd")
+    scores = mixing_scores(parts, predicted, short, train(predicted, short))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = shared.value
@@ -456,4 +490,5 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id")
 
 
 NAMES = ["row", "key", "doc_id", "n_tokens", "n_known", "base", "n_bytes"]
-PART_NAMES = ["part", "row", "doc_id", "text", "key"]
+PART_NAMES = ["part", "row", "doc_id", "text", "key", "n"]
+PREDICTED = ["part", "place", "n", "odds"]

@@ -43,8 +43,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of each document under a word model and the mixing model; a tenth is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = lm_scoring.score_texts(docs, docs.filter(doc_bucket("doc_id", 10) != 0))
-    return scored.withColumn("held_out", doc_bucket("doc_id", 10) == 0)
+    held_out = doc_bucket("doc_id", 10) == 0
+    return lm_scoring.score_texts(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from teamlens.llm import (
     decontamination, language_id, license_scan, line_dedup, lm_scoring, mixing, simhash_dedup,
 )
@@ -234,10 +236,11 @@ def test_license_notice_with_an_inserted_word(spark):
 
 
 def test_word_model_equals_brute_force_and_mixing_model_learns(spark, docs):
-    training = docs.filter("doc_id % 2 = 0 or doc_id is null")
+    learnt = F.expr("doc_id % 2 = 0 or doc_id is null")
+    training = docs.filter(learnt)
     counts = Counter(w for _, text in rows_of(training) for w in [*words_of(lowered(text)), "\n"])
     total, vocabulary = sum(counts.values()), len(counts)
-    found = lm_scoring.score_texts(docs, training).collect()
+    found = lm_scoring.score_texts(docs, learnt).collect()
     wanted = []
     for doc_id, text in rows_of(docs):
         tokens = [*words_of(lowered(text)), "\n"]
@@ -257,7 +260,7 @@ def predictions_of(strings, times):
     place, at = np.unique(lm_scoring.places(strings), return_inverse=True)
     times = np.bincount(at, times).astype(int)
     short = [lm_scoring.summed(lm_scoring.shortened(place, order), times) for order in range(lm_scoring.SHORT)]
-    return place, lm_scoring.predictions(place, times, short)[0]
+    return place, lm_scoring.gated(lm_scoring.short_odds(place, short)[0], lm_scoring.long_odds(place, times)[0])
 
 
 def test_bit_probabilities_sum_to_one():
@@ -287,13 +290,27 @@ def test_contexts_keep_their_own_counts_however_many_there_are():
 
 def test_mixing_weights_learn_from_long_texts_and_go_on_within_a_text(spark):
     """Made-up text of more than 32 KB."""
-    long = spark.createDataFrame([(1, " ".join(f"long{i * i % 977} tale{i % 13}" for i in range(4000)))], "doc_id long, text string")
-    statistics = lm_scoring.corpus_statistics(long)
-    model = lm_scoring.train(lm_scoring.string_predictions(statistics, statistics.select("key").limit(0)))
+    text = " ".join(f"long{i * i % 977} tale{i % 13}" for i in range(4000))
+    other = "zq xj " * 400
+    docs = spark.createDataFrame([(1, text), (2, other), (3, other[:60])], "doc_id long, text string").coalesce(1)
+    learnt = F.col("doc_id") == 1
+    strings = lm_scoring.part_strings(lm_scoring.in_parts(docs, learnt, "doc_id"))
+    model = lm_scoring.train(lm_scoring.string_predictions(strings), lm_scoring.short_counts(strings))
     assert abs(model.weights - lm_scoring.MixingModel().weights).max() > 0.1
-    other = spark.createDataFrame([(2, "zq xj " * 400)], "doc_id long, text string")
-    adapted = lm_scoring.score_texts(other, long).first()["bits_per_byte"]
-    assert adapted < 0.9 * lm_scoring.score_texts(other.selectExpr("doc_id", "substr(text, 1, 60) text"), long).first()["bits_per_byte"]
+    bits = {r["doc_id"]: r["bits_per_byte"] for r in lm_scoring.score_texts(docs, learnt).collect()}
+    assert bits[2] < 0.9 * bits[3]
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt_into_parts(spark):
+    """Made-up texts, some learnt from; with small parts the same strings occur in many of them."""
+    rows = [(i, " ".join(f"word{i * k % 31}" for k in range(300))) for i in range(12)] + [(12, None), (None, "")]
+    docs, learnt = spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 != 0
+    whole = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs.coalesce(1), learnt).collect()}
+    spread = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs.repartition(7), learnt).collect()}
+    assert len(whole) == len(rows) and all(math.isclose(whole[i], spread[i], rel_tol=1e-5) for i in whole)
+    nothing_learnt = lm_scoring.score_texts(docs, F.lit(False)).collect()
+    assert len(nothing_learnt) == len(rows) and all(r["train_tokens"] == 0 and r["score"] < 0 for r in nothing_learnt)
+    assert lm_scoring.score_texts(docs.limit(0), learnt).count() == 0
 
 
 def test_language_id_on_held_out_texts(spark):
