@@ -1,8 +1,8 @@
 """Judge URLs by host rules and, where none applies, by gradient-boosted trees on lexical features.
 
 The trees see lengths, path depth, digit share, character entropy, hyphens, query
-parameters, and how often labelled URLs under the same host suffix were bad. They
-are fitted on a bounded sample of labelled URLs; every URL is judged. All of it is
+parameters, and how often labelled URLs under the same host suffix were bad, counted
+over all of them. The trees are fitted on a bounded sample of labelled URLs; every URL is judged. All of it is
 DataFrame and Spark ML work.
 
 A null URL, or one without ``://``, has an empty host and path; it is judged by the trees like any other.
@@ -23,6 +23,7 @@ TRAINING_ROWS = 20_000
 TREES = 10
 DEPTH = 4
 PRIOR_WEIGHT = 2.0
+HOT_SHARE = 1000
 SEED = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -73,10 +74,17 @@ def entropy(text: str) -> Column:
 def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
     """``pages`` (host, path, url, suffix) with the trees' inputs.
 
-    ``suffixes`` has at most a row of three numbers per learnt URL, so every task gets a copy.
+    ``suffixes`` may grow with the labelled URLs. Those with more than one in ``HOT_SHARE`` of them can't
+    be more than ``HOT_SHARE``, so every task gets a copy; their pages are spread out when the
+    others are joined.
     """
     url = F.coalesce("url", F.lit(""))
-    known = pages.join(F.broadcast(suffixes), "suffix", "left")
+    hot = F.col("labelled") > suffixes.select(F.sum("labelled") / HOT_SHARE).scalar()
+    often = suffixes.filter(hot).select("suffix", F.col("bad").alias("often_bad"), F.col("labelled").alias("often_labelled"))
+    seldom = suffixes.filter(~hot).withColumnRenamed("suffix", "join_key")
+    spread = F.when(F.col("often_labelled").isNull(), F.col("suffix")).otherwise(F.xxhash64("url", F.lit(SEED)))
+    known = pages.join(F.broadcast(often), "suffix", "left").withColumn("join_key", spread).join(seldom, "join_key", "left")
+    known = known.withColumns({c: F.coalesce(f"often_{c}", c) for c in ("bad", "labelled")})
     own = F.coalesce(F.col("own_label"), F.lit(0.0))
     seen = F.coalesce("labelled", F.lit(0)) - F.when(F.col("own_label").isNotNull(), 1).otherwise(0)
     share = (F.coalesce("bad", F.lit(0.0)) - own + PRIOR_WEIGHT * 0.5) / (seen + PRIOR_WEIGHT)
@@ -106,16 +114,16 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with host, path, rule, verdict (allow or block) and the trees' bad-URL probability.
 
-    ``labelled`` holds (url, label), 1 for unwanted; up to ``training_rows`` of its rows,
-    chosen by hash, are learnt from. The longest rule that fits decides. If the labels
+    ``labelled`` holds (url, label), 1 for unwanted. Suffix statistics cover all of it; the trees
+    are fitted to up to ``training_rows`` of its rows, chosen by hash. The longest rule that fits decides. If the labels
     are all alike, that label is the trees' answer.
     """
     suffix = F.xxhash64(F.regexp_extract("host", r"([^.]+\.){0,2}[^.]*$", 0))
-    taken = labelled.filter("label is not null").orderBy(F.xxhash64("url", F.lit(SEED))).limit(training_rows)
-    taken = with_host_and_path(taken).withColumn("suffix", suffix).withColumn("own_label", F.col("label").cast("double")).cache()
-    suffixes = taken.groupBy("suffix").agg(F.sum("own_label").alias("bad"), F.count("own_label").alias("labelled"))
+    known = with_host_and_path(labelled.filter("label is not null")).withColumn("suffix", suffix).withColumn("own_label", F.col("label").cast("double"))
+    taken = known.orderBy(F.xxhash64("url", F.lit(SEED))).limit(training_rows)
+    suffixes = known.groupBy("suffix").agg(F.sum("own_label").alias("bad"), F.count("own_label").alias("labelled"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="lexical_features")
-    low, high = taken.agg(F.min("own_label"), F.max("own_label")).first()
+    low, high = known.agg(F.min("own_label"), F.max("own_label")).first()
 
     split = with_host_and_path(pages).withColumn("suffix", suffix).withColumn("own_label", F.lit(None).cast("double"))
     if low == high:

@@ -106,3 +106,13 @@ def test_url_rules_and_trees(spark):
     assert all(found[100 + i]["verdict"] == ("block" if i % 5 < 2 else "allow") for i in range(200))
     alike = url_filter.judge_urls(data, labelled.limit(0), URL_RULES)
     assert {r["verdict"] for r in alike.filter("rule is null").collect()} == {"allow"}
+
+
+def test_suffix_statistics_cover_urls_outside_the_fitting_sample(spark):
+    """Made-up hosts that only their labels tell apart; few of them are in the sample of 400."""
+    rows = [(h * 10 + i, f"http://site{h:04d}.example/page{i}", float(h % 2)) for h in range(400) for i in range(10)]
+    data = spark.createDataFrame(rows, "page_id long, url string, label double")
+    judged = url_filter.judge_urls(data.select("page_id", "url"), data.select("url", "label"), training_rows=400).collect()
+    assert len(judged) == len(rows)
+    right = sum((r["verdict"] == "block") == (r["page_id"] // 10 % 2 == 1) for r in judged)
+    assert right >= 0.98 * len(rows)
