@@ -12,14 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from teamlens.llm import decontamination, language_id, mixing, simhash_dedup, token_files
-from teamlens.llm.common import materialize, read_table
+from teamlens.llm.common import free_name, materialize, read_table
 from teamlens.llm.queries import SOURCE_WEIGHTS
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in which no language is recognised."""
-    predicted = language_id.with_language(docs, language_id.train(docs))
-    return predicted.filter(~language_id.rejected(predicted["language"])).select(*docs.columns)
+    name = free_name(docs, "language")
+    predicted = language_id.with_language(docs, language_id.train(docs), name=name)
+    return predicted.filter(~language_id.rejected(predicted[name])).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words."""
-    return mixing.take_copies(mixing.mix_sources(docs, SOURCE_WEIGHTS))
+    name = free_name(docs, "mix")
+    return mixing.take_copies(mixing.mix_sources(docs, SOURCE_WEIGHTS, name=name), name)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamlens.llm.common import MIX, chunks, utf8
+from teamlens.llm.common import MIX, chunks, free_name, utf8
 
 Q = 10
 WINDOW = 80
@@ -163,8 +163,8 @@ def benchmark_blocks(benchmark: DataFrame, id_column: str = "item_id") -> list[l
     return [[(r["item_id"], bytes(r["text"])) for r in items.filter(part == i).collect()] for i in range(blocks)]
 
 
-def with_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``passages``: the benchmark windows found in each text.
+def with_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", name: str = "passages") -> DataFrame:
+    """``docs`` with a column ``name``, which replaces one of that name: the benchmark windows found in each text.
 
     Positions count bytes of the compared form of the text. Each block of the
     benchmark is one more column expression over the same scan.
@@ -174,7 +174,7 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
     for items in benchmark_blocks(benchmark):
         columns.append(_finder(context.broadcast(Passages(items)))(utf8(text)))
     found = F.concat(*columns) if columns else F.array().cast(FOUND)
-    return docs.withColumn("passages", found)
+    return docs.withColumn(name, found)
 
 
 def _finder(passages):
@@ -208,4 +208,5 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark passage was found."""
-    return with_passages(docs, benchmark).filter(F.size("passages") == 0).select(*docs.columns)
+    name = free_name(docs, "passages")
+    return with_passages(docs, benchmark, name=name).filter(F.size(name) == 0).select(*docs.columns)

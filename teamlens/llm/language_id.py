@@ -115,8 +115,8 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, codes, log_odds.astype(np.float32), separation / separation.mean())
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``language``: lang, score and ambiguous."""
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", name: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``name``: lang, score and ambiguous. It replaces a column of that name."""
 
     @F.arrow_udf("lang string, score double, ambiguous boolean")
     def predict(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -134,7 +134,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
                 ))
             yield pa.concat_arrays(parts) if parts else pa.array([], LANGUAGE_TYPE)
 
-    return docs.withColumn("language", predict(utf8(text)))
+    return docs.withColumn(name, predict(utf8(text)))
 
 
 LANGUAGE_TYPE = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])

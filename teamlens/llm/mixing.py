@@ -61,18 +61,23 @@ def mix_sources(
     max_repeats: float = MAX_REPEATS,
     seed: int = 7,
     id_column: str = "doc_id",
+    name: str = "mix",
 ) -> DataFrame:
-    """``docs`` with a struct ``mix``: size, source_size, target and copies to take of each document.
+    """``docs`` with a struct ``name``: size, source_size, target and copies to take of each document.
+
+    It replaces a column of that name; all other columns stay, whatever they are called.
 
     Positions in the order by size come from counts per (source, size, id
     bucket), summed in two bounded steps, so no task ever sorts a whole source.
     """
-    docs = docs.select(
+    # Columns go by number here, so that none of them clashes with the names used below.
+    own = {column: f"column{i}" for i, column in enumerate(docs.columns)}
+    docs = docs.toDF(*own.values()).select(
         "*",
         F.struct(
-            word_count().alias("size"),
-            F.col("source").alias("source"),
-            F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(ID_BUCKETS)).alias("bucket"),
+            word_count(own["text"]).alias("size"),
+            F.col(own["source"]).alias("source"),
+            F.pmod(F.xxhash64(F.lit(seed), F.col(own[id_column])), F.lit(ID_BUCKETS)).alias("bucket"),
         ).alias("mix"),
     )
     cells = docs.groupBy("mix").count().select("mix.*", "count")
@@ -97,21 +102,19 @@ def mix_sources(
             "t.target",
         )
     )
-    rank = F.row_number().over(Window.partitionBy("mix").orderBy(id_column, F.xxhash64("text")))
+    rank = F.row_number().over(Window.partitionBy("mix").orderBy(own[id_column], F.xxhash64(own["text"])))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     start = (F.xxhash64(F.lit(seed), F.coalesce("mix.source", F.lit("\0"))) / F.lit(2.0**64)) + 0.5
     upto = F.col("first") + F.col("nth")
     copies = F.floor(upto * F.col("rate") + start) - F.floor((upto - 1) * F.col("rate") + start)
     placed = docs.withColumn("nth", rank).join(offsets, F.col("mix") == F.col("cell")).withColumn("rate", rate)
     return placed.select(
-        *[docs[c] for c in docs.columns if c != "mix"],
-        F.struct(F.col("mix.size"), "source_size", "target", copies.cast("long").alias("copies")).alias("mix"),
+        *[F.col(number).alias(column) for column, number in own.items() if column != name],
+        F.struct(F.col("mix.size"), "source_size", "target", copies.cast("long").alias("copies")).alias(name),
     )
 
 
-def take_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each document repeated as often as ``mix.copies`` says."""
-    columns = [c for c in mixed.columns if c != "mix"]
-    return mixed.filter("mix.copies > 0").select(
-        *columns, F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))).alias("mix")
-    ).select(*columns)
+def take_copies(mixed: DataFrame, name: str = "mix") -> DataFrame:
+    """The mix itself: each document repeated as often as the struct ``name`` says; that column goes."""
+    columns, copies = [c for c in mixed.columns if c != name], F.col(name)["copies"]
+    return mixed.filter(copies > 0).select(*columns, F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias(name)).select(*columns)

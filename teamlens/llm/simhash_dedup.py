@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamlens.llm.common import chunks, materialize, utf8
+from teamlens.llm.common import chunks, free_name, materialize, utf8
 from teamlens.llm.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -210,13 +210,14 @@ def one_per_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id")
 
     Rows without an id come last in their group. Of exact repeats of a row, one stays.
     """
+    name = free_name(docs, "kept_row")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     without_id = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     kept = (
         groups.groupBy("component_id", without_id.alias("without_id"))
         .agg(F.min(order).alias("kept"))
-        .select(F.struct("kept.doc_id", "kept.text_hash").alias("kept_row"))
+        .select(F.struct("kept.doc_id", "kept.text_hash").alias(name))
     )
     row = F.struct(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    found = docs.withColumn("kept_row", row).join(kept, "kept_row", "left_semi")
-    return found.dropDuplicates(["kept_row"]).select(*docs.columns)
+    found = docs.withColumn(name, row).join(kept, name, "left_semi")
+    return found.dropDuplicates([name]).select(*docs.columns)

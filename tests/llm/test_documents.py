@@ -186,7 +186,7 @@ def test_quotes_of_the_shortest_length_are_found_at_any_offset():
 def test_mix_reaches_the_targets(spark):
     rows = [(i, "w " * (1 + i * i % 97), None, ["a", "b", "c", None][min(3, i % 7)], 1) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix long")
-    mixed = mixing.mix_sources(docs.drop("mix"), (5, 2, 1)).select("doc_id", "source", "mix.*").collect()
+    mixed = mixing.mix_sources(docs, (5, 2, 1)).select("doc_id", "source", "mix.*").collect()
     sizes = defaultdict(int)
     for _, text, _, source, _ in rows:
         sizes[source] += len(words_of(text))
@@ -205,7 +205,7 @@ def test_mix_reaches_the_targets(spark):
         assert math.isclose(r["target"], targets[r["source"]]) and r["source_size"] == sizes[r["source"]] and r["copies"] <= 3
         taken[r["source"]] += r["size"] * r["copies"]
     assert all(abs(taken[s] - targets[s]) <= 200 for s in order)
-    again = mixing.mix_sources(docs.drop("mix").repartition(5), (5, 2, 1)).select("doc_id", "source", "mix.*").collect()
+    again = mixing.mix_sources(docs.repartition(5), (5, 2, 1)).select("doc_id", "source", "mix.*").collect()
     assert sorted(mixed) == sorted(again) if None not in sizes else sorted(mixed, key=str) == sorted(again, key=str)
 
 
@@ -351,3 +351,21 @@ def test_codewords_differ(languages):
     assert min(distances) >= 1 and all(abs(column.sum()) < languages for column in codes.T)
 
 
+
+
+def test_stages_leave_extra_columns_alone(spark):
+    """Made-up documents whose extra columns are called like the operators' own."""
+    extra = ["mix", "target", "source_size", "first", "rate", "nth", "cell", "language", "passages", "kept_row"]
+    texts = [f"the {w} and the dog went over the old bridge to see what there was in the {w} by the harbour" for w in "cat cow hen pig fox owl".split()]
+    docs = spark.createDataFrame([(i, t, "en", "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in extra})
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    named = mixing.mix_sources(docs, (5, 2, 1), name="copies_of")
+    kept = [
+        mixing.take_copies(named, "copies_of"), decontamination.without_passages(docs, benchmark),
+        simhash_dedup.one_per_group(docs, simhash_dedup.near_duplicate_groups(docs)),
+    ]
+    for rows in kept:
+        found = rows.collect()
+        assert rows.columns == docs.columns and found
+        assert all(row[name] == f"{name}{row['doc_id']}" for row in found for name in extra)
