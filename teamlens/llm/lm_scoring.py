@@ -38,7 +38,7 @@ from teamlens.llm.common import ASCII_SPACE, bytes_where, chunks, laid_out, mate
 
 ORDERS = 6
 SHORT = 3
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 SMOOTHING = 0.1
 PIECE = 1 << 16
 TEXT_BYTES = 1 << 20
