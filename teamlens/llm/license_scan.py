@@ -6,6 +6,9 @@ for diagonal i - j. Votes are summed per text, notice and diagonal; neighbouring
 diagonals, as an inserted or missing word makes them, are merged into one span.
 A span counts if its votes, checked by a second hash, cover enough of the notice.
 
+Whole licence texts are cut into overlapping passages, each a notice of its own, so that any
+part of a text that holds one is recognised. Passages that other licences share tell nothing and are left out.
+
 Words are runs of ASCII letters, digits and all other non-ASCII characters, with
 A-Z lowered. Null and empty texts have no words and no labels; repeated rows are
 scanned separately.
@@ -21,10 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamlens.llm.common import MIX, bytes_where, chunks, laid_out, mixed, utf8, word_hashes
+from teamlens.llm.license_texts import CREATIVE_COMMONS, CREATIVE_COMMONS_VERSIONS, LICENSE_TEXTS
 
 K = 3
 MERGE_WITHIN = 3
 MIN_COVERED = 0.75
+PASSAGE_WORDS = 24
 BROADCAST_RUNS = 100_000
 WORD_BYTE = bytes_where(lambda b: b > 0x7F or chr(b).isalnum())
 
@@ -49,6 +54,10 @@ NOTICES = {
     "licensed under a creative commons attribution share alike": "cc-by-sa",
     "licensed under cc by sa": "cc-by-sa",
     "licensed under cc by nc": "cc-by-nc",
+    "of the gnu general public license": "gpl",
+    "of the gnu lesser general public license": "lgpl",
+} | {
+    f"creative commons {name} {version}": label for name, label in CREATIVE_COMMONS.items() for version in CREATIVE_COMMONS_VERSIONS
 }
 
 
@@ -70,6 +79,23 @@ def word_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return of_text[whole], number[whole], mixed(run), check, count
 
 
+def telling_notices(notices: Mapping[str, str], texts: Mapping[str, str]) -> dict[str, str]:
+    """``notices`` and the passages of whole licence ``texts``, without those that a text of another licence covers."""
+    passages = dict(notices)
+    for text, label in texts.items():
+        words = text.split()
+        last = max(0, len(words) - PASSAGE_WORDS)
+        for start in (*range(0, last, PASSAGE_WORDS // 2), last):
+            passages[" ".join(words[start : start + PASSAGE_WORDS])] = label
+    runs_of = {text: set(word_runs([text.encode()])[2].tolist()) for text in (*passages, *texts)}
+
+    def shared(passage: str, label: str) -> bool:
+        runs = runs_of[passage]
+        return any(len(runs & runs_of[text]) >= MIN_COVERED * len(runs) for text, other in texts.items() if other != label)
+
+    return {passage: label for passage, label in passages.items() if not shared(passage, label)}
+
+
 def notice_table(docs: DataFrame, notices: Sequence[tuple[str, str, bool]]) -> DataFrame:
     """(gram, known_check, notice, label, is_phrase, notice_at, runs) for every K-word run of the notices.
 
@@ -95,12 +121,14 @@ def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
     notices: Mapping[str, str] = NOTICES,
+    texts: Mapping[str, str] = LICENSE_TEXTS,
     id_column: str = "doc_id",
 ) -> DataFrame:
     """One row per document: word count, phrase places, labels and the best span's coverage.
 
     ``spans`` lists every accepted span with its label, first word, word count and
-    coverage. A phrase counts only where all its words stand in place.
+    coverage. A phrase counts only where all its words stand in place. ``notices`` are short
+    wordings, ``texts`` whole licences; both map to labels.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +144,7 @@ def scan_licenses(
                 NAMES,
             )
 
-    known = notice_table(docs, [(p, x, True) for p, x in phrases.items()] + [(p, x, False) for p, x in notices.items()])
+    known = notice_table(docs, [(p, x, True) for p, x in phrases.items()] + [(p, x, False) for p, x in telling_notices(notices, texts).items()])
     grams = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"), utf8().alias("text")
     ).mapInArrow(scan, ", ".join(f"{name} long" for name in NAMES))
