@@ -77,34 +77,52 @@ def spans(size: int, window: int, step: int) -> set[tuple[int, int]]:
     return {(start, min(size, start + window)) for start in (*range(0, last, step), last)}
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each ``low`` up to its ``high``, and the place of the pair it comes from."""
+    counts = np.maximum(high - low, 0)
+    of = np.repeat(np.arange(len(low)), counts)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + low[of]
+
+
+def joined(hits: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Hits (item_id, start, end, edits) with those of one item that touch made one; the most edits of a window stay."""
+    out: list[tuple[int, int, int, int]] = []
+    for item, start, end, edits in sorted(hits):
+        if out and out[-1][0] == item and start <= out[-1][2]:
+            _, start, before, most = out.pop()
+            end, edits = max(end, before), max(edits, most)
+        out.append((item, start, end, edits))
+    return out
+
+
 class Passages:
-    """The windows of a block of benchmark items, indexed by q-gram."""
+    """A block of benchmark items, each indexed once by q-gram, and the windows cut from them.
+
+    Positions count bytes of all items written one after another. Windows overlap, so
+    which of them hold a q-gram is worked out when one is met.
+    """
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.item, self.window, grams, at, of = [], [], [], [], []
-        for item_id, raw in items:
-            text = normalised(raw)
-            if len(text) < 2 * Q:
-                continue
-            for start, end in sorted(spans(len(text), WINDOW, STEP) | spans(len(text), QUOTE_WINDOW, SHORTEST_QUOTE - QUOTE_WINDOW + 1)):
-                window = text[start:end]
-                found = qgrams(np.frombuffer(window, np.uint8))
-                of.append(np.full(len(found), len(self.window)))
-                at.append(np.arange(len(found)))
-                grams.append(found)
-                self.item.append(item_id)
-                self.window.append(window)
-        size = np.array([len(w) for w in self.window], dtype=np.int64)
-        self.edits = np.minimum(MAX_EDITS, (size + 1 - Q) * 5 // (7 * Q))
-        self.bound = size + 1 - Q - self.edits * Q
-        keys = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+        texts = [(item_id, text) for item_id, raw in items if len(text := normalised(raw)) >= 2 * Q]
+        self.text = b"".join(text for _, text in texts)
+        windows, size = [], 0
+        whole = np.ones(len(self.text), dtype=bool)
+        for item_id, text in texts:
+            cut = spans(len(text), WINDOW, STEP) | spans(len(text), QUOTE_WINDOW, SHORTEST_QUOTE - QUOTE_WINDOW + 1)
+            windows.append(np.array([(size + start, size + end, item_id) for start, end in sorted(cut)], np.int64))
+            size += len(text)
+            whole[size - Q + 1 : size] = False
+        self.start, self.end, self.item = np.concatenate([np.zeros((0, 3), np.int64), *windows]).T.copy()
+        length = self.end - self.start
+        self.edits = np.minimum(MAX_EDITS, (length + 1 - Q) * 5 // (7 * Q))
+        self.bound = length + 1 - Q - self.edits * Q
+        self.least = int(self.bound.min()) if len(length) else 0
+        self.at = np.flatnonzero(whole).astype(np.int32)
+        keys = qgrams(np.frombuffer(self.text, np.uint8))[self.at] if texts else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.of = np.concatenate(of)[order] if of else np.zeros(0, np.int64)
-        self.at = np.concatenate(at)[order] if at else np.zeros(0, np.int64)
+        self.keys, self.at = keys[order], self.at[order]
         self.marks = np.zeros(1 << MARK_BITS, dtype=bool)
         self.marks[self.keys >> np.uint64(64 - MARK_BITS)] = True
-        self.least = int(self.bound.min()) if len(size) else 0
 
     def marked(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of each q-gram of ``data`` and whether it lies in a stretch with enough marks."""
@@ -118,26 +136,29 @@ class Passages:
         return grams, np.cumsum(near[:-1]) > 0
 
     def search(self, text: bytes, grams: np.ndarray, positions: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Verified (item_id, start, end, edits) among the q-grams at ``positions`` of one text."""
+        """Verified passages (item_id, start, end, edits) among the q-grams at ``positions`` of one text."""
         hashes = grams[positions]
-        low, high = np.searchsorted(self.keys, hashes, "left"), np.searchsorted(self.keys, hashes, "right")
-        counts = high - low
-        which = np.repeat(np.arange(len(positions)), counts)
-        entry = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]
-        window, diagonal = self.of[entry], positions[which] - self.at[entry] + WINDOW
+        which, entry = ranges(np.searchsorted(self.keys, hashes, "left"), np.searchsorted(self.keys, hashes, "right"))
+        position, at = positions[which], self.at[entry].astype(np.int64)
+        of, window = ranges(np.searchsorted(self.start, at + Q - WINDOW, "left"), np.searchsorted(self.start, at, "right"))
+        inside = self.end[window] >= at[of] + Q
+        of, window = of[inside], window[inside]
+        diagonal = position[of] - at[of] + self.start[window] + WINDOW
         band = MAX_EDITS + 1
         cells = np.concatenate([window * (1 << 32) + diagonal // band, window * (1 << 32) + np.maximum(diagonal // band - 1, 0)])
         cells, shared = np.unique(cells, return_counts=True)
-        best: dict[int, tuple[int, int, int, int]] = {}
+        found: list[tuple[int, int, int, int]] = []
+        last, reached = -1, 0
         for cell in cells[shared >= self.bound[cells >> 32]].tolist():
             w, start = cell >> 32, (cell & 0xFFFFFFFF) * band - WINDOW
-            if (known := best.get(w)) and known[1] <= start + 2 * band and start <= known[2]:
+            if w == last and start <= reached:
                 continue
             begin = max(0, start - band)
-            region = text[begin : start + len(self.window[w]) + 3 * band]
-            if found := edits_within(self.window[w], region, int(self.edits[w])):
-                best[w] = (self.item[w], begin + found[1], begin + found[2], found[0])
-        return list(best.values())
+            wanted = self.text[self.start[w] : self.end[w]]
+            if hit := edits_within(wanted, text[begin : start + len(wanted) + 3 * band], int(self.edits[w])):
+                last, reached = w, begin + hit[2]
+                found.append((int(self.item[w]), begin + hit[1], reached, hit[0]))
+        return joined(found)
 
     def in_texts(self, raw: list[bytes]) -> list[list[tuple[int, int, int, int]]]:
         found: list[list[tuple[int, int, int, int]]] = [[] for _ in raw]
@@ -164,7 +185,7 @@ def benchmark_blocks(benchmark: DataFrame, id_column: str = "item_id") -> list[l
 
 
 def with_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", name: str = "passages") -> DataFrame:
-    """``docs`` with a column ``name``, which replaces one of that name: the benchmark windows found in each text.
+    """``docs`` with a column ``name``, which replaces one of that name: the benchmark passages found in each text.
 
     Positions count bytes of the compared form of the text. Each block of the
     benchmark is one more column expression over the same scan.
@@ -196,13 +217,17 @@ FOUND_TYPE = pa.list_(
 
 
 def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start, end, edits): the extent of each benchmark item found in each document."""
+    """(doc_id, item_id, start, end, edits, passages): each benchmark item found in each document.
+
+    An item may be quoted in several places: ``passages`` counts them, start and end are the first one's
+    start and the last one's end. ``edits`` is the most that a window of it needed.
+    """
     hits = with_passages(docs.select("doc_id", "text"), benchmark).select("doc_id", "passages")
     return (
         hits.filter(F.size("passages") > 0)
         .select("doc_id", F.explode("passages").alias("hit"))
         .groupBy("doc_id", "hit.item_id")
-        .agg(F.min("hit.start").alias("start"), F.max("hit.end").alias("end"), F.max("hit.edits").alias("edits"))
+        .agg(F.min("hit.start").alias("start"), F.max("hit.end").alias("end"), F.max("hit.edits").alias("edits"), F.count("hit").alias("passages"))
     )
 
 
