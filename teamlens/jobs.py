@@ -531,9 +531,12 @@ def score_month_with_saved_model(spark: SparkSession, source_dir: str, output_di
 
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row summarising a run: gold size and latest figures, quality and best model."""
+    """One row summarising a run: gold size and latest figures, quality and best model.
+
+    Gold is built once, into the checkpoint folder; its figures and the models read it from there.
+    """
     b = _build(spark, source_dir)
-    gold = b.gold
+    gold = b.gold.checkpoint()
     execu = kpis.executive_snapshot(gold)
     q = quality.quality_summary(quality.data_quality_report(b.sources.by_name()), gold)
     board = modeling.LeaversModels(gold).leaderboard().filter(F.col("position") == 1)

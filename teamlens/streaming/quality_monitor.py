@@ -6,8 +6,9 @@ Two small streaming queries feed the report:
   additive, so the state is one running total per source.
 - ``distinct``: per source, rows never seen before in the whole history
   (missing forms unified). A streaming aggregation keyed by the row keeps the
-  time each distinct row was first seen; each micro-batch publishes how many
-  rows it saw for the first time. The aggregation combines identical rows
+  earliest and latest batch time at which each distinct row was seen; a row is
+  new as long as both are the same, also if a restart set the clock back. Each
+  micro-batch publishes how many rows it saw for the first time. The aggregation combines identical rows
   inside each task before the shuffle, so even a group of copies holding a
   third of a batch arrives as one row per task. A true repeat in the source is
   not new and so counts as a duplicate; a batch replayed after a restart
@@ -87,7 +88,7 @@ def _publish_counts(base: str):
 def _publish_new_rows(base: str):
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy("source_table").agg(
-            F.count_if(F.col("first_seen") == F.col("batch_time")).alias("new_rows")
+            F.count_if(F.col("earliest") == F.col("latest")).alias("new_rows")
         )
         publish(fresh, base, _run_id(batch_id))
 
@@ -117,16 +118,15 @@ def start_quality_streams(
     )
     # current_timestamp() is the micro-batch's own time, fixed in the offset
     # log, so a replayed batch sees the same value.
-    first_seen = (
+    seen = (
         rows.withColumn("seen_at", F.current_timestamp())
         .groupBy("source_table", "row")
-        .agg(F.min("seen_at").alias("first_seen"))
-        .withColumn("batch_time", F.current_timestamp())
+        .agg(F.min("seen_at").alias("earliest"), F.max("seen_at").alias("latest"))
     )
     queries = []
     for name, frame, mode, sink in (
         ("counts", counts, "complete", _publish_counts),
-        ("distinct", first_seen, "update", _publish_new_rows),
+        ("distinct", seen, "update", _publish_new_rows),
     ):
         writer = (
             frame.writeStream.outputMode(mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -88,6 +89,25 @@ def test_quality_monitor_resumes_and_matches_batch(spark, data_dir, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_rows_seen_before_the_clock_was_set_back_stay_repeats(spark, data_dir, scratch, monkeypatch):
+    landing, roles_dir = f"{scratch}/landing", _roles_dir(spark, data_dir, scratch)
+    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+    _land(spark, data_dir, landing, 1)
+    for hour in (12, 9):
+        # The same rows arrive twice; the second run's clock is three hours behind.
+        for path in glob.glob(f"{landing}/*-1-*.parquet") if hour == 9 else ():
+            shutil.copy(path, path.replace("-1-", "-again-"))
+        now = dt.datetime(2025, 4, 2, hour)
+        monkeypatch.setattr(quality_monitor.F, "current_timestamp", lambda now=now: F.lit(now))
+        for q in quality_monitor.start_quality_streams(spark, landing, out, checkpoint):
+            q.awaitTermination()
+    monkeypatch.undo()
+    landed = {t: spark.read.parquet(*glob.glob(f"{landing}/{t}-*.parquet")) for t in REPORT_TABLES}
+    expected = data_quality_report(landed | {ROLES: read_raw(spark, roles_dir, ROLES)})
+    got = quality_monitor.monitored_report(spark, out, roles_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_stream_jobs_on_a_source_folder(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     got = jobs.gold_stream_refresh(spark, folder, scratch)
