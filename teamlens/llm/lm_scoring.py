@@ -45,7 +45,7 @@ TEXT_BYTES = 1 << 20
 PART_BYTES = 32 << 20
 HELD_KEYS = 1 << 20
 PASSES = 8
-LANES = 32
+LANES = 128
 STEP = 64
 RATE = 0.0007
 FOLLOW = 1 / STEP
@@ -194,25 +194,33 @@ class MixingModel:
         return total
 
     def _score_lanes(self, strings, codes: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """``score`` of a few texts side by side."""
+        """``score`` of a few texts side by side, the longest first."""
         inputs, bits, mixed = strings
-        lanes, total = len(first), np.zeros(len(first))
-        own = np.zeros((lanes, 8, ORDERS, 1), np.float32)
-        refined = np.tile(self.refined.astype(np.float32).ravel(), lanes)
-        rows = (np.arange(lanes * 8) * BINS).reshape(lanes, 1, 8)
-        for start in range(0, int(sizes.max()), STEP):
-            at = start + np.arange(min(STEP, int(sizes.max()) - start))
-            inside = at < sizes[:, None]
-            which = np.where(inside, codes.take(first[:, None] + at, mode="clip"), len(inputs) - 1)
-            x = inputs.take(which, axis=0).astype(np.float32).reshape(*which.shape, 8, ORDERS).transpose(0, 2, 1, 3)
-            odds = mixed.take(which, axis=0) + (x @ own)[..., 0].transpose(0, 2, 1)
+        total = np.zeros(len(first))
+        # A text's own weights (input, bit) are zero where the input belongs to another bit.
+        rate = np.kron(np.eye(8), np.full((ORDERS, 1), RATE / SCALE**2)).astype(np.float32)
+        own = np.zeros((len(first), 8 * ORDERS, 8), np.float32)
+        refined = np.tile(self.refined.astype(np.float32).ravel(), (len(first), 1))
+        rows = np.arange(len(first) * 8).reshape(-1, 1, 8) * BINS
+        for start in range(0, int(sizes[0]), STEP):
+            live = int(np.searchsorted(-sizes, -start))
+            at = start + np.arange(min(STEP, int(sizes[0]) - start))
+            inside = at < sizes[:live, None]
+            which = np.where(inside, codes.take(first[:live, None] + at, mode="clip"), len(inputs) - 1)
+            x = inputs.take(which, axis=0).astype(np.float32)
+            odds = x @ own[:live]
+            odds += mixed.take(which, axis=0)
             bit, one = bits.take(which, axis=0).astype(np.float32), squash(odds)
-            cell = rows + prediction_bin(odds)
-            likely = np.clip((one + refined[cell]) / 2, 1e-6, 1 - 1e-6)
-            total += np.einsum("ltb,lt->l", np.log(np.abs(likely + bit - 1)), inside.astype(np.float32))
-            own += (RATE / SCALE**2) * ((bit - one).transpose(0, 2, 1)[:, :, None] @ x).transpose(0, 1, 3, 2)
-            cell = cell.ravel()
-            refined += FOLLOW * (np.bincount(cell, bit.ravel(), len(refined)) - np.bincount(cell, minlength=len(refined)) * refined)
+            cell = prediction_bin(odds)
+            cell += rows[:live]
+            likely = np.abs(np.clip((one + refined.take(cell)) / 2, 1e-6, 1 - 1e-6) + (bit - 1))
+            likely[~inside] = 1
+            # One logarithm serves four bits.
+            likely = likely.reshape(live, -1, 4)
+            total[:live] += np.log(likely[..., 0] * likely[..., 1] * (likely[..., 2] * likely[..., 3])).sum(axis=1)
+            own[:live] += (x.transpose(0, 2, 1) @ (bit - one)) * rate
+            zeros, ones = np.bincount((cell * 2 + (bit > 0)).ravel(), minlength=live * 16 * BINS).reshape(live, -1, 2).transpose(2, 0, 1)
+            refined[:live] += FOLLOW * (ones - (zeros + ones) * refined[:live])
         return total / np.log(10)
 
 
