@@ -535,6 +535,7 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Gold is built once, into the checkpoint folder; its figures and the models read it from there.
     """
+    shared_root(spark)
     b = _build(spark, source_dir)
     gold = b.gold.checkpoint()
     execu = kpis.executive_snapshot(gold)
@@ -685,3 +686,9 @@ def quarantined_report_rows(spark: SparkSession, source_dir: str, output_dir: st
 def next_month_leavers_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next month's voluntary leavers per site and job family, with a backtest on the latest month."""
     return forecasting.next_month_leavers_forecast(_build(spark, source_dir))
+
+
+def leavers_forecast_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's voluntary leavers per site and job family, with the range that past forecast errors suggest."""
+    shared_root(spark)
+    return forecasting.next_month_leavers_ranges(forecasting.group_months(_build(spark, source_dir)).checkpoint())

@@ -29,6 +29,9 @@ RECENT_MONTHS = 3
 YEAR = 12
 # Strength of the pull towards the recent mean, as a share of each input's variance.
 RIDGE = 0.1
+# Months whose forecasts are tried out to see how far forecasts miss, and the share of misses that a range holds.
+TRIED_MONTHS = 12
+RANGE_SHARE = 0.8
 
 
 def month_number(month: Column | str) -> Column:
@@ -83,15 +86,48 @@ def inputs() -> list[str]:
 
 
 def _predicted(history: DataFrame, target: Column, name: str) -> DataFrame:
-    """Expected leavers of the groups in month ``target``, learnt from the months before it."""
+    """Expected leavers of the groups from month ``target`` on, learnt from the months before it."""
     vectors = VectorAssembler(inputCols=inputs(), outputCol="features").transform(history)
     known = vectors.filter(F.col("number") < target).withColumn("departure", F.col("leavers") - F.col("usual"))
     if known.isEmpty():
         model = LeastSquaresModel(0.0, (), output_col="departure")
     else:
         model = LeastSquaresModel.fit(known, label_col="departure", output_col="departure", ridge=RIDGE)
-    asked = model.transform(vectors.filter(F.col("number") == target))
-    return asked.select(*GROUP, F.greatest(F.col("usual") + F.col("departure"), F.lit(0.0)).alias(name))
+    asked = model.transform(vectors.filter(F.col("number") >= target))
+    return asked.select(*GROUP, "number", "leavers", F.greatest(F.col("usual") + F.col("departure"), F.lit(0.0)).alias(name))
+
+
+def with_coming_month(months: DataFrame, latest: int) -> DataFrame:
+    """``months`` with the month after ``latest`` for every group reported in that one; its leavers are null."""
+    coming = months.filter(F.col("number") == latest).select(*GROUP, F.lit(latest + 1).alias("number"))
+    return months.unionByName(coming, allowMissingColumns=True)
+
+
+def month_after(latest: int) -> Column:
+    return F.make_date(F.floor(F.lit(latest) / 12).cast("int"), F.lit(latest % 12 + 1), F.lit(1))
+
+
+def next_month_leavers_ranges(months: DataFrame, share: float = RANGE_SHARE) -> DataFrame:
+    """Next month's expected leavers per group, between the bounds that would have held ``share`` of past outcomes.
+
+    ``months`` are ``group_months``. A model that knows nothing of the last ``TRIED_MONTHS`` months forecasts
+    them; how far it missed, against the square root of what it expected, gives the bounds of all groups.
+    ``tried_forecasts`` counts these forecasts.
+    """
+    latest = months.agg(F.max("number")).first()[0] or 0
+    history = with_history(with_coming_month(months, latest))
+    tried = _predicted(history.filter(F.col("number") <= latest), F.lit(latest - TRIED_MONTHS + 1), "expected")
+    miss = (F.col("leavers") - F.col("expected")) / F.sqrt(F.col("expected") + 1)
+    missed = tried.agg(
+        F.percentile(miss, F.lit((1 - share) / 2)).alias("low"), F.percentile(miss, F.lit((1 + share) / 2)).alias("high"), F.count(miss).alias("tried")
+    ).first()
+    expected = F.col("predicted_leavers")
+    low, high = (expected + F.lit(missed[name]).cast("double") * F.sqrt(expected + 1) for name in ("low", "high"))
+    return _predicted(history, F.lit(latest + 1), "predicted_leavers").select(
+        *GROUP, month_after(latest).alias("forecast_month"), "predicted_leavers",
+        F.greatest(F.least(low, expected), F.lit(0.0)).alias("low_leavers"), F.greatest(high, expected).alias("high_leavers"),
+        F.lit(missed["tried"]).cast("long").alias("tried_forecasts"),
+    )
 
 
 def next_month_leavers_forecast(build: GoldBuild) -> DataFrame:
@@ -106,13 +142,11 @@ def next_month_leavers_forecast(build: GoldBuild) -> DataFrame:
     if latest is None:
         latest = 0
     present = months.filter(F.col("number") == latest)
-    coming = present.select(*GROUP, F.lit(latest + 1).alias("number"))
-    history = with_history(months.unionByName(coming, allowMissingColumns=True))
-    backtest = _predicted(history, F.lit(latest), "backtest_leavers")
+    history = with_history(with_coming_month(months, latest))
+    backtest = _predicted(history.filter(F.col("number") <= latest), F.lit(latest), "backtest_leavers")
     if months.filter(F.col("number") < latest).isEmpty():
         backtest = backtest.withColumn("backtest_leavers", F.lit(None).cast("double"))
     forecast = _predicted(history, F.lit(latest + 1), "predicted_leavers")
-    month = F.make_date(F.floor(F.lit(latest) / 12).cast("int"), F.lit(latest % 12 + 1), F.lit(1))
-    return present.select(*GROUP, month.alias("forecast_month"), F.col("leavers").alias("last_leavers")).join(
+    return present.select(*GROUP, month_after(latest).alias("forecast_month"), F.col("leavers").alias("last_leavers")).join(
         forecast, list(GROUP)
     ).join(backtest, list(GROUP)).select(*GROUP, "forecast_month", "last_leavers", "predicted_leavers", "backtest_leavers")
