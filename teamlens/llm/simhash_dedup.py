@@ -32,7 +32,9 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 FANOUT = 8
-FRONTIER = 1 << 20
+# Most pairs of nodes opened at once, and most fingerprints put in one index (but always whole buckets).
+FRONTIER = 1 << 17
+INDEX_ROWS = 1 << 17
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -112,11 +114,6 @@ class GrayIndex:
         return self.values[hung], self.values[self.component[hung]]
 
     def _descend(self, level: int, a: np.ndarray, b: np.ndarray, max_bits: int) -> None:
-        if len(a) > FRONTIER:
-            half = len(a) // 2
-            self._descend(level, a[:half], b[:half], max_bits)
-            self._descend(level, a[half:], b[half:], max_bits)
-            return
         if level == 0:
             apart = self.component[a] != self.component[b]
             a, b = a[apart], b[apart]
@@ -126,16 +123,23 @@ class GrayIndex:
         all_near = differ + np.bitwise_count(~common) <= max_bits
         self._join(level, a[all_near], b[all_near])
         open_ = (differ <= max_bits) & ~all_near
-        if level == 0 or not open_.any():
+        if level == 0:
             return
         a, b = a[open_], b[open_]
+        step = max(1, FRONTIER // FANOUT**2)
+        for i in range(0, len(a), step):
+            self._descend(level - 1, *self._children(level, a[i : i + step], b[i : i + step]), max_bits)
+
+    def _children(self, level: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a child of ``a`` and a child of ``b``, each pair once."""
+        _, _, starts, ends = self.levels[level]
         wide, high = ends[a] - starts[a], ends[b] - starts[b]
         cells = wide * high
         pair = np.repeat(np.arange(len(a)), cells)
         cell = np.arange(len(pair)) - np.repeat(np.cumsum(cells) - cells, cells)
         left, right = starts[a][pair] + cell // high[pair], starts[b][pair] + cell % high[pair]
         keep = left <= right
-        self._descend(level - 1, left[keep], right[keep], max_bits)
+        return left[keep], right[keep]
 
     def _join(self, level: int, a: np.ndarray, b: np.ndarray) -> None:
         """Unite all members below the nodes ``a`` and ``b``, pair by pair."""
@@ -161,6 +165,24 @@ class GrayIndex:
                 part[:] = part[part]
 
 
+def whole_buckets(batches: Iterator[pa.RecordBatch], rows: int = INDEX_ROWS) -> Iterator[pa.Table]:
+    """Rows sorted by block and value, in tables of about ``rows`` rows that never part a bucket."""
+    held, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            block, value = batch["block"].to_numpy(), batch["value"].to_numpy()
+            last = int(np.argmax((block == block[-1]) & (value == value[-1])))
+            if last:
+                yield pa.Table.from_batches([*held[:-1], batch.slice(0, last)])
+                held, size = [batch.slice(last)], batch.num_rows - last
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (u, v) between distinct fingerprints that connect all those within ``max_bits`` bits."""
     cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
@@ -173,15 +195,14 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            table = pa.Table.from_batches(rows)
+        for table in whole_buckets(batches):
             bucket = table["value"].to_numpy() * np.int64(max_bits + 1) + table["block"].to_numpy()
             u, v = GrayIndex(bucket, table["fingerprint"].to_numpy().view(np.uint64)).links(max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(u.view(np.int64)), pa.array(v.view(np.int64))], ["u", "v"])
 
     spread = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*blocks)).alias("at"))
     buckets = spread.select("at.block", "at.value", "fingerprint").repartition("block", "value")
+    buckets = buckets.sortWithinPartitions("block", "value")
     return buckets.mapInArrow(search, "u long, v long")
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -165,6 +168,26 @@ def test_gray_index_finds_all_links():
     assert len(set(found.values())) == len({top(x) for x in part})
 
 
+def test_simhash_links_of_a_large_bucket_need_little_memory():
+    rng = np.random.default_rng(3)
+    values = np.unique(rng.integers(0, 1 << 24, 8_000).astype(np.uint64))
+    index = simhash_dedup.GrayIndex(np.zeros(len(values), np.int64), values)
+    tracemalloc.start()
+    u, _ = index.links(4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(u) and peak < 64 << 20
+
+
+def test_simhash_buckets_stay_whole():
+    value = np.repeat(np.arange(40), [1, 30, 2, 7] * 10)
+    table = pa.table({"block": value // 20, "value": value % 20, "fingerprint": np.arange(len(value))})
+    tables = list(simhash_dedup.whole_buckets(table.to_batches(max_chunksize=8), rows=16))
+    assert len(tables) > 10 and pa.concat_tables(tables) == table
+    seen = [set(zip(t["block"].to_pylist(), t["value"].to_pylist(), strict=True)) for t in tables]
+    assert sum(map(len, seen)) == 40
+
+
 def test_benchmark_passages_are_found_with_small_edits(spark, docs):
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, None), (3, ""), (4, "short"), (5, "nowhere " * 20)], "item_id long, text string")
     found = decontamination.contaminated_spans(docs, benchmark)
