@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from teamlens import jobs
+from teamlens.operators import quality
 
 MISSING = {"", "NA", "N/A", "n/a", "null", "NaN"}
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
@@ -147,3 +148,11 @@ def test_exact_medians_match_numpy(spark, data_dir):
     got = jobs.imputation_medians(spark, folder).first()
     assert got.median_time_to_fill_days == pytest.approx(np.median(joined.time_to_fill_days.dropna()))
     assert got.median_offer_acceptance_rate == pytest.approx(np.median(joined.offer_acceptance_rate.dropna()))
+
+
+def test_rows_are_told_apart_by_short_digests(spark):
+    rows = [("a", None, "x" * 500), ("a", "NA", "x" * 500), (None, "a", "x" * 500), ("a1:b", None, ""), ("a", "b", "")]
+    found = spark.createDataFrame(rows, "a string, b string, c string")
+    digests = [bytes(r[0]) for r in found.select(quality.row_digest(found)).collect()]
+    assert {len(d) for d in digests} == {16}
+    assert digests[0] == digests[1] and len(set(digests)) == 4
