@@ -53,6 +53,8 @@ NEW_ROWS_SCHEMA = StructType(
     [StructField("source_table", StringType()), StructField("new_rows", LongType())]
 )
 _BATCH_DIGITS = 12
+# The state of seen rows grows with the whole history, so it is split finely.
+SEEN_PARTITIONS = 128
 
 
 def _per_row(spark: SparkSession, landing_dir: str, max_files_per_trigger=None) -> DataFrame:
@@ -103,7 +105,7 @@ def start_quality_streams(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    state_partitions: int = STATE_PARTITIONS,
+    state_partitions: int = SEEN_PARTITIONS,
 ) -> list[StreamingQuery]:
     """Start the two monitor streams; returns the running queries.
 
@@ -124,9 +126,9 @@ def start_quality_streams(
         .agg(F.min("seen_at").alias("earliest"), F.max("seen_at").alias("latest"))
     )
     queries = []
-    for name, frame, mode, sink in (
-        ("counts", counts, "complete", _publish_counts),
-        ("distinct", seen, "update", _publish_new_rows),
+    for name, frame, mode, sink, partitions in (
+        ("counts", counts, "complete", _publish_counts, min(STATE_PARTITIONS, state_partitions)),
+        ("distinct", seen, "update", _publish_new_rows, state_partitions),
     ):
         writer = (
             frame.writeStream.outputMode(mode)
@@ -137,7 +139,7 @@ def start_quality_streams(
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        queries.append(start_with_state_partitions(spark, state_partitions, writer.start))
+        queries.append(start_with_state_partitions(spark, partitions, writer.start))
     return queries
 
 

@@ -139,3 +139,11 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
 def test_a_feed_without_files_raises(spark, scratch):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         gold_refresh.read_report_stream(spark, scratch, REPORT_TABLES[0])
+
+
+def test_state_of_seen_rows_is_split_finer_than_the_totals(spark, data_dir, scratch, monkeypatch):
+    split = []
+    monkeypatch.setattr(quality_monitor, "start_with_state_partitions", lambda spark, partitions, start: split.append(partitions))
+    quality_monitor.start_quality_streams(spark, f"{data_dir}/sf0.001", f"{scratch}/out", f"{scratch}/checkpoint")
+    totals, seen = split
+    assert seen >= 8 * totals
