@@ -46,6 +46,18 @@ def _stored(result: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     return published.read_published(result.sparkSession, base, result.schema, run_id=run)
 
 
+def _gold_of_all_months(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
+    """Gold for jobs that read every month.
+
+    Gold reads the team rows twice: to join them and to weigh the medians. They are
+    stored first, so the headcount reports are scanned and parsed once. Jobs on a few
+    months use ``_gold``, where their month filter reaches the scan.
+    """
+    build = GoldBuild(load_sources(spark, source_dir, source_format))
+    team_month = _stored(build.team_month, "team_month", None)
+    return gold_ops.build_gold(team_month, build.skill_summary, build.recruitment, build.roles)
+
+
 # Cleaning and consolidation ---------------------------------------------------
 
 
@@ -145,8 +157,8 @@ def stored_gold(spark: SparkSession, output_dir: str | None = None) -> DataFrame
 
 
 def gold_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The gold table as a lazy plan, without storing it."""
-    return _gold(spark, source_dir)
+    """The gold table, not stored itself."""
+    return _gold_of_all_months(spark, source_dir)
 
 
 def gold_from_csv(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -156,7 +168,7 @@ def gold_from_csv(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def risk_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each gold row's collective risk split into its six weighted terms."""
-    return gold_ops.risk_components(_gold(spark, source_dir))
+    return gold_ops.risk_components(_gold_of_all_months(spark, source_dir))
 
 
 def _export_folder(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
@@ -199,7 +211,7 @@ def openings_double_count_check(spark: SparkSession, source_dir: str) -> DataFra
 
 def data_dictionary_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documented gold columns with the number of rows breaking each rule."""
-    return dictionary.data_dictionary_check(_gold(spark, source_dir))
+    return dictionary.data_dictionary_check(_gold_of_all_months(spark, source_dir))
 
 
 def gold_as_of_cutoff(
@@ -348,7 +360,7 @@ def job_family_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def site_month_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mean risk, tension and total gap per site."""
-    return kpis.site_month_risk(_gold(spark, source_dir))
+    return kpis.site_month_risk(_gold_of_all_months(spark, source_dir))
 
 
 def attrition_measures_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -668,7 +680,7 @@ def hiring_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarterly_scope_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staffing, attrition and risk for every quarter and every site, job family and team."""
-    return staffing.quarterly_scope_report(_gold(spark, source_dir))
+    return staffing.quarterly_scope_report(_gold_of_all_months(spark, source_dir))
 
 
 def gold_changes_between_cutoffs(

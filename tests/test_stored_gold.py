@@ -7,7 +7,9 @@ import pytest
 
 from teamlens import jobs
 from teamlens.operators import kpis
+from teamlens.operators.gold import GoldBuild
 from teamlens.sources.published import OutputUnreadable
+from teamlens.sources.raw import load_sources
 
 
 def test_latest_month_figures_read_one_month_of_stored_gold(spark, data_dir, scratch):
@@ -27,3 +29,16 @@ def test_latest_month_figures_read_one_month_of_stored_gold(spark, data_dir, scr
 def test_missing_gold_raises(spark, scratch):
     with pytest.raises(OutputUnreadable):
         jobs.stored_gold(spark, scratch)
+
+
+def test_gold_of_all_months_parses_headcount_reports_once(spark, data_dir):
+    source = f"{data_dir}/odd"
+    gold = jobs.gold_table(spark, source)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        gold.explain("formatted")
+    # The one reading was for storing the team rows; neither the joins nor the medians go back to the reports.
+    assert "recruitment_reports" in plan.getvalue()
+    assert "headcount_reports" not in plan.getvalue()
+
+    direct = GoldBuild(load_sources(spark, source)).gold
+    assert gold.exceptAll(direct).isEmpty() and direct.exceptAll(gold).isEmpty()
