@@ -449,7 +449,7 @@ def site_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, source_dir: str) -> modeling.LeaversModels:
-    return modeling.LeaversModels(_gold(spark, source_dir))
+    return modeling.LeaversModels(_gold_of_all_months(spark, source_dir))
 
 
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -531,7 +531,7 @@ def score_month_with_saved_model(spark: SparkSession, source_dir: str, output_di
     stored and there are no rows.
     """
     shared_root(spark)
-    gold = _gold(spark, source_dir).checkpoint()
+    gold = _gold_of_all_months(spark, source_dir).checkpoint()
     features, month = modeling.feature_table(gold), F.trunc("month", "MM")
     latest = features.agg(F.max(month)).first()[0]
     new, earlier = features.filter(month == F.lit(latest).cast("date")), gold.filter(month < F.lit(latest).cast("date"))
