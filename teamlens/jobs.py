@@ -163,7 +163,7 @@ def gold_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_from_csv(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """The gold table built from CSV extracts with headers, one file or folder ``<table>.csv`` for each source."""
-    return GoldBuild(load_sources(spark, extracts_dir, "csv")).gold
+    return _gold_of_all_months(spark, extracts_dir, "csv")
 
 
 def risk_components(spark: SparkSession, source_dir: str) -> DataFrame:
