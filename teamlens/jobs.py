@@ -454,7 +454,7 @@ def _models(spark: SparkSession, source_dir: str) -> modeling.LeaversModels:
 
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model input rows: label, two categories and thirteen numeric features."""
-    return modeling.feature_table(_gold(spark, source_dir))
+    return modeling.feature_table(_gold_of_all_months(spark, source_dir))
 
 
 def leavers_model_comparison(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
