@@ -411,12 +411,12 @@ def team_risk_rank_within_site(spark: SparkSession, source_dir: str) -> DataFram
 
 def site_job_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staffing and risk per site and job family over all months, riskiest first."""
-    return kpis.site_job_history(_gold(spark, source_dir))
+    return kpis.site_job_history(_gold_of_all_months(spark, source_dir))
 
 
 def top_site_jobs_history(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The riskiest site and job family pairs over all months."""
-    return kpis.top_site_jobs_history(_gold(spark, source_dir), k)
+    return kpis.top_site_jobs_history(_gold_of_all_months(spark, source_dir), k)
 
 
 def top_teams_by_attrition(
