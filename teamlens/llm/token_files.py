@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,30 +70,26 @@ def encoder(tokenizer_path: str) -> tuple[Callable[[list[str]], list[bytes]], ty
         if len(known) + len(new) > CACHED_PIECES:
             known.clear()
             new = list(pieces)
-        joining = {piece for piece in new if piece[:1] == " " and (piece == " " or piece[1].isspace())}
-        known.update(dict.fromkeys(joining))
-        new = [piece for piece in new if piece not in joining]
-        inner = [piece for piece in new if piece[:1] == " "]
-        runs = [inner[i : i + RUN_PIECES] for i in range(0, len(inner), RUN_PIECES)]
-        for run, ids in zip(runs, plain(["".join(run) for run in runs]), strict=True):
-            ends = np.cumsum([len(piece.encode()) for piece in run])
-            cuts = np.searchsorted(np.cumsum(sizes[ids]), ends, "right") * ids.itemsize
-            data, start = ids.tobytes(), 0
-            for piece, cut in zip(run, cuts.tolist(), strict=True):
-                known[piece] = data[start:cut]
-                start = cut
+        inner = [piece for piece in new if piece[:1] == " " and piece[1:2].strip()]
         first = [piece for piece in new if piece[:1] != " "]
+        if len(inner) + len(first) < len(new):
+            known.update(dict.fromkeys(set(new).difference(inner, first)))
         known.update(zip(first, (ids.tobytes() for ids in plain(first)), strict=True))
+        if inner:
+            runs = ["".join(inner[i : i + RUN_PIECES]) for i in range(0, len(inner), RUN_PIECES)]
+            ids = np.concatenate(plain(runs))
+            lengths = map(len, inner) if all(map(str.isascii, runs)) else (len(piece.encode()) for piece in inner)
+            ends = np.cumsum(np.fromiter(lengths, np.int64, len(inner)))
+            cuts = (np.searchsorted(np.cumsum(sizes[ids]), ends, "right") * ids.itemsize).tolist()
+            known.update(zip(inner, map(ids.tobytes().__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
+        """All new pieces of the texts are learnt in one go: few long runs cost less than many short ones."""
+        cut = [text.replace(" ", "\0 ").split("\0") for text in texts]
+        learn(set(chain.from_iterable(cut)))
         out = []
-        for text in texts:
-            pieces = text.replace(" ", "\0 ").split("\0")
-            try:
-                ids = [known[piece] for piece in pieces]
-            except KeyError:
-                learn(set(pieces))
-                ids = [known[piece] for piece in pieces]
+        for text, pieces in zip(texts, cut, strict=True):
+            ids = list(map(known.__getitem__, pieces))
             out.append(plain([text])[0].tobytes() if None in ids or "\0" in text else b"".join(ids))
         return out
 
