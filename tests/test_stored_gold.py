@@ -9,7 +9,6 @@ from teamlens import jobs
 from teamlens.operators import kpis
 from teamlens.operators.gold import GoldBuild
 from teamlens.sources.published import OutputUnreadable
-from teamlens.sources.raw import load_sources
 
 
 def test_latest_month_figures_read_one_month_of_stored_gold(spark, data_dir, scratch):
@@ -31,14 +30,17 @@ def test_missing_gold_raises(spark, scratch):
         jobs.stored_gold(spark, scratch)
 
 
-def test_gold_of_all_months_parses_headcount_reports_once(spark, data_dir):
-    source = f"{data_dir}/odd"
-    gold = jobs.gold_table(spark, source)
+def test_gold_of_all_months_parses_headcount_reports_once(spark, micro, scratch):
+    tables = {"headcount": micro.headcount, "skill": micro.skills, "recruitment": micro.recruitment}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}_reports.parquet")
+    micro.roles.write.parquet(f"{scratch}/job_roles.parquet")
+    gold = jobs.gold_table(spark, scratch)
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         gold.explain("formatted")
     # The one reading was for storing the team rows; neither the joins nor the medians go back to the reports.
     assert "recruitment_reports" in plan.getvalue()
     assert "headcount_reports" not in plan.getvalue()
 
-    direct = GoldBuild(load_sources(spark, source)).gold
+    direct = GoldBuild(micro).gold
     assert gold.exceptAll(direct).isEmpty() and direct.exceptAll(gold).isEmpty()
