@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from teamlens.session import new_run_id, output_root
 
 CHUNK_BYTES = 4 << 20
+# For steps whose arrays or objects take many times the room of their texts.
+SMALL_CHUNK_BYTES = 1 << 20
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -32,11 +34,13 @@ def materialize(df: DataFrame, name: str, compression: str | None = None) -> Dat
     """Write ``df`` to the cluster's shared folder and read it back.
 
     This cuts lineage and survives lost executors; the stored table stays
-    until the owner of the shared folder clears it.
+    until the owner of the shared folder clears it. Page sizes are checked every
+    100 rows: thousands of texts between two checks would make one page, which each
+    task holds in memory whole, to write and to read it.
     """
     spark = df.sparkSession
     path = f"{output_root(spark)}/corpus/{name}-{new_run_id()}"
-    df.write.parquet(path, compression=compression)
+    df.write.option("parquet.page.size.row.check.max", 100).parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

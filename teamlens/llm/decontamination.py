@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamlens.llm.common import MIX, chunks, free_name, utf8
+from teamlens.llm.common import MIX, SMALL_CHUNK_BYTES, chunks, free_name, utf8
 
 Q = 10
 WINDOW = 80
@@ -203,7 +203,7 @@ def _finder(passages):
     def find(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for value in values:
             found = []
-            for _, texts in chunks([pa.RecordBatch.from_arrays([value], ["text"])], "text"):
+            for _, texts in chunks([pa.RecordBatch.from_arrays([value], ["text"])], "text", SMALL_CHUNK_BYTES):
                 found += passages.value.in_texts(texts)
             rows = [[dict(zip(("item_id", "start", "end", "edits"), hit, strict=True)) for hit in hits] for hits in found]
             yield pa.array(rows, FOUND_TYPE)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamlens.llm.common import MIX, chunks, laid_out, utf8
+from teamlens.llm.common import MIX, SMALL_CHUNK_BYTES, chunks, laid_out, utf8
 
 HASH_BITS = 16
 SMOOTHING = 0.5
@@ -59,7 +59,9 @@ def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     data, starts, _ = laid_out([b" " + text.lower() + b" " for text in texts], 8)
     grams = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)) & TRIGRAM
-    return ((grams * MIX) >> np.uint64(64 - HASH_BITS)).astype(np.int32), starts
+    grams *= MIX
+    grams >>= np.uint64(64 - HASH_BITS)
+    return grams.astype(np.int32), starts
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", nam
     def predict(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for value in values:
             parts = []
-            for _, texts in chunks([pa.RecordBatch.from_arrays([value], ["text"])], "text"):
+            for _, texts in chunks([pa.RecordBatch.from_arrays([value], ["text"])], "text", SMALL_CHUNK_BYTES):
                 shares = model.scores(texts) if model.languages else np.zeros((len(texts), 1))
                 best, top = shares.argmax(axis=1), shares.max(axis=1)
                 letters = np.fromiter((any(map(str.isalpha, t.decode())) for t in texts), bool, len(texts))

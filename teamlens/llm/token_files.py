@@ -31,11 +31,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamlens.llm.common import chunks
+from teamlens.llm.common import SMALL_CHUNK_BYTES, chunks
 from teamlens.session import new_run_id, output_root
 
 END_ID = 0
-CACHED_PIECES = 1_500_000
+# Pieces of text whose ids a worker remembers, about 200 bytes each. Beyond that, only those met again are kept.
+CACHED_PIECES = 500_000
 RUN_PIECES = 256
 PART_BYTES = 32 << 20
 MANIFEST = "part int, name string, width int, n_docs long, n_without_id long, n_tokens long"
@@ -56,6 +57,7 @@ def encoder(tokenizer_path: str) -> tuple[Callable[[list[str]], list[bytes]], ty
     tokenizer = Tokenizer.from_file(tokenizer_path)
     width = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     known: dict[str, bytes] = {}
+    met_again: set[str] = set()
 
     sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, number in tokenizer.get_vocab().items():
@@ -66,14 +68,17 @@ def encoder(tokenizer_path: str) -> tuple[Callable[[list[str]], list[bytes]], ty
 
     def learn(pieces: set[str]) -> None:
         """Encode new pieces in runs; a token's size in bytes tells to which piece it belongs."""
-        new = [piece for piece in pieces if piece not in known]
+        new = pieces.difference(known)
+        met_again.update(pieces.difference(new))
         if len(known) + len(new) > CACHED_PIECES:
+            kept = {piece: known[piece] for piece in met_again}
             known.clear()
-            new = list(pieces)
+            known.update(kept)
+            met_again.clear()
         inner = [piece for piece in new if piece[:1] == " " and piece[1:2].strip()]
         first = [piece for piece in new if piece[:1] != " "]
         if len(inner) + len(first) < len(new):
-            known.update(dict.fromkeys(set(new).difference(inner, first)))
+            known.update(dict.fromkeys(new.difference(inner, first)))
         known.update(zip(first, (ids.tobytes() for ids in plain(first)), strict=True))
         if inner:
             runs = ["".join(inner[i : i + RUN_PIECES]) for i in range(0, len(inner), RUN_PIECES)]
@@ -109,7 +114,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
         name = f"{part:06d}-{uuid.uuid4().hex}"
         starts, ids, without_id, end = [0], [], 0, np.array([END_ID], width).tobytes()
         with where.open_output_stream(f"{path}/{name}.ids") as out:
-            for batch, texts in chunks(batches, "text"):
+            for batch, texts in chunks(batches, "text", SMALL_CHUNK_BYTES):
                 for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
                     out.write(tokens + end)
                     starts.append(starts[-1] + len(tokens) // len(end) + 1)
