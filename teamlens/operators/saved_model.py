@@ -10,12 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from teamlens.operators.modeling import FEATURE_KEY, MODELS, LeastSquaresModel, LeaversModels, with_categories
+from teamlens.operators.forest import ForestModel
+from teamlens.operators.modeling import (
+    FEATURE_KEY, FOREST_CATEGORIES, MODELS, NUMERIC_FEATURES, LeastSquaresModel, LeaversModels, with_categories,
+)
 from teamlens.session import new_run_id
 from teamlens.sources import published
 
@@ -30,7 +32,7 @@ class SavedLeaversModel:
     name: str
     mean: float
     prep: PipelineModel | None = None
-    fitted: LeastSquaresModel | RandomForestRegressionModel | None = None
+    fitted: LeastSquaresModel | ForestModel | None = None
 
     def score(self, features: DataFrame) -> DataFrame:
         """Each feature row's key and label with the prediction, at least 0, and the model's name."""
@@ -56,7 +58,7 @@ def save_selected_model(models: LeaversModels, base: str) -> str:
     if name == LINEAR:
         intercept, coefficients = models.linear.intercept, list(models.linear.coefficients)
     if name == FOREST:
-        models.forest.write().save(f"{folder}/forest")
+        models.forest.save(spark, f"{folder}/forest")
     record = spark.createDataFrame([(name, folder, mean, intercept, coefficients)], RECORD)
     published.publish(record, f"{base}/models", run)
     return name
@@ -71,6 +73,7 @@ def load_saved_model(spark: SparkSession, base: str) -> SavedLeaversModel:
         return SavedLeaversModel(MEAN, kept["mean"])
     prep = PipelineModel.load(f"{kept['folder']}/prep")
     if kept["model"] == FOREST:
-        return SavedLeaversModel(FOREST, kept["mean"], prep, RandomForestRegressionModel.load(f"{kept['folder']}/forest"))
+        inputs = (*FOREST_CATEGORIES, *NUMERIC_FEATURES)
+        return SavedLeaversModel(FOREST, kept["mean"], prep, ForestModel.load(spark, f"{kept['folder']}/forest", inputs, len(FOREST_CATEGORIES)))
     linear = LeastSquaresModel(kept["intercept"], tuple(kept["coefficients"]), output_col="linear_raw")
     return SavedLeaversModel(LINEAR, kept["mean"], prep, linear)
